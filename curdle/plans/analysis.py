@@ -242,3 +242,34 @@ def delist_cutoff_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def compare_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_table(spark, folder)
     return scenarios.compare_scenarios(fact, fit_model(fact))
+
+
+# -- features and the iterative fit -------------------------------------------------------
+
+def one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    from curdle.operators.features import one_hot as encode
+
+    return encode(fact_table(spark, folder))
+
+
+def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    from curdle.operators.features import design_matrix as matrix
+
+    return matrix(fact_table(spark, folder))
+
+
+def align_design(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product row encoded in the layout learned from the fact table."""
+    from curdle.operators.features import align_design as align, training_levels
+
+    levels = training_levels(fact_table(spark, folder))
+    return align(read_products(spark, folder), levels, keep=("product_id",))
+
+
+def fit_demand_iterative(spark: SparkSession, folder: str) -> DataFrame:
+    from curdle.operators.iterative import fit_iterative
+
+    res = fit_iterative(fact_table(spark, folder))
+    return spark.createDataFrame(
+        [(res["price_slope"], res["r2"], res["iterations"])], "price_slope double, r2 double, iterations int"
+    )
