@@ -58,3 +58,22 @@ def enrich_sales(sales: DataFrame, products: DataFrame, keep_arrival: bool = Fal
         (F.col("price") * F.col("units")).alias("revenue"),
         *extra,
     )
+
+
+# The fact table in DuckDB SQL over views named sales_history and products: a reference
+# statement of the same rules, used by tests to check the Spark jobs.
+FACT_SQL = """
+WITH fact AS (
+  SELECT s.product_id,
+         CASE WHEN NOT isnan(s.price) THEN s.price END AS price,
+         CAST(s.units AS DOUBLE) AS units,
+         CASE WHEN regexp_full_match(s.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+              THEN TRY_CAST(s.date AS TIMESTAMP) END AS date,
+         p.brand, p.flavour,
+         CASE WHEN NOT isnan(p.volume_g) THEN p.volume_g END AS volume_g,
+         p.packsize,
+         (CASE WHEN NOT isnan(s.price) THEN s.price END) * s.units AS revenue,
+         s.loaded_at, s.source_file, s._c0
+  FROM sales_history s LEFT JOIN products p ON s.product_id = p.product_id
+)
+"""

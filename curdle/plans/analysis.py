@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.operators import grouping, pricing, scenarios
-from curdle.operators.fact import FACT_COLUMNS, enrich_sales
+from curdle.operators.fact import FACT_COLUMNS, FACT_SQL, enrich_sales
 from curdle.operators.model import fit_demand as fit_model
 from curdle.operators.model import fit_full_and_baseline, predict_units as predict
 from curdle.sources.tables import read_products, read_sales
@@ -273,3 +273,106 @@ def fit_demand_iterative(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         [(res["price_slope"], res["r2"], res["iterations"])], "price_slope double, r2 double, iterations int"
     )
+
+
+# -- reference SQL (DuckDB, over views products and sales_history) -------------------------
+
+
+def _stats_sql(key: str) -> str:
+    r = "round_even({} * 10, 0) / 10 + 0.0"
+    return FACT_SQL + f"""
+SELECT {key}, {r.format('avg(units)')} AS mean_units, {r.format('stddev_samp(units)')} AS std_units,
+       {r.format('min(units)')} AS min_units, {r.format('max(units)')} AS max_units, count(units) AS n_units
+FROM fact WHERE {key} IS NOT NULL GROUP BY {key}
+"""
+
+
+BRAND_STATS_SQL = _stats_sql("brand")
+FLAVOUR_STATS_SQL = _stats_sql("flavour")
+VOLUME_STATS_SQL = _stats_sql("volume_g")
+PACKSIZE_STATS_SQL = _stats_sql("packsize")
+
+BUILD_FACT_SQL = FACT_SQL + """
+SELECT product_id, price, units, date, brand, flavour, volume_g, packsize, revenue FROM fact
+"""
+
+PRODUCT_CATALOG_SQL = FACT_SQL + """
+SELECT DISTINCT product_id, brand, flavour, volume_g, packsize FROM fact WHERE product_id IS NOT NULL
+"""
+
+PRICE_BOUNDS_SQL = """
+SELECT product_id, min(p) AS pmin, quantile_cont(p, 0.5) AS pmed, max(p) AS pmax
+FROM (SELECT product_id, CASE WHEN NOT isnan(price) THEN price END AS p FROM sales_history) t
+WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+GROUP_PERFORMANCE_SQL = FACT_SQL + """
+SELECT brand, avg(units) AS mean_units FROM fact WHERE brand IS NOT NULL GROUP BY brand
+"""
+
+_WEAK_SQL = FACT_SQL + """
+, perf AS (SELECT brand, avg(units) AS mean_units FROM fact WHERE brand IS NOT NULL GROUP BY brand)
+, cut AS (SELECT quantile_cont(mean_units, {q}) AS cutoff FROM perf)
+, weak AS (SELECT perf.brand, perf.mean_units, cut.cutoff FROM perf, cut WHERE perf.mean_units <= cut.cutoff)
+"""
+
+PERFORMANCE_CUTOFF_SQL = _WEAK_SQL.replace("{q}", "0.1") + "SELECT cutoff FROM cut"
+
+TOTAL_REVENUE_SQL = FACT_SQL + "SELECT coalesce(sum(revenue), 0.0) AS revenue FROM fact"
+
+LOW_PERFORMERS_SQL = _WEAK_SQL.replace("{q}", "0.1") + "SELECT brand, mean_units, cutoff FROM weak"
+
+DELIST_REVENUE_SQL = _WEAK_SQL.replace("{q}", "0.1") + """
+SELECT (SELECT count(*) FROM weak) AS n_delisted,
+       coalesce(sum(revenue), 0.0) AS revenue
+FROM fact WHERE brand IS NULL OR brand NOT IN (SELECT brand FROM weak)
+"""
+
+FACT_WITHOUT_WEAK_BRANDS_SQL = _WEAK_SQL.replace("{q}", "0.1") + """
+SELECT product_id, price, units, date, brand, flavour, volume_g, packsize, revenue
+FROM fact WHERE brand IS NULL OR brand NOT IN (SELECT brand FROM weak)
+"""
+
+DELIST_CUTOFF_SWEEP_SQL = FACT_SQL + """
+, perf AS (SELECT brand, avg(units) AS mean_units FROM fact WHERE brand IS NOT NULL GROUP BY brand)
+, qs AS (SELECT [0.05, 0.10, 0.20, 0.30] AS q)
+, cuts AS (SELECT unnest(qs.q) AS q,
+                  unnest((SELECT quantile_cont(mean_units, [0.05, 0.10, 0.20, 0.30]) FROM perf)) AS cutoff
+           FROM qs)
+SELECT cuts.q, cuts.cutoff,
+       (SELECT count(*) FROM perf WHERE perf.mean_units <= cuts.cutoff) AS n_delisted,
+       (SELECT coalesce(sum(f.revenue), 0.0) FROM fact f LEFT JOIN perf p ON f.brand = p.brand
+        WHERE p.mean_units IS NULL OR NOT p.mean_units <= cuts.cutoff) AS revenue
+FROM cuts
+"""
+
+BRAND_REVENUE_SQL = FACT_SQL + """
+SELECT brand, count(*) AS n_rows, sum(units) AS units, coalesce(sum(revenue), 0.0) AS revenue,
+       CASE WHEN (SELECT sum(revenue) FROM fact) <> 0
+            THEN 100.0 * coalesce(sum(revenue), 0.0) / (SELECT sum(revenue) FROM fact) END AS share_pct
+FROM fact WHERE brand IS NOT NULL GROUP BY brand
+"""
+
+PRODUCT_SALES_SUMMARY_SQL = FACT_SQL + """
+SELECT product_id, count(*) AS n_rows, count(price) AS n_priced, sum(units) AS units,
+       coalesce(sum(price * units), 0.0) AS revenue, min(date) AS first_date, max(date) AS last_date
+FROM fact WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+PER_PRODUCT_DEMAND_LINES_SQL = """
+SELECT product_id, count(p) AS n_obs,
+       CASE WHEN max(p) > min(p) THEN covar_pop(units, p) / var_pop(p) END AS slope,
+       CASE WHEN max(p) > min(p) THEN avg(CASE WHEN p IS NOT NULL THEN units END)
+            - covar_pop(units, p) / var_pop(p) * avg(p) END AS intercept
+FROM (SELECT product_id, units, CASE WHEN NOT isnan(price) THEN price END AS p FROM sales_history) t
+WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+PRICE_GUARDRAILS_SQL = PRICE_BOUNDS_SQL.join(["WITH b AS (", ")"]) + """
+SELECT p.product_id, p.brand, p.flavour, CASE WHEN NOT isnan(p.volume_g) THEN p.volume_g END AS volume_g,
+       p.packsize, b.pmin, b.pmed, b.pmax,
+       CASE WHEN b.pmin IS NOT NULL THEN greatest(0.1, 0.8 * b.pmin) END AS low,
+       CASE WHEN b.pmin IS NOT NULL THEN 1.2 * b.pmax END AS high,
+       CASE WHEN b.pmin IS NOT NULL THEN greatest(0.1, 0.8 * b.pmin) > 1.2 * b.pmax END AS crossed
+FROM products p LEFT JOIN b ON p.product_id = b.product_id
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curdle.operators import profiling
 from curdle.operators.fact import ARRIVAL_ORDER, FACT_COLUMNS, enrich_sales
+from curdle.operators.fact import FACT_SQL as _FACT_SQL
 from curdle.plans.analysis import fact_table
 from curdle.sources.tables import read_products, read_sales
 
@@ -105,3 +106,29 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
         )
     ]
     return summary.unionByName(sample[0]).unionByName(sample[1])
+
+
+# -- reference SQL (DuckDB, over views products and sales_history) -------------------------
+
+
+TABLE_SHAPE_SQL = _FACT_SQL + "SELECT count(*) AS n_rows, 9 AS n_columns FROM fact"
+
+NULL_COUNTS_SQL = _FACT_SQL + "UNPIVOT (SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in FACT_COLUMNS
+) + " FROM fact) ON COLUMNS(*) INTO NAME column_name VALUE n_null"
+
+DISTINCT_COUNTS_SQL = _FACT_SQL + "UNPIVOT (SELECT " + ", ".join(
+    f"count(DISTINCT {c}) AS {c}" for c in FACT_COLUMNS
+) + " FROM fact) ON COLUMNS(*) INTO NAME column_name VALUE n_distinct"
+
+_ROWS = "product_id, price, units, date, brand, flavour, volume_g, packsize, revenue"
+
+HEAD_ROWS_SQL = _FACT_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY loaded_at, source_file, _c0) AS INTEGER) AS pos, {_ROWS}
+FROM (SELECT * FROM fact ORDER BY loaded_at, source_file, _c0 LIMIT 5) t
+"""
+
+TAIL_ROWS_SQL = _FACT_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY loaded_at, source_file, _c0) AS INTEGER) AS pos, {_ROWS}
+FROM (SELECT * FROM fact ORDER BY loaded_at DESC, source_file DESC, _c0 DESC LIMIT 5) t
+"""
