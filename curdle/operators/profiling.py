@@ -7,6 +7,7 @@ number of columns, or columns x bins) come back to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,12 +74,12 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _stack(row, df.columns, "c", "n_distinct")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Distinct counts from HyperLogLog++ sketches, recounted exactly where they are small.
 
     Columns whose estimate is under ``exact_below`` are recounted with an exact distinct
     count in a second pass; those columns are low-cardinality, so map-side combining keeps
-    that pass cheap. Larger counts carry the sketch's error (rsd, about 1% by default).
+    that pass cheap. Larger counts carry the sketch's error (rsd, about 2% by default).
     """
     est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
     values = {c: int(est[f"c{i}"]) for i, c in enumerate(df.columns)}
@@ -193,6 +194,10 @@ def numeric_summary(
         quant = {c: list(row[i * width + 5] or [None] * len(QUANTILES)) for i, c in enumerate(columns)}
     else:
         long = nums.unpivot([], [f"v{i}" for i in range(len(columns))], "k", "v")
+        # the selection reads this table several times: keep it, spread over every core
+        cores = spark.sparkContext.defaultParallelism
+        if long.rdd.getNumPartitions() < cores:
+            long = long.repartition(cores)
         long = long.persist()
         try:
             res = exact_quantiles(long, "k", "v", QUANTILES)
@@ -213,48 +218,57 @@ def _edges(lo: float, hi: float, bins: int) -> list[float]:
     return [i * step + lo for i in range(bins)] + [hi]
 
 
-def _bin_of(v: Column, edges: list[float], bins: int) -> Column:
-    """The equal-width bin of v, with the edge corrections numpy.histogram applies."""
-    lo, hi = edges[0], edges[-1]
-    step = (hi - lo) / bins
+def _bins(long: DataFrame, bins: int) -> DataFrame:
+    """The equal-width bin of v per row, with the edge corrections numpy.histogram applies.
 
-    def edge(k: Column) -> Column:
-        return F.when(k == bins, F.lit(hi)).otherwise(k.cast("double") * F.lit(step) + F.lit(lo))
+    ``long`` has columns v, lo, hi, step and norm (the column's range). The steps are
+    separate projections so that no sub-expression is repeated.
+    """
+    def edge(k: str) -> Column:
+        return F.when(F.col(k) >= bins, F.col("hi")).otherwise(F.col(k).cast("double") * F.col("step") + F.col("lo"))
 
-    first = ((v - F.lit(lo)) * F.lit(bins / (hi - lo))).cast("int")
-    first = F.when(first == bins, F.lit(bins - 1)).otherwise(first)
-    down = F.when(v < edge(first), first - 1).otherwise(first)
-    return F.when((v >= edge(down + 1)) & (down != bins - 1), down + 1).otherwise(down)
+    first = F.least(((F.col("v") - F.col("lo")) * F.col("norm")).cast("int"), F.lit(bins - 1))
+    staged = long.withColumn("b0", first)
+    staged = staged.withColumn("b1", F.when(F.col("v") < edge("b0"), F.col("b0") - 1).otherwise(F.col("b0")))
+    staged = staged.withColumn("b1_next", F.col("b1") + 1)
+    up = (F.col("v") >= edge("b1_next")) & (F.col("b1") != bins - 1)
+    return staged.withColumn("bin", F.when(up, F.col("b1") + 1).otherwise(F.col("b1")))
 
 
 def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = BINS) -> DataFrame:
     """Equal-width bin counts per numeric column, empty bins included.
 
     The range is [min, max] (a constant column spans its value +/- 0.5); bins are
-    half-open except the last. Extremes come from one aggregation; the bin of every value
-    is then a literal expression and all columns are counted by one more aggregation.
+    half-open except the last. Extremes come from one aggregation; the columns are then
+    unpivoted, joined to their (broadcast, one row per column) ranges and counted by one
+    more aggregation with map-side combining.
     """
     if columns is None:
         _, columns = columns_with_role(df, "numeric")
     spark = df.sparkSession
     schema = "column_name string, bin int, lo double, hi double, n bigint"
-    nums = _numeric_frame(df, columns)
     if not columns:
         return spark.createDataFrame([], schema)
+    nums = _numeric_frame(df, columns)
     ext = nums.agg(*[x for i in range(len(columns)) for x in (F.min(f"v{i}"), F.max(f"v{i}"))]).first()
     grid = []
-    binned = []
+    ranges = []
     for i, c in enumerate(columns):
         lo, hi = ext[2 * i], ext[2 * i + 1]
         if lo is None:
             continue
         edges = _edges(lo, hi, bins)
         grid += [(c, b, edges[b], edges[b + 1]) for b in range(bins)]
-        binned.append(F.when(F.col(f"v{i}").isNotNull(), _bin_of(F.col(f"v{i}"), edges, bins)).alias(c))
+        step = (edges[-1] - edges[0]) / bins
+        ranges.append((f"v{i}", edges[0], edges[-1], step, bins / (edges[-1] - edges[0])))
     if not grid:
         return spark.createDataFrame([], schema)
-    long = nums.select(*binned).unpivot([], [c for c in columns if any(g[0] == c for g in grid)], "column_name", "bin")
-    counts = long.where(F.col("bin").isNotNull()).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
+    bounds = spark.createDataFrame(ranges, "slot string, lo double, hi double, step double, norm double")
+    long = nums.unpivot([], [r[0] for r in ranges], "slot", "v").where(F.col("v").isNotNull())
+    binned = _bins(long.join(F.broadcast(bounds), "slot"), bins)
+    counts = binned.groupBy("slot", "bin").agg(F.count(F.lit(1)).alias("n"))
+    names = spark.createDataFrame([(f"v{i}", c) for i, c in enumerate(columns)], "slot string, column_name string")
+    counts = counts.join(F.broadcast(names), "slot").select("column_name", "bin", "n")
     frame = spark.createDataFrame(grid, "column_name string, bin int, lo double, hi double")
     return frame.join(counts, ["column_name", "bin"], "left").select(
         "column_name", "bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
@@ -265,28 +279,54 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     """Pearson correlation of every ordered pair over rows where both are non-null.
 
     Null (never an error) when a column is constant on those rows or fewer than two remain.
-    All pairs come from one aggregation of regression sums.
+    Two passes: column means, then plain sums of mean-shifted values and their products per
+    null pattern (rows grouped by which columns are present). Sums keep the aggregation
+    small and code-generated; shifting by the mean keeps them accurate. The driver merges
+    the few null-pattern groups per pair.
     """
     if columns is None:
         _, columns = columns_with_role(df, "numeric")
     spark = df.sparkSession
-    nums = _numeric_frame(df, columns)
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    aggs = []
-    for i, j in pairs:
-        a, b = F.col(f"v{i}"), F.col(f"v{j}")
-        aggs += [F.regr_count(b, a), F.regr_sxx(b, a), F.regr_syy(b, a), F.regr_sxy(b, a)]
+    k = len(columns)
     out = []
-    if pairs:
-        row = nums.agg(*aggs).first()
-        for k, (i, j) in enumerate(pairs):
-            n, sxx, syy, sxy = row[4 * k: 4 * k + 4]
-            r = None
-            if n is not None and n >= 2 and sxx and syy and sxx > 0 and syy > 0:
-                r = sxy / (sxx * syy) ** 0.5
-            out.append((columns[i], columns[j], r))
-            if i != j:
-                out.append((columns[j], columns[i], r))
+    if k:
+        nums = _numeric_frame(df, columns)
+        means = nums.agg(*[F.avg(f"v{i}") for i in range(k)]).first()
+        shift = [0.0 if means[i] is None else float(means[i]) for i in range(k)]
+        centred = nums.select(
+            *[(F.col(f"v{i}") - F.lit(shift[i])).alias(f"d{i}") for i in range(k)],
+            F.concat(*[F.when(F.col(f"v{i}").isNull(), "0").otherwise("1") for i in range(k)]).alias("mask"),
+        )
+        aggs = [F.count(F.lit(1)).alias("n")]
+        aggs += [F.sum(f"d{i}").alias(f"s{i}") for i in range(k)]
+        aggs += [F.min(f"d{i}").alias(f"lo{i}") for i in range(k)] + [F.max(f"d{i}").alias(f"hi{i}") for i in range(k)]
+        aggs += [F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+        groups = centred.groupBy("mask").agg(*aggs).collect()
+        for i in range(k):
+            for j in range(i, k):
+                n = sx = sy = sxx = syy = sxy = 0.0
+                lo = [math.inf, math.inf]
+                hi = [-math.inf, -math.inf]
+                for g in groups:
+                    if g["mask"][i] == "1" and g["mask"][j] == "1":
+                        lo = [min(lo[0], g[f"lo{i}"]), min(lo[1], g[f"lo{j}"])]
+                        hi = [max(hi[0], g[f"hi{i}"]), max(hi[1], g[f"hi{j}"])]
+                        n += g["n"]
+                        sx += g[f"s{i}"]
+                        sy += g[f"s{j}"]
+                        sxx += g[f"p{i}_{i}"]
+                        syy += g[f"p{j}_{j}"]
+                        sxy += g[f"p{i}_{j}"]
+                r = None
+                if n >= 2:
+                    vx = sxx - sx * sx / n
+                    vy = syy - sy * sy / n
+                    if vx > 0 and vy > 0 and hi[0] > lo[0] and hi[1] > lo[1]:
+                        r = (sxy - sx * sy / n) / (vx * vy) ** 0.5
+                        r = max(-1.0, min(1.0, r))
+                out.append((columns[i], columns[j], r))
+                if i != j:
+                    out.append((columns[j], columns[i], r))
     return spark.createDataFrame(out, "column_a string, column_b string, r double")
 
 

@@ -6,10 +6,10 @@ billions of rows. ``exact_quantiles`` selects the wanted ranks instead:
 
 1. one pass counts each column and finds its extremes;
 2. each refinement pass splits the value range that holds a wanted rank into equal-width
-   buckets and counts rows per bucket (a broadcast join to the small table of open ranges,
-   then an aggregation with map-side combining);
+   buckets and counts rows per bucket (an aggregation with map-side combining);
 3. the driver keeps, per wanted rank, only the bucket holding it, so the range shrinks by
-   about the bucket count per pass;
+   about the bucket count per pass; a row reaches the next pass through an equi-join on
+   its bucket path with the small broadcast table of kept buckets, so no row is repeated;
 4. once a range holds few rows, one window ranks just those rows.
 
 What reaches the driver per pass is bounded by (wanted ranks x buckets), never by the data.
@@ -24,9 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 512
+BUCKETS = 4096
 SMALL_RANGE = 50_000
-MAX_ROUNDS = 12
+MAX_LEVELS = 8
 
 
 def _ranks(n: int, q: float) -> tuple[int, int, float]:
@@ -44,6 +44,10 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - d * (1 - t) if t >= 0.5 else a + d * t
 
 
+def _path_schema(level: int) -> str:
+    return ", ".join(["k string"] + [f"b{i} int" for i in range(1, level + 1)])
+
+
 def exact_quantiles(
     values: DataFrame,
     key: str,
@@ -52,10 +56,9 @@ def exact_quantiles(
     buckets: int = BUCKETS,
     small_range: int = SMALL_RANGE,
 ) -> dict:
-    """{key: (count, [quantile per prob])} over the non-null values of each key.
+    """{key: (count, [quantile per prob])} over the non-null, non-NaN values of each key.
 
-    ``values`` holds one row per observation with a string key column and a double value
-    column. A key with no values maps to (0, [None, ...]).
+    ``values`` holds one row per observation with a key column and a double value column.
     """
     spark = values.sparkSession
     data = values.select(F.col(key).cast("string").alias("k"), F.col(value).cast("double").alias("v")).where(
@@ -65,92 +68,71 @@ def exact_quantiles(
         r["k"]: (int(r["n"]), r["lo"], r["hi"])
         for r in data.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
     }
-    # target: (key, rank) -> [L, H, below, resolved value or None]
+    # wanted rank -> state; a window is (key, bucket path) with its value range and size
     targets: dict = {}
     for k, (n, lo, hi) in stats.items():
         for q in probs:
             for r in _ranks(n, q)[:2]:
-                if (k, r) not in targets:
-                    if r == 0:
-                        targets[(k, r)] = [lo, lo, 0, lo]
-                    elif r == n - 1:
-                        targets[(k, r)] = [hi, hi, r, hi]
-                    else:
-                        targets[(k, r)] = [lo, hi, 0, None if lo != hi else lo]
-    # rows inside each value range that a wanted rank may sit in
-    win_size = {(k, lo, hi): n for k, (n, lo, hi) in stats.items()}
-    for _ in range(MAX_ROUNDS):
-        open_targets = {t: s for t, s in targets.items() if s[3] is None}
-        if not open_targets:
-            break
-        windows = {}
-        for (k, _r), (lo, hi, _b, _) in open_targets.items():
-            windows.setdefault((k, lo, hi), len(windows))
-        # ranges that already hold few rows are finished by one ranking window
-        big = {w: i for w, i in windows.items() if win_size.get(w, 0) > small_range}
-        if not big:
+                resolved = lo if (r == 0 or lo == hi) else hi if r == n - 1 else None
+                targets.setdefault((k, r), {"path": (), "lo": lo, "hi": hi, "below": 0, "size": n, "value": resolved})
+    frames = [data]  # frames[L]: rows of the windows refined at level L, with b1..bL
+    for level in range(MAX_LEVELS):
+        open_ = [t for t in targets.values() if t["value"] is None and t["size"] > small_range and len(t["path"]) == level]
+        if not open_:
             break
-        wdf = spark.createDataFrame(
-            [(i, k, lo, hi) for (k, lo, hi), i in big.items()], "wid int, k string, lo double, hi double"
+        windows = {(t_k, t["path"]): (t["lo"], t["hi"]) for (t_k, _), t in targets.items() if t in open_}
+        table = spark.createDataFrame(
+            [(k, *path, lo, hi) for (k, path), (lo, hi) in windows.items()], _path_schema(level) + ", lo double, hi double"
         )
+        path_cols = ["k"] + [f"b{i}" for i in range(1, level + 1)]
         width = F.col("hi") - F.col("lo")
-        bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width * F.lit(float(buckets))), F.lit(buckets - 1))
-        counted = (
-            data.join(F.broadcast(wdf), "k")
-            .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-            .groupBy("wid", bucket.cast("int").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-            .collect()
-        )
+        b = F.least(F.floor((F.col("v") - F.col("lo")) / width * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
+        rows = frames[level].join(F.broadcast(table), path_cols).select(*path_cols, "v", b.alias(f"b{level + 1}"))
+        frames.append(rows)
+        counted = rows.groupBy(*path_cols, f"b{level + 1}").agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
+        ).collect()
         per_window: dict = {}
         for row in counted:
-            per_window.setdefault(row["wid"], []).append((row["b"], row["n"], row["bmin"], row["bmax"]))
-        inv = {i: w for w, i in big.items()}
-        for wid, rows in per_window.items():
-            rows.sort()
-            k, lo, hi = inv[wid]
-            for (tk, r), state in open_targets.items():
-                if tk != k or state[0] != lo or state[1] != hi:
-                    continue
-                within = r - state[2]
-                seen = 0
-                for _b, cnt, bmin, bmax in rows:
-                    if within < seen + cnt:
-                        state[0], state[1], state[2] = bmin, bmax, state[2] + seen
-                        if bmin == bmax:
-                            state[3] = bmin
-                        win_size[(k, bmin, bmax)] = cnt
-                        break
-                    seen += cnt
-    final = {t: s for t, s in targets.items() if s[3] is None}
-    if final:
-        windows = {}
-        for (k, _r), (lo, hi, _b, _) in final.items():
-            windows.setdefault((k, lo, hi), len(windows))
-        wdf = spark.createDataFrame(
-            [(i, k, lo, hi) for (k, lo, hi), i in windows.items()], "wid int, k string, lo double, hi double"
-        )
+            path = tuple(row[f"b{i}"] for i in range(1, level + 1))
+            per_window.setdefault((row["k"], path), []).append((row[f"b{level + 1}"], row["n"], row["bmin"], row["bmax"]))
+        for (k, r), t in targets.items():
+            if t not in open_:
+                continue
+            within = r - t["below"]
+            seen = 0
+            for bucket, cnt, bmin, bmax in sorted(per_window[(k, t["path"])]):
+                if within < seen + cnt:
+                    t.update(path=t["path"] + (bucket,), lo=bmin, hi=bmax, below=t["below"] + seen, size=cnt)
+                    if bmin == bmax:
+                        t["value"] = bmin
+                    break
+                seen += cnt
+    pending = [(k, r, t) for (k, r), t in targets.items() if t["value"] is None]
+    by_level: dict = {}
+    for k, r, t in pending:
+        by_level.setdefault(len(t["path"]), []).append((k, r, t))
+    for level, items in by_level.items():
+        path_cols = ["k"] + [f"b{i}" for i in range(1, level + 1)]
         want = spark.createDataFrame(
-            [(windows[(k, s[0], s[1])], r - s[2] + 1, k, r) for (k, r), s in final.items()],
-            "wid int, rn long, tk string, tr long",
+            [(k, *t["path"], r - t["below"] + 1, r) for k, r, t in items], _path_schema(level) + ", rn long, tr long"
         )
+        windows = want.select(*path_cols).distinct()
+        order = Window.partitionBy(*path_cols).orderBy("v")
         ranked = (
-            data.join(F.broadcast(wdf), "k")
-            .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-            .withColumn("rn", F.row_number().over(Window.partitionBy("wid").orderBy("v")))
-            .join(F.broadcast(want), ["wid", "rn"])
-            .select("tk", "tr", "v")
+            frames[level].join(F.broadcast(windows), path_cols)
+            .withColumn("rn", F.row_number().over(order))
+            .join(F.broadcast(want), path_cols + ["rn"])
+            .select("k", "tr", "v")
             .collect()
         )
         for row in ranked:
-            targets[(row["tk"], row["tr"])][3] = row["v"]
+            targets[(row["k"], row["tr"])]["value"] = row["v"]
     out: dict = {}
     for k, (n, _lo, _hi) in stats.items():
         vals = []
         for q in probs:
             r0, r1, frac = _ranks(n, q)
-            v0 = targets[(k, r0)][3]
-            v1 = targets[(k, r1)][3]
-            vals.append(_lerp(v0, v1, frac))
+            vals.append(_lerp(targets[(k, r0)]["value"], targets[(k, r1)]["value"], frac))
         out[k] = (n, vals)
     return out
