@@ -4,7 +4,8 @@ The promotion re-prices every sales row, predicts its units with the fitted mode
 refit, no floor) and sums price x units. Delisting removes every sale of the brands whose
 mean units are at or below a quantile of the brand means and sums the observed revenue
 left, with no substitution of demand. Each result is one aggregation over the fact
-table; weak brands stay a DataFrame and are never collected.
+table; weak brands stay a DataFrame and are never collected. Delisting figures come from
+per-brand totals (one pre-aggregated pass), so the fact is never joined to the weak set.
 """
 
 from __future__ import annotations
@@ -79,33 +80,46 @@ def fact_without_weak_brands(fact: DataFrame, q: float = WEAK_QUANTILE, by: str
     return fact.join(low_performers(fact, q, by).select(by), by, "left_anti")
 
 
-def _flag_weak(fact: DataFrame, quantiles: Sequence[float], by: str = "brand") -> DataFrame:
-    perf = brand_cutoffs(fact, quantiles, by).select(by, "mean_units", "c")
-    return fact.join(perf, by, "left")
+def brand_totals(fact: DataFrame, by: str = "brand", model: DemandModel | None = None, factor: float = PROMO_FACTOR) -> DataFrame:
+    """One row per brand (the null brand included): mean units, observed and promo revenue.
+
+    Every delisting figure is a function of these per-brand totals, so the what-if queries
+    read the fact table once, combine map-side, and never join the fact to the weak set.
+    """
+    aggs = [F.avg("units").alias("mean_units"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")]
+    if model is not None:
+        aggs.append(F.coalesce(F.sum(promo_row_revenue(model, factor)), F.lit(0.0)).alias("promo"))
+    return fact.groupBy(by).agg(*aggs)
+
+
+def _with_cutoffs(totals: DataFrame, quantiles: Sequence[float], by: str = "brand") -> DataFrame:
+    whole = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    means = F.when(F.col(by).isNotNull(), F.col("mean_units"))
+    cuts = F.percentile(means, F.array(*[F.lit(float(q)) for q in quantiles])).over(whole)
+    return totals.withColumn("c", cuts)
 
 
 def _delist_aggs(quantiles: Sequence[float], by: str = "brand") -> list[Column]:
     out = []
     for i, _ in enumerate(quantiles):
-        weak = F.col("mean_units") <= F.col("c")[i]
-        keep = F.col("mean_units").isNull() | ~weak
+        weak = F.col(by).isNotNull() & (F.col("mean_units") <= F.col("c")[i])
         out += [
             F.max(F.col("c")[i]).alias(f"cut{i}"),
-            F.count_distinct(F.when(weak, F.col(by))).alias(f"n{i}"),
-            F.coalesce(F.sum(F.when(keep, F.col("revenue"))), F.lit(0.0)).alias(f"rev{i}"),
+            F.count_if(weak).alias(f"n{i}"),
+            F.coalesce(F.sum(F.when(~weak, F.col("revenue"))), F.lit(0.0)).alias(f"rev{i}"),
         ]
     return out
 
 
 def delist_revenue(fact: DataFrame, q: float = WEAK_QUANTILE, by: str = "brand") -> DataFrame:
     """Number of weak brands and the observed revenue left without their sales."""
-    row = _flag_weak(fact, [q], by).agg(*_delist_aggs([q], by))
+    row = _with_cutoffs(brand_totals(fact, by), [q], by).agg(*_delist_aggs([q], by))
     return row.select(F.col("n0").cast("bigint").alias("n_delisted"), F.col("rev0").alias("revenue"))
 
 
 def delist_cutoff_sweep(fact: DataFrame, quantiles: Sequence[float] = SWEEP_QUANTILES, by: str = "brand") -> DataFrame:
     """Cutoff, brands removed and revenue left for each weak-brand quantile; one scan."""
-    row = _flag_weak(fact, quantiles, by).agg(*_delist_aggs(quantiles, by))
+    row = _with_cutoffs(brand_totals(fact, by), quantiles, by).agg(*_delist_aggs(quantiles, by))
     parts = ", ".join(f"CAST({q!r} AS DOUBLE), cut{i}, CAST(n{i} AS BIGINT), rev{i}" for i, q in enumerate(quantiles))
     return row.select(F.expr(f"stack({len(quantiles)}, {parts}) AS (q, cutoff, n_delisted, revenue)"))
 
@@ -114,10 +128,10 @@ def compare_scenarios(
     fact: DataFrame, model: DemandModel, factor: float = PROMO_FACTOR, q: float = WEAK_QUANTILE
 ) -> DataFrame:
     """Observed revenue against the promotion and the delisting, with deltas; one scan."""
-    flagged = _flag_weak(fact, [q])
-    row = flagged.agg(
+    totals = _with_cutoffs(brand_totals(fact, "brand", model, factor), [q])
+    row = totals.agg(
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("base"),
-        F.coalesce(F.sum(promo_row_revenue(model, factor)), F.lit(0.0)).alias("promo"),
+        F.coalesce(F.sum("promo"), F.lit(0.0)).alias("promo"),
         *_delist_aggs([q]),
     )
     stacked = row.select(
