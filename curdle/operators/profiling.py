@@ -74,43 +74,66 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _stack(row, df.columns, "c", "n_distinct")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Distinct counts from HyperLogLog++ sketches, recounted exactly where they are small.
+def _distinct_with_sketch(df: DataFrame, rsd: float, exact_below: int) -> tuple[int, dict]:
+    """(n_rows, {column: distinct count}): HyperLogLog++ estimates, small ones recounted.
 
-    Columns whose estimate is under ``exact_below`` are recounted with an exact distinct
-    count in a second pass; those columns are low-cardinality, so map-side combining keeps
-    that pass cheap. Larger counts carry the sketch's error (rsd, about 2% by default).
+    Columns whose estimate is under ``exact_below`` get an exact distinct count in a second
+    pass; those columns are low-cardinality, so map-side combining keeps that pass cheap.
     """
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
+    est = df.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)],
+    ).first()
     values = {c: int(est[f"c{i}"]) for i, c in enumerate(df.columns)}
     small = [c for c in df.columns if values[c] < exact_below]
     if small:
         exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(small)]).first()
         values.update({c: int(exact[f"c{i}"]) for i, c in enumerate(small)})
+    return int(est["n_rows"]), values
+
+
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+    """Distinct counts from HyperLogLog++ sketches, recounted exactly where they are small.
+
+    Counts under ``exact_below`` are exact; larger ones carry the sketch's error (rsd,
+    about 2% by default). No pass shuffles the distinct values of a large column.
+    """
+    _, values = _distinct_with_sketch(df, rsd, exact_below)
     return df.sparkSession.createDataFrame(
         [(c, values[c]) for c in df.columns], "column_name string, n_distinct bigint"
     )
 
 
-def classify(df: DataFrame, cat_th: int = CAT_THRESHOLD, car_th: int = CAR_THRESHOLD) -> tuple[int, list]:
+def _role(df: DataFrame, c: str, n: int, cat_th: int, car_th: int) -> str:
+    if _is_string(df, c):
+        return "categorical" if n <= car_th else "high_cardinality"
+    return "numeric_categorical" if n < cat_th else "numeric"
+
+
+def classify(
+    df: DataFrame, cat_th: int = CAT_THRESHOLD, car_th: int = CAR_THRESHOLD, exact: bool = True
+) -> tuple[int, list]:
     """(n_rows, [(column, n_distinct, role)]) from one aggregation.
 
     Strings: categorical up to car_th distinct values, else high_cardinality. Others:
     numeric_categorical below cat_th, else numeric (timestamps and ids included).
+
+    With ``exact=False`` the roles are still exact but large distinct counts are
+    estimates: a column is first sized by a sketch and recounted exactly only when the
+    estimate is small. With few distinct values the sketch counts by linear counting,
+    which can only under-count, so an estimate far above both thresholds (here
+    50 x car_th) proves the column is above them, and its values are never shuffled.
     """
-    row = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)],
-    ).first()
-    out = []
-    for i, c in enumerate(df.columns):
-        n = int(row[f"c{i}"])
-        if _is_string(df, c):
-            role = "categorical" if n <= car_th else "high_cardinality"
-        else:
-            role = "numeric_categorical" if n < cat_th else "numeric"
-        out.append((c, n, role))
-    return int(row["n_rows"]), out
+    if exact:
+        row = df.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            *[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)],
+        ).first()
+        n_rows = int(row["n_rows"])
+        counts = {c: int(row[f"c{i}"]) for i, c in enumerate(df.columns)}
+    else:
+        n_rows, counts = _distinct_with_sketch(df, 0.05, 50 * max(car_th, cat_th))
+    return n_rows, [(c, counts[c], _role(df, c, counts[c], cat_th, car_th)) for c in df.columns]
 
 
 def classify_columns(df: DataFrame) -> DataFrame:
@@ -119,7 +142,7 @@ def classify_columns(df: DataFrame) -> DataFrame:
 
 
 def role_counts(df: DataFrame) -> DataFrame:
-    n_rows, roles = classify(df)
+    n_rows, roles = classify(df, exact=False)
     count = {r: sum(1 for _, _, x in roles if x == r) for r in ("categorical", "numeric_categorical", "numeric", "high_cardinality")}
     row = (
         n_rows, len(df.columns), count["categorical"] + count["numeric_categorical"],
@@ -132,7 +155,8 @@ def role_counts(df: DataFrame) -> DataFrame:
 
 
 def columns_with_role(df: DataFrame, *wanted: str) -> tuple[int, list[str]]:
-    n_rows, roles = classify(df)
+    """Row count and the columns whose role is one of ``wanted`` (roles exact, counts not needed)."""
+    n_rows, roles = classify(df, exact=False)
     return n_rows, [c for c, _, r in roles if r in wanted]
 
 
@@ -193,16 +217,17 @@ def numeric_summary(
     if approximate:
         quant = {c: list(row[i * width + 5] or [None] * len(QUANTILES)) for i, c in enumerate(columns)}
     else:
-        long = nums.unpivot([], [f"v{i}" for i in range(len(columns))], "k", "v")
-        # the selection reads this table several times: keep it, spread over every core
-        cores = spark.sparkContext.defaultParallelism
-        if long.rdd.getNumPartitions() < cores:
-            long = long.repartition(cores)
-        long = long.persist()
+        long = nums.unpivot([], [f"v{i}" for i in range(len(columns))], "k", "v").where(
+            F.col("v").isNotNull() & ~F.isnan("v")
+        )
+        # Each column reduced to its distinct values with their counts (combined map-side,
+        # so repeated values never travel one by one); the selection reads this table on
+        # every pass, so it is kept.
+        weighted = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")).persist()
         try:
-            res = exact_quantiles(long, "k", "v", QUANTILES)
+            res = exact_quantiles(weighted, "k", "v", QUANTILES, weight="n")
         finally:
-            long.unpersist()
+            weighted.unpersist()
         quant = {c: res.get(f"v{i}", (0, [None] * len(QUANTILES)))[1] for i, c in enumerate(columns)}
     out = []
     for i, c in enumerate(columns):

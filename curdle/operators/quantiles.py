@@ -12,6 +12,10 @@ billions of rows. ``exact_quantiles`` selects the wanted ranks instead:
    its bucket path with the small broadcast table of kept buckets, so no row is repeated;
 4. once a range holds few rows, one window ranks just those rows.
 
+Rows may carry a weight (how many observations share the value), so a column can first be
+reduced to its distinct values with their counts by an aggregation with map-side
+combining; rank positions then count observations, not rows.
+
 What reaches the driver per pass is bounded by (wanted ranks x buckets), never by the data.
 Results are exact and interpolate linearly at position q*(n-1), like numpy and pandas.
 """
@@ -55,18 +59,22 @@ def exact_quantiles(
     probs: Sequence[float],
     buckets: int = BUCKETS,
     small_range: int = SMALL_RANGE,
+    weight: str | None = None,
 ) -> dict:
     """{key: (count, [quantile per prob])} over the non-null, non-NaN values of each key.
 
-    ``values`` holds one row per observation with a key column and a double value column.
+    ``values`` holds a key column and a double value column, with one row per observation,
+    or with ``weight`` naming a positive integer column of how many observations each row
+    stands for.
     """
     spark = values.sparkSession
-    data = values.select(F.col(key).cast("string").alias("k"), F.col(value).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v")
-    )
+    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    data = values.select(
+        F.col(key).cast("string").alias("k"), F.col(value).cast("double").alias("v"), w.alias("w")
+    ).where(F.col("v").isNotNull() & ~F.isnan("v"))
     stats = {
         r["k"]: (int(r["n"]), r["lo"], r["hi"])
-        for r in data.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+        for r in data.groupBy("k").agg(F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
     }
     # wanted rank -> state; a window is (key, bucket path) with its value range and size
     targets: dict = {}
@@ -87,10 +95,10 @@ def exact_quantiles(
         path_cols = ["k"] + [f"b{i}" for i in range(1, level + 1)]
         width = F.col("hi") - F.col("lo")
         b = F.least(F.floor((F.col("v") - F.col("lo")) / width * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
-        rows = frames[level].join(F.broadcast(table), path_cols).select(*path_cols, "v", b.alias(f"b{level + 1}"))
+        rows = frames[level].join(F.broadcast(table), path_cols).select(*path_cols, "v", "w", b.alias(f"b{level + 1}"))
         frames.append(rows)
         counted = rows.groupBy(*path_cols, f"b{level + 1}").agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
+            F.sum("w").alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
         ).collect()
         per_window: dict = {}
         for row in counted:
@@ -118,14 +126,13 @@ def exact_quantiles(
             [(k, *t["path"], r - t["below"] + 1, r) for k, r, t in items], _path_schema(level) + ", rn long, tr long"
         )
         windows = want.select(*path_cols).distinct()
-        order = Window.partitionBy(*path_cols).orderBy("v")
-        ranked = (
-            frames[level].join(F.broadcast(windows), path_cols)
-            .withColumn("rn", F.row_number().over(order))
-            .join(F.broadcast(want), path_cols + ["rn"])
-            .select("k", "tr", "v")
-            .collect()
-        )
+        # observations up to and including each row, in value order within its window
+        order = Window.partitionBy(*path_cols).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        upto = frames[level].join(F.broadcast(windows), path_cols).withColumn("upto", F.sum("w").over(order))
+        asked = want.select(*[F.col(c).alias(f"want_{c}") for c in path_cols], "rn", "tr")
+        same = [F.col(c) == F.col(f"want_{c}") for c in path_cols]
+        hit = (F.col("upto") - F.col("w") < F.col("rn")) & (F.col("rn") <= F.col("upto"))
+        ranked = upto.join(F.broadcast(asked), same + [hit]).select("k", "tr", "v").collect()
         for row in ranked:
             targets[(row["k"], row["tr"])]["value"] = row["v"]
     out: dict = {}

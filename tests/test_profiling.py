@@ -20,6 +20,21 @@ def test_exact_quantiles_refine_to_numpy(spark):
     np.testing.assert_allclose(got["b"][1], np.quantile([1.0, 2.0], qs), rtol=0, atol=0)
 
 
+def test_weighted_quantiles_equal_expanded_rows(spark):
+    rng = np.random.default_rng(11)
+    distinct = np.round(rng.normal(10, 4, 600), 1)
+    counts = rng.integers(1, 40, distinct.size)
+    counts[3] = 5000  # one value carrying a large share of the observations
+    rows = [("a", float(v), int(n)) for v, n in zip(distinct, counts)] + [("a", None, 3), ("b", 2.5, 7)]
+    df = spark.createDataFrame(rows, "k string, v double, n long")
+    qs = [0.0, 0.05, 0.3, 0.5, 0.77, 0.99, 1.0]
+    got = exact_quantiles(df, "k", "v", qs, buckets=8, small_range=40, weight="n")
+    expanded = np.repeat(distinct, counts)
+    assert got["a"][0] == expanded.size
+    np.testing.assert_allclose(got["a"][1], np.quantile(expanded, qs), rtol=0, atol=0)
+    assert got["b"] == (7, [2.5] * len(qs))
+
+
 def test_histogram_matches_numpy(spark):
     vals = list(range(21))
     df = spark.createDataFrame([(float(v), 1.0, None) for v in vals] + [(None, 1.0, None)], "x double, c double, e double")
@@ -64,3 +79,21 @@ def test_head_and_tail_follow_the_order(spark):
     tail = [(r.pos, r.k) for r in profiling.tail_rows(df, ["k"], 3).collect()]
     assert head == [(1, 1), (2, 2), (3, 3)]
     assert tail == [(1, 7), (2, 8), (3, 9)]
+
+
+def test_sketched_roles_equal_exact_roles_at_thresholds(spark):
+    rows = [
+        (float(i % 9), float(i % 10), f"s{i % 20}", f"t{i % 21}", float(i), f"u{i}", None)
+        for i in range(3000)
+    ]
+    df = spark.createDataFrame(rows, "n9 double, n10 double, s20 string, s21 string, wide double, ids string, empty double")
+    n_exact, exact = profiling.classify(df)
+    n_fast, fast = profiling.classify(df, exact=False)
+    assert n_exact == n_fast == 3000
+    assert [(c, r) for c, _, r in exact] == [(c, r) for c, _, r in fast]
+    assert dict((c, r) for c, _, r in fast) == {
+        "n9": "numeric_categorical", "n10": "numeric", "s20": "categorical", "s21": "high_cardinality",
+        "wide": "numeric", "ids": "high_cardinality", "empty": "numeric_categorical",
+    }
+    small = {c: n for c, n, _ in fast if c in ("n9", "n10", "s20", "s21", "empty")}
+    assert small == {"n9": 9, "n10": 10, "s20": 20, "s21": 21, "empty": 0}
