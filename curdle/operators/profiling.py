@@ -74,22 +74,51 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _stack(row, df.columns, "c", "n_distinct")
 
 
-def _distinct_with_sketch(df: DataFrame, rsd: float, exact_below: int) -> tuple[int, dict]:
-    """(n_rows, {column: distinct count}): HyperLogLog++ estimates, small ones recounted.
+def _measurable(df: DataFrame, c: str) -> bool:
+    return isinstance(df.schema[c].dataType, (T.NumericType, T.TimestampType, T.TimestampNTZType))
 
-    Columns whose estimate is under ``exact_below`` get an exact distinct count in a second
-    pass; those columns are low-cardinality, so map-side combining keeps that pass cheap.
+
+def _moment_aggs(value: Column, i: int) -> list[Column]:
+    return [
+        F.count(value).alias(f"n{i}"), F.avg(value).alias(f"m{i}"), F.stddev_samp(value).alias(f"s{i}"),
+        F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}"),
+    ]
+
+
+def _moments_of(row, i: int) -> tuple:
+    """(count, mean, sample std, min, max) of slot i of an aggregated row."""
+    return int(row[f"n{i}"]), row[f"m{i}"], row[f"s{i}"], row[f"lo{i}"], row[f"hi{i}"]
+
+
+def column_moments(df: DataFrame, columns: Sequence[str]) -> dict:
+    """{column: (count, mean, sample std, min, max)} of numeric values, from one aggregation."""
+    nums = _numeric_frame(df, columns)
+    row = nums.agg(*[a for i in range(len(columns)) for a in _moment_aggs(F.col(f"v{i}"), i)]).first()
+    return {c: _moments_of(row, i) for i, c in enumerate(columns)}
+
+
+def _distinct_with_sketch(df: DataFrame, rsd: float, exact_below: int) -> tuple[int, dict, dict]:
+    """(n_rows, {column: distinct count}, {column: moments}) from a sketch pass.
+
+    Distinct counts are HyperLogLog++ estimates; columns whose estimate is under
+    ``exact_below`` get an exact distinct count in a second pass (those columns are
+    low-cardinality, so map-side combining keeps that pass cheap). The same first pass
+    measures every numeric or timestamp column (count, mean, std, min, max), so profiles
+    that need extremes or means read the table once less.
     """
+    measured = [c for c in df.columns if _measurable(df, c)]
     est = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)],
+        *[a for i, c in enumerate(measured) for a in _moment_aggs(numeric_value(df, c), i)],
     ).first()
     values = {c: int(est[f"c{i}"]) for i, c in enumerate(df.columns)}
+    moments = {c: _moments_of(est, i) for i, c in enumerate(measured)}
     small = [c for c in df.columns if values[c] < exact_below]
     if small:
         exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(small)]).first()
         values.update({c: int(exact[f"c{i}"]) for i, c in enumerate(small)})
-    return int(est["n_rows"]), values
+    return int(est["n_rows"]), values, moments
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
@@ -98,7 +127,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int =
     Counts under ``exact_below`` are exact; larger ones carry the sketch's error (rsd,
     about 2% by default). No pass shuffles the distinct values of a large column.
     """
-    _, values = _distinct_with_sketch(df, rsd, exact_below)
+    _, values, _ = _distinct_with_sketch(df, rsd, exact_below)
     return df.sparkSession.createDataFrame(
         [(c, values[c]) for c in df.columns], "column_name string, n_distinct bigint"
     )
@@ -132,10 +161,25 @@ def classify(
         n_rows = int(row["n_rows"])
         counts = {c: int(row[f"c{i}"]) for i, c in enumerate(df.columns)}
     else:
-        n_rows, counts = _distinct_with_sketch(df, 0.05, 50 * max(car_th, cat_th))
+        n_rows, counts, _ = _distinct_with_sketch(df, 0.05, 50 * max(car_th, cat_th))
     return n_rows, [(c, counts[c], _role(df, c, counts[c], cat_th, car_th)) for c in df.columns]
 
 
+def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[list[str], dict]:
+    """The columns to profile as numbers (the numeric role when not given) and their moments.
+
+    When the columns are chosen here, the pass that decides the roles also measures them.
+    """
+    if columns is not None:
+        return list(columns), column_moments(df, columns) if columns else {}
+    _, counts, moments = _distinct_with_sketch(df, 0.05, 50 * max(CAR_THRESHOLD, CAT_THRESHOLD))
+    chosen = [c for c in df.columns if _role(df, c, counts[c], CAT_THRESHOLD, CAR_THRESHOLD) == "numeric"]
+    missing = [c for c in chosen if c not in moments]
+    if missing:
+        moments.update(column_moments(df, missing))
+    return chosen, moments
+
+
 def classify_columns(df: DataFrame) -> DataFrame:
     _, roles = classify(df)
     return df.sparkSession.createDataFrame(roles, "column_name string, n_distinct bigint, role string")
@@ -197,8 +241,7 @@ def numeric_summary(
     Exact quantiles come from distributed rank selection (see quantiles.py); with
     ``approximate`` they come from percentile_approx sketches (rank error <= 1/accuracy).
     """
-    if columns is None:
-        _, columns = columns_with_role(df, "numeric")
+    columns, moments = numeric_columns(df, columns)
     spark = df.sparkSession
     schema = "column_name string, count bigint, mean double, std double, min double, max double, " + ", ".join(
         f"{q} double" for q in QUANTILE_NAMES
@@ -206,16 +249,9 @@ def numeric_summary(
     if not columns:
         return spark.createDataFrame([], schema)
     nums = _numeric_frame(df, columns)
-    aggs = []
-    for i in range(len(columns)):
-        v = F.col(f"v{i}")
-        aggs += [F.count(v), F.avg(v), F.stddev_samp(v), F.min(v), F.max(v)]
-        if approximate:
-            aggs.append(F.percentile_approx(v, list(QUANTILES), accuracy))
-    row = list(nums.agg(*aggs).first())
-    width = 6 if approximate else 5
     if approximate:
-        quant = {c: list(row[i * width + 5] or [None] * len(QUANTILES)) for i, c in enumerate(columns)}
+        row = nums.agg(*[F.percentile_approx(f"v{i}", list(QUANTILES), accuracy) for i in range(len(columns))]).first()
+        quant = {c: list(row[i] or [None] * len(QUANTILES)) for i, c in enumerate(columns)}
     else:
         long = nums.unpivot([], [f"v{i}" for i in range(len(columns))], "k", "v").where(
             F.col("v").isNotNull() & ~F.isnan("v")
@@ -230,9 +266,9 @@ def numeric_summary(
             weighted.unpersist()
         quant = {c: res.get(f"v{i}", (0, [None] * len(QUANTILES)))[1] for i, c in enumerate(columns)}
     out = []
-    for i, c in enumerate(columns):
-        cnt, mean, std, lo, hi = row[i * width: i * width + 5]
-        out.append((c, int(cnt), mean, std, lo, hi, *[None if x is None else float(x) for x in quant[c]]))
+    for c in columns:
+        cnt, mean, std, lo, hi = moments[c]
+        out.append((c, cnt, mean, std, lo, hi, *[None if x is None else float(x) for x in quant[c]]))
     return spark.createDataFrame(out, schema)
 
 
@@ -264,22 +300,21 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = B
     """Equal-width bin counts per numeric column, empty bins included.
 
     The range is [min, max] (a constant column spans its value +/- 0.5); bins are
-    half-open except the last. Extremes come from one aggregation; the columns are then
+    half-open except the last. Extremes come from one aggregation (the one that picks the
+    columns when they are not given); the columns are then
     unpivoted, joined to their (broadcast, one row per column) ranges and counted by one
     more aggregation with map-side combining.
     """
-    if columns is None:
-        _, columns = columns_with_role(df, "numeric")
+    columns, moments = numeric_columns(df, columns)
     spark = df.sparkSession
     schema = "column_name string, bin int, lo double, hi double, n bigint"
     if not columns:
         return spark.createDataFrame([], schema)
     nums = _numeric_frame(df, columns)
-    ext = nums.agg(*[x for i in range(len(columns)) for x in (F.min(f"v{i}"), F.max(f"v{i}"))]).first()
     grid = []
     ranges = []
     for i, c in enumerate(columns):
-        lo, hi = ext[2 * i], ext[2 * i + 1]
+        lo, hi = moments[c][3], moments[c][4]
         if lo is None:
             continue
         edges = _edges(lo, hi, bins)
@@ -304,20 +339,18 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     """Pearson correlation of every ordered pair over rows where both are non-null.
 
     Null (never an error) when a column is constant on those rows or fewer than two remain.
-    Two passes: column means, then plain sums of mean-shifted values and their products per
-    null pattern (rows grouped by which columns are present). Sums keep the aggregation
+    Two passes: column means (taken from the pass that picks the columns when they are not
+    given), then plain sums of mean-shifted values and their products per null pattern (rows grouped by which columns are present). Sums keep the aggregation
     small and code-generated; shifting by the mean keeps them accurate. The driver merges
     the few null-pattern groups per pair.
     """
-    if columns is None:
-        _, columns = columns_with_role(df, "numeric")
+    columns, moments = numeric_columns(df, columns)
     spark = df.sparkSession
     k = len(columns)
     out = []
     if k:
         nums = _numeric_frame(df, columns)
-        means = nums.agg(*[F.avg(f"v{i}") for i in range(k)]).first()
-        shift = [0.0 if means[i] is None else float(means[i]) for i in range(k)]
+        shift = [0.0 if moments[c][1] is None else float(moments[c][1]) for c in columns]
         centred = nums.select(
             *[(F.col(f"v{i}") - F.lit(shift[i])).alias(f"d{i}") for i in range(k)],
             F.concat(*[F.when(F.col(f"v{i}").isNull(), "0").otherwise("1") for i in range(k)]).alias("mask"),
