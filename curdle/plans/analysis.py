@@ -376,3 +376,20 @@ SELECT p.product_id, p.brand, p.flavour, CASE WHEN NOT isnan(p.volume_g) THEN p.
        CASE WHEN b.pmin IS NOT NULL THEN greatest(0.1, 0.8 * b.pmin) > 1.2 * b.pmax END AS crossed
 FROM products p LEFT JOIN b ON p.product_id = b.product_id
 """
+
+
+# -- model checks -------------------------------------------------------------------------
+
+def fit_demand_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """The model fitted on the first 80% of sales by arrival and scored on the rest."""
+    from curdle.operators.validation import holdout_report
+
+    fact = enrich_sales(read_sales(spark, folder), read_products(spark, folder), keep_arrival=True)
+    return holdout_report(fact)
+
+
+def fit_demand_merged_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The model as stored against the model with brand and flavour spellings merged."""
+    from curdle.operators.validation import merged_levels_report
+
+    return merged_levels_report(read_sales(spark, folder), read_products(spark, folder))
