@@ -106,6 +106,16 @@ def _distinct_with_sketch(df: DataFrame, rsd: float, exact_below: int) -> tuple[
     measures every numeric or timestamp column (count, mean, std, min, max), so profiles
     that need extremes or means read the table once less.
     """
+    n_rows, values, moments = _sketch_pass(df, rsd)
+    small = [c for c in df.columns if values[c] < exact_below]
+    if small:
+        exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(small)]).first()
+        values.update({c: int(exact[f"c{i}"]) for i, c in enumerate(small)})
+    return n_rows, values, moments
+
+
+def _sketch_pass(df: DataFrame, rsd: float) -> tuple[int, dict, dict]:
+    """(n_rows, {column: HyperLogLog++ estimate}, {column: moments}) from one aggregation."""
     measured = [c for c in df.columns if _measurable(df, c)]
     est = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -114,10 +124,6 @@ def _distinct_with_sketch(df: DataFrame, rsd: float, exact_below: int) -> tuple[
     ).first()
     values = {c: int(est[f"c{i}"]) for i, c in enumerate(df.columns)}
     moments = {c: _moments_of(est, i) for i, c in enumerate(measured)}
-    small = [c for c in df.columns if values[c] < exact_below]
-    if small:
-        exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(small)]).first()
-        values.update({c: int(exact[f"c{i}"]) for i, c in enumerate(small)})
     return int(est["n_rows"]), values, moments
 
 
@@ -204,24 +210,61 @@ def columns_with_role(df: DataFrame, *wanted: str) -> tuple[int, list[str]]:
     return n_rows, [c for c, _, r in roles if r in wanted]
 
 
+def _value_text(df: DataFrame, c: str) -> Column:
+    """A value as text for counting; a negative zero counts with zero, as Spark groups it."""
+    col = F.col(c)
+    if isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType)):
+        col = col + F.lit(0.0)
+    return col.cast("string")
+
+
+def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(slot, value, n): rows per non-null value of each column, from one aggregation."""
+    texts = df.select(*[_value_text(df, c).alias(f"v{i}") for i, c in enumerate(columns)])
+    long = texts.unpivot([], [f"v{i}" for i in range(len(columns))], "slot", "value").where(F.col("value").isNotNull())
+    return long.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+CATEGORY_SCHEMA = "column_name string, value string, n bigint, ratio double"
+
+
 def category_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count and percentage of all rows for each value of each categorical column.
 
     Nulls count in the denominator but get no row. The columns are unpivoted into one
     (column, value) stream and counted by a single aggregation.
+
+    When the columns are not given, a sketch pass keeps the columns that may be
+    categorical (estimates far below the sketch's proof margin; see ``classify``). Their
+    value counts are at most about that margin per column, so they come back to the
+    driver, and each column's exact distinct count, hence its role, is read off them:
+    two passes in all, and no distinct values of a wide column are ever shuffled.
     """
-    if columns is None:
-        n_rows, columns = columns_with_role(df, "categorical", "numeric_categorical")
-    else:
-        n_rows = df.count()
     spark = df.sparkSession
+    if columns is None:
+        n_rows, estimates, _ = _sketch_pass(df, 0.05)
+        candidates = [c for c in df.columns if estimates[c] < 50 * max(CAR_THRESHOLD, CAT_THRESHOLD)]
+        if not candidates:
+            return spark.createDataFrame([], CATEGORY_SCHEMA)
+        counted = _value_counts(df, candidates).collect()
+        distinct = {c: 0 for c in candidates}
+        for r in counted:
+            distinct[candidates[int(r["slot"][1:])]] += 1
+        keep = {
+            c for c in candidates
+            if _role(df, c, distinct[c], CAT_THRESHOLD, CAR_THRESHOLD) in ("categorical", "numeric_categorical")
+        }
+        rows = [
+            (name, r["value"], int(r["n"]), 100.0 * r["n"] / n_rows)
+            for r in counted
+            if (name := candidates[int(r["slot"][1:])]) in keep
+        ]
+        return spark.createDataFrame(rows, CATEGORY_SCHEMA)
+    n_rows = df.count()
     if not columns:
-        return spark.createDataFrame([], "column_name string, value string, n bigint, ratio double")
-    texts = df.select(*[F.col(c).cast("string").alias(f"v{i}") for i, c in enumerate(columns)])
-    long = texts.unpivot([], [f"v{i}" for i in range(len(columns))], "slot", "value").where(F.col("value").isNotNull())
+        return spark.createDataFrame([], CATEGORY_SCHEMA)
     names = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(f"v{i}"), F.lit(c))])
-    counted = long.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("n"))
-    return counted.select(
+    return _value_counts(df, columns).select(
         names[F.col("slot")].alias("column_name"),
         "value",
         "n",

@@ -97,3 +97,22 @@ def test_sketched_roles_equal_exact_roles_at_thresholds(spark):
     }
     small = {c: n for c, n, _ in fast if c in ("n9", "n10", "s20", "s21", "empty")}
     assert small == {"n9": 9, "n10": 10, "s20": 20, "s21": 21, "empty": 0}
+
+
+def test_category_summary_picks_the_exactly_classified_columns(spark):
+    rows = [
+        (f"b{i % 20}" if i % 7 else None, float(i % 4) if i % 11 else (-0.0 if i % 2 else float("nan")),
+         i % 12, f"id{i}", float(i))
+        for i in range(2500)
+    ]
+    df = spark.createDataFrame(rows, "brand string, vol double, pack bigint, name string, x double")
+    _, roles = profiling.classify(df)
+    chosen = [c for c, _, r in roles if r in ("categorical", "numeric_categorical")]
+    assert chosen == ["brand", "vol"]
+    auto = sorted(tuple(r) for r in profiling.category_summary(df).collect())
+    given = sorted(tuple(r) for r in profiling.category_summary(df, chosen).collect())
+    assert auto == given
+    vol = {r[1]: r[2] for r in auto if r[0] == "vol"}
+    want_zero = sum(1 for i in range(2500) if (i % 11 and i % 4 == 0) or (i % 11 == 0 and i % 2))
+    assert vol["0.0"] == want_zero and "-0.0" not in vol
+    assert sum(r[2] for r in auto if r[0] == "brand") == sum(1 for i in range(2500) if i % 7)
