@@ -140,3 +140,53 @@ def per_product_demand_lines(sales: DataFrame) -> DataFrame:
         slope.alias("slope"),
         (F.col("mu") - slope * F.col("mp")).alias("intercept"),
     )
+
+
+def brand_price_response(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per brand, the within-product slope of units on price and the elasticity it implies.
+
+    The pooled model's slope mixes price differences between products with price changes
+    of one product (promotions, drift). Here each product contributes only its own
+    variation: per product, the centred sums Sxx and Sxy of price and units over rows with
+    a usable price; per brand, slope = sum Sxy / sum Sxx (the fixed-effects estimate),
+    and elasticity = slope x mean price / mean units at the brand's means.
+
+    Sales are first reduced to one row per product (map-side combining, so a product with
+    a large share of the sales never lands in one task), and only that product-level table
+    meets the product master. Products with fewer than two distinct prices add rows to the
+    means but nothing to the slope.
+    """
+    ok = usable("price")
+    price = F.when(ok, F.col("price"))
+    units = F.when(ok, F.col("units"))
+    per_product = (
+        sales.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.count_if(ok).alias("n"),
+            (F.var_pop(price) * F.count_if(ok)).alias("sxx"),
+            (F.covar_pop(price, units) * F.count_if(ok)).alias("sxy"),
+            F.sum(price).alias("sum_price"),
+            F.sum(units).alias("sum_units"),
+        )
+        .where(F.col("n") > 0)
+    )
+    brands = products.where(F.col("brand").isNotNull()).select("product_id", "brand")
+    per_brand = per_product.join(brands, "product_id").groupBy("brand").agg(
+        F.count_if(F.col("sxx") > 0).alias("n_products"),
+        F.sum("n").alias("n_obs"),
+        F.sum("sxx").alias("sxx"),
+        F.sum("sxy").alias("sxy"),
+        (F.sum("sum_price") / F.sum("n")).alias("mean_price"),
+        (F.sum("sum_units") / F.sum("n")).alias("mean_units"),
+    )
+    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
+    return per_brand.select(
+        "brand",
+        F.col("n_products").cast("bigint"),
+        F.col("n_obs").cast("bigint"),
+        slope.alias("within_slope"),
+        "mean_price",
+        "mean_units",
+        F.when(F.col("mean_units") != 0, slope * F.col("mean_price") / F.col("mean_units")).alias("elasticity"),
+    )

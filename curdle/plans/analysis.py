@@ -91,6 +91,11 @@ def per_product_demand_lines(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.per_product_demand_lines(read_sales(spark, folder))
 
 
+def brand_price_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand, how units move with a product's own price changes, and the elasticity."""
+    return grouping.brand_price_response(read_sales(spark, folder), read_products(spark, folder))
+
+
 # -- model ------------------------------------------------------------------------------
 
 def fit_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,3 +398,24 @@ def fit_demand_merged_levels(spark: SparkSession, folder: str) -> DataFrame:
     from curdle.operators.validation import merged_levels_report
 
     return merged_levels_report(read_sales(spark, folder), read_products(spark, folder))
+
+BRAND_PRICE_RESPONSE_SQL = """
+WITH s AS (
+  SELECT product_id, CASE WHEN NOT isnan(price) THEN price END AS p, units
+  FROM sales_history WHERE product_id IS NOT NULL
+), per AS (
+  SELECT product_id, count(p) AS n, var_pop(p) * count(p) AS sxx,
+         covar_pop(p, CASE WHEN p IS NOT NULL THEN units END) * count(p) AS sxy,
+         sum(p) AS sum_price, sum(CASE WHEN p IS NOT NULL THEN units END) AS sum_units
+  FROM s GROUP BY product_id HAVING count(p) > 0
+), g AS (
+  SELECT pr.brand, count(*) FILTER (WHERE per.sxx > 0) AS n_products, sum(per.n) AS n_obs,
+         sum(per.sxx) AS sxx, sum(per.sxy) AS sxy,
+         sum(per.sum_price) / sum(per.n) AS mean_price, sum(per.sum_units) / sum(per.n) AS mean_units
+  FROM per JOIN products pr ON per.product_id = pr.product_id
+  WHERE pr.brand IS NOT NULL GROUP BY pr.brand
+)
+SELECT brand, n_products, n_obs, CASE WHEN sxx > 0 THEN sxy / sxx END AS within_slope, mean_price, mean_units,
+       CASE WHEN sxx > 0 AND mean_units <> 0 THEN sxy / sxx * mean_price / mean_units END AS elasticity
+FROM g
+"""

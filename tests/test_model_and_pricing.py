@@ -107,3 +107,49 @@ def test_no_price_within_bounds_beats_the_recommendation(spark, sf001):
         grid = np.linspace(lo, hi, 101)
         best = max(max(0.0, p) * max(0.0, r.base_units + b * p) for p in grid)
         assert r.pred_revenue >= best - 1e-9
+
+
+def test_brand_price_response_matches_brute_force(spark):
+    from curdle.operators.grouping import brand_price_response
+
+    rng = np.random.default_rng(21)
+    products = spark.createDataFrame(
+        [(1, "Alder"), (2, "Alder"), (3, "Birch"), (4, None), (5, "Birch"), (6, "Cedar")],
+        "product_id bigint, brand string",
+    )
+    rows = []
+    for _ in range(600):
+        p = int(rng.choice([1, 1, 1, 1, 2, 3, 4, 5, 6, 7]))  # product 1 is hot; 7 is unknown
+        price = float(np.round(rng.uniform(1, 3), 2)) if p != 5 else 2.0  # product 5 never changes price
+        roll = rng.random()
+        price = None if roll < 0.03 else float("nan") if roll < 0.05 else price
+        rows.append((p, price, float(rng.integers(0, 80) - (10 * (price or 0)))))
+    rows.append((None, 1.5, 4.0))
+    sales = spark.createDataFrame(rows, "product_id bigint, price double, units double")
+    got = {r.brand: r for r in brand_price_response(sales, products).collect()}
+
+    brand_of = {1: "Alder", 2: "Alder", 3: "Birch", 5: "Birch", 6: "Cedar"}
+    want = {}
+    for b in sorted(set(brand_of.values())):
+        sxx = sxy = n = sp = su = 0.0
+        movers = 0
+        for pid in [k for k, v in brand_of.items() if v == b]:
+            pts = [(x, y) for q, x, y in rows if q == pid and x is not None and not np.isnan(x)]
+            if not pts:
+                continue
+            xs, ys = np.array(pts).T
+            sxx_p = ((xs - xs.mean()) ** 2).sum()
+            sxx += sxx_p
+            sxy += ((xs - xs.mean()) * (ys - ys.mean())).sum()
+            n += len(xs)
+            sp += xs.sum()
+            su += ys.sum()
+            movers += sxx_p > 0
+        want[b] = (movers, n, sxy / sxx, sp / n, su / n)
+    assert set(got) == set(want)
+    for b, (movers, n, slope, mp, mu) in want.items():
+        r = got[b]
+        assert (r.n_products, r.n_obs) == (movers, n)
+        assert r.within_slope == pytest.approx(slope, rel=1e-9)
+        assert (r.mean_price, r.mean_units) == (pytest.approx(mp, rel=1e-12), pytest.approx(mu, rel=1e-12))
+        assert r.elasticity == pytest.approx(slope * mp / mu, rel=1e-9)

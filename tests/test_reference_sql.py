@@ -24,6 +24,7 @@ PAIRS = {
     "product_sales_summary": (analysis.product_sales_summary, analysis.PRODUCT_SALES_SUMMARY_SQL),
     "per_product_demand_lines": (analysis.per_product_demand_lines, analysis.PER_PRODUCT_DEMAND_LINES_SQL),
     "price_guardrails": (analysis.price_guardrails, analysis.PRICE_GUARDRAILS_SQL),
+    "brand_price_response": (analysis.brand_price_response, analysis.BRAND_PRICE_RESPONSE_SQL),
     "table_shape": (profile.table_shape, profile.TABLE_SHAPE_SQL),
     "null_counts": (profile.null_counts, profile.NULL_COUNTS_SQL),
     "distinct_counts": (profile.distinct_counts, profile.DISTINCT_COUNTS_SQL),
