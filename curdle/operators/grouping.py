@@ -6,7 +6,7 @@ the rows (a hot brand or product) is combined inside each task before the shuffl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curdle.functions.cleaning import round_half_even, usable
@@ -142,24 +142,17 @@ def per_product_demand_lines(sales: DataFrame) -> DataFrame:
     )
 
 
-def brand_price_response(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Per brand, the within-product slope of units on price and the elasticity it implies.
-
-    The pooled model's slope mixes price differences between products with price changes
-    of one product (promotions, drift). Here each product contributes only its own
-    variation: per product, the centred sums Sxx and Sxy of price and units over rows with
-    a usable price; per brand, slope = sum Sxy / sum Sxx (the fixed-effects estimate),
-    and elasticity = slope x mean price / mean units at the brand's means.
+def product_price_sums(sales: DataFrame) -> DataFrame:
+    """Per product, over rows with a usable price: n, centred Sxx and Sxy, price and unit sums.
 
-    Sales are first reduced to one row per product (map-side combining, so a product with
-    a large share of the sales never lands in one task), and only that product-level table
-    meets the product master. Products with fewer than two distinct prices add rows to the
-    means but nothing to the slope.
+    One aggregation with map-side combining, so a product holding a large share of the
+    sales is combined inside each task before the shuffle. Products without a usable
+    price get no row.
     """
     ok = usable("price")
     price = F.when(ok, F.col("price"))
     units = F.when(ok, F.col("units"))
-    per_product = (
+    return (
         sales.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
@@ -171,8 +164,16 @@ def brand_price_response(sales: DataFrame, products: DataFrame) -> DataFrame:
         )
         .where(F.col("n") > 0)
     )
+
+
+def brand_within_sums(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """Per non-null brand: movers (products with two or more prices), n, Sxx, Sxy and means.
+
+    ``sums`` is product_price_sums; it has one row per product, so this join carries no
+    hot key whatever the sales look like.
+    """
     brands = products.where(F.col("brand").isNotNull()).select("product_id", "brand")
-    per_brand = per_product.join(brands, "product_id").groupBy("brand").agg(
+    return sums.join(brands, "product_id").groupBy("brand").agg(
         F.count_if(F.col("sxx") > 0).alias("n_products"),
         F.sum("n").alias("n_obs"),
         F.sum("sxx").alias("sxx"),
@@ -180,7 +181,28 @@ def brand_price_response(sales: DataFrame, products: DataFrame) -> DataFrame:
         (F.sum("sum_price") / F.sum("n")).alias("mean_price"),
         (F.sum("sum_units") / F.sum("n")).alias("mean_units"),
     )
-    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
+
+
+def within_slope() -> Column:
+    """Sum Sxy / sum Sxx; null when no product of the group changed its price."""
+    return F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
+
+
+def brand_price_response(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per brand, the within-product slope of units on price and the elasticity it implies.
+
+    The pooled model's slope mixes price differences between products with price changes
+    of one product (promotions, drift). Here each product contributes only its own
+    variation: per product, the centred sums Sxx and Sxy of price and units over rows with
+    a usable price; per brand, slope = sum Sxy / sum Sxx (the fixed-effects estimate),
+    and elasticity = slope x mean price / mean units at the brand's means.
+
+    Sales are first reduced to one row per product (see product_price_sums), and only
+    that product-level table meets the product master. Products with fewer than two
+    distinct prices add rows to the means but nothing to the slope.
+    """
+    per_brand = brand_within_sums(product_price_sums(sales), products)
+    slope = within_slope()
     return per_brand.select(
         "brand",
         F.col("n_products").cast("bigint"),

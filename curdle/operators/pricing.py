@@ -146,3 +146,68 @@ def top_opportunities(prices: DataFrame, k: int | None = 10) -> DataFrame:
         top = top.limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *PRICE_COLUMNS)
+
+
+WITHIN_COLUMNS = (
+    "product_id", "brand", "brand_slope", "base_units", "optimal_price", "pred_units", "pred_revenue", "price_rule",
+)
+WITHIN_DECIMALS = {"brand_slope": 6, "base_units": 2, "optimal_price": 2, "pred_units": 1, "pred_revenue": 2}
+
+
+def within_brand_prices(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Recommended prices from each brand's within-product slope instead of the pooled one.
+
+    The pooled slope is dominated by price differences between products; this variant
+    uses b = the brand's slope from its products' own price changes (see
+    grouping.brand_price_response) and gives each product the demand line through its own
+    mean price and mean units: a = mean units - b * mean price. The price rule is the one
+    of the pooled recommendation: with b < 0 the revenue peak -a / (2b) clipped to the
+    same guardrails (upper bound winning), otherwise the median observed price; a product
+    with a null brand or a brand whose products never changed price keeps its median.
+    Rounded last, half to even, like the pooled table.
+
+    Per-product sums are one aggregation with map-side combining; brands and products
+    then meet the product master as tables of one row per brand or product.
+    """
+    from curdle.operators.grouping import brand_within_sums, product_price_sums, within_slope
+
+    sums = product_price_sums(sales)
+    slopes = brand_within_sums(sums, products).select("brand", within_slope().alias("brand_slope"))
+    means = sums.select(
+        "product_id",
+        (F.col("sum_price") / F.col("n")).alias("mean_price"),
+        (F.col("sum_units") / F.col("n")).alias("mean_units"),
+    )
+    guarded = guardrails(products, price_bounds(sales)).join(means, "product_id", "left").join(slopes, "brand", "left")
+    b = F.coalesce(F.col("brand_slope"), F.lit(0.0))
+    a = F.col("mean_units") - b * F.col("mean_price")
+    no_price = F.col("pmin").isNull()
+    falling = b < 0
+    # null for a zero slope, even if Spark evaluates it outside the branch that needs it
+    peak = F.try_divide(-F.col("base_units"), F.lit(2.0) * b)
+    raised = F.greatest(peak, F.col("low"))
+    price = F.when(no_price, F.lit(None).cast("double")).when(falling, F.least(raised, F.col("high"))).otherwise(F.col("pmed"))
+    rule = (
+        F.when(no_price, "no_price")
+        .when(~falling, "median")
+        .when(raised > F.col("high"), "upper")
+        .when(peak < F.col("low"), "lower")
+        .otherwise("interior")
+    )
+    units = F.col("base_units") + b * F.coalesce(F.col("optimal_price"), F.lit(0.0))
+    revenue = F.greatest(F.lit(0.0), F.coalesce(F.col("optimal_price"), F.lit(0.0))) * F.greatest(
+        F.lit(0.0), F.col("pred_units")
+    )
+    recs = (
+        guarded.withColumn("base_units", a)
+        .withColumn("optimal_price", price)
+        .withColumn("price_rule", rule)
+        .withColumn("pred_units", units)
+        .withColumn("pred_revenue", revenue)
+    )
+    return recs.select(
+        *[
+            round_half_even(c, WITHIN_DECIMALS[c]).alias(c) if c in WITHIN_DECIMALS else F.col(c)
+            for c in WITHIN_COLUMNS
+        ]
+    )

@@ -144,6 +144,11 @@ def optimal_prices(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.round_prices(_recommendations(spark, folder))
 
 
+def optimal_prices_within_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's recommended price under its brand's within-product price slope."""
+    return pricing.within_brand_prices(read_products(spark, folder), read_sales(spark, folder))
+
+
 def top_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.top_opportunities(optimal_prices(spark, folder), 10)
 

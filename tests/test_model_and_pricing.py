@@ -153,3 +153,59 @@ def test_brand_price_response_matches_brute_force(spark):
         assert r.within_slope == pytest.approx(slope, rel=1e-9)
         assert (r.mean_price, r.mean_units) == (pytest.approx(mp, rel=1e-12), pytest.approx(mu, rel=1e-12))
         assert r.elasticity == pytest.approx(slope * mp / mu, rel=1e-9)
+
+
+def _round_even(x, d):
+    return None if x is None else float(np.round(x, d)) + 0.0
+
+
+def test_within_brand_prices_match_brute_force(spark):
+    # made-up products: brand A falls with price, brand B rises, C never changes price,
+    # product 5 has no brand and product 6 never sells with a usable price
+    products = spark.createDataFrame(
+        [(1, "A"), (2, "A"), (3, "B"), (4, "C"), (5, None), (6, "A")], "product_id bigint, brand string"
+    ).selectExpr("product_id", "brand", "'plain' AS flavour", "CAST(125.0 AS DOUBLE) AS volume_g", "CAST(4 AS BIGINT) AS packsize")
+    rng = np.random.default_rng(8)
+    rows = []
+    for pid, base, slope in ((1, 90, -20), (2, 40, -5), (3, 10, 3), (4, 30, 0), (5, 50, -10)):
+        for _ in range(60):
+            price = 2.0 if pid == 4 else float(np.round(rng.uniform(1, 3), 2))
+            rows.append((pid, price, float(round(base + slope * price + rng.normal(0, 2)))))
+    rows += [(1, None, 5.0), (1, float("nan"), 7.0), (6, None, 3.0), (9, 2.0, 1.0)]
+    sales = spark.createDataFrame(rows, "product_id bigint, price double, units double")
+    got = {r.product_id: r for r in pricing.within_brand_prices(products, sales).collect()}
+
+    brand_of = {1: "A", 2: "A", 3: "B", 4: "C", 5: None, 6: "A"}
+    pts = {p: [(x, y) for q, x, y in rows if q == p and x is not None and not np.isnan(x)] for p in brand_of}
+    sxx, sxy = {}, {}
+    for p, b in brand_of.items():
+        if b is None or not pts[p]:
+            continue
+        xs, ys = np.array(pts[p]).T
+        sxx[b] = sxx.get(b, 0.0) + ((xs - xs.mean()) ** 2).sum()
+        sxy[b] = sxy.get(b, 0.0) + ((xs - xs.mean()) * (ys - ys.mean())).sum()
+    assert set(got) == set(brand_of)
+    for p, brand in brand_of.items():
+        r = got[p]
+        b = sxy[brand] / sxx[brand] if brand in sxx and sxx[brand] > 0 else None
+        if not pts[p]:
+            assert (r.price_rule, r.optimal_price) == ("no_price", None)
+            continue
+        xs, ys = np.array(pts[p]).T
+        slope = 0.0 if b is None else b
+        a = ys.mean() - slope * xs.mean()
+        lo, hi = max(0.1, 0.8 * xs.min()), 1.2 * xs.max()
+        if slope < 0:
+            peak = -a / (2 * slope)
+            price = min(max(peak, lo), hi)
+            rule = "upper" if max(peak, lo) > hi else "lower" if peak < lo else "interior"
+        else:
+            price, rule = float(np.median(xs)), "median"
+        units = a + slope * price
+        assert r.price_rule == rule, p
+        assert r.brand_slope == _round_even(b, 6)
+        assert r.base_units == _round_even(a, 2)
+        assert r.optimal_price == _round_even(price, 2)
+        assert r.pred_units == _round_even(units, 1)
+        assert r.pred_revenue == _round_even(max(0.0, price) * max(0.0, units), 2)
+    assert got[1].price_rule in ("interior", "lower", "upper") and got[3].price_rule == "median"
