@@ -114,9 +114,12 @@ def _distinct_with_sketch(df: DataFrame, rsd: float, exact_below: int) -> tuple[
     return n_rows, values, moments
 
 
-def _sketch_pass(df: DataFrame, rsd: float) -> tuple[int, dict, dict]:
-    """(n_rows, {column: HyperLogLog++ estimate}, {column: moments}) from one aggregation."""
-    measured = [c for c in df.columns if _measurable(df, c)]
+def _sketch_pass(df: DataFrame, rsd: float, measure: bool = True) -> tuple[int, dict, dict]:
+    """(n_rows, {column: HyperLogLog++ estimate}, {column: moments}) from one aggregation.
+
+    Moments are taken only with ``measure``, for the numeric and timestamp columns.
+    """
+    measured = [c for c in df.columns if measure and _measurable(df, c)]
     est = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)],
@@ -145,6 +148,24 @@ def _role(df: DataFrame, c: str, n: int, cat_th: int, car_th: int) -> str:
     return "numeric_categorical" if n < cat_th else "numeric"
 
 
+# Relative error of the sketch that sizes column roles: 512 registers. Below 400 values
+# the sketch counts by linear counting, m * ln(m / empty registers), which grows with the
+# number of filled registers; hash collisions only leave more of them empty.
+ROLE_SKETCH_RSD = 0.05
+
+
+def _role_open(df: DataFrame, c: str, estimate: int, cat_th: int, car_th: int) -> bool:
+    """Whether a sketch estimate leaves a column's role undecided, so it needs a count.
+
+    The lower role (categorical, numeric_categorical) holds at most t distinct values
+    (t = car_th for text, cat_th - 1 otherwise). With at most t values the sketch reads at
+    most 512 * ln(512 / (512 - t)), 20.4 for t = 20, so an estimate above 2t + 10 proves
+    the column has more than t values and its role is decided without counting.
+    """
+    t = car_th if _is_string(df, c) else cat_th - 1
+    return estimate <= 2 * t + 10
+
+
 def classify(
     df: DataFrame, cat_th: int = CAT_THRESHOLD, car_th: int = CAR_THRESHOLD, exact: bool = True
 ) -> tuple[int, list]:
@@ -153,11 +174,10 @@ def classify(
     Strings: categorical up to car_th distinct values, else high_cardinality. Others:
     numeric_categorical below cat_th, else numeric (timestamps and ids included).
 
-    With ``exact=False`` the roles are still exact but large distinct counts are
-    estimates: a column is first sized by a sketch and recounted exactly only when the
-    estimate is small. With few distinct values the sketch counts by linear counting,
-    which can only under-count, so an estimate far above both thresholds (here
-    50 x car_th) proves the column is above them, and its values are never shuffled.
+    With ``exact=False`` the roles are still exact but the distinct counts of columns
+    clearly above the thresholds are estimates: every column is sized by a sketch, and
+    only those whose estimate leaves the role open (see ``_role_open``) are counted
+    exactly, so the values of wide columns are never shuffled.
     """
     if exact:
         row = df.agg(
@@ -167,10 +187,20 @@ def classify(
         n_rows = int(row["n_rows"])
         counts = {c: int(row[f"c{i}"]) for i, c in enumerate(df.columns)}
     else:
-        n_rows, counts, _ = _distinct_with_sketch(df, 0.05, 50 * max(car_th, cat_th))
+        n_rows, counts, _ = _sketched_counts(df, cat_th, car_th, measure=False)
     return n_rows, [(c, counts[c], _role(df, c, counts[c], cat_th, car_th)) for c in df.columns]
 
 
+def _sketched_counts(df: DataFrame, cat_th: int, car_th: int, measure: bool) -> tuple[int, dict, dict]:
+    """Sketch pass, then exact distinct counts of the columns whose role it leaves open."""
+    n_rows, counts, moments = _sketch_pass(df, ROLE_SKETCH_RSD, measure)
+    open_ = [c for c in df.columns if _role_open(df, c, counts[c], cat_th, car_th)]
+    if open_:
+        exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(open_)]).first()
+        counts.update({c: int(exact[f"c{i}"]) for i, c in enumerate(open_)})
+    return n_rows, counts, moments
+
+
 def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[list[str], dict]:
     """The columns to profile as numbers (the numeric role when not given) and their moments.
 
@@ -178,7 +208,7 @@ def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> tupl
     """
     if columns is not None:
         return list(columns), column_moments(df, columns) if columns else {}
-    _, counts, moments = _distinct_with_sketch(df, 0.05, 50 * max(CAR_THRESHOLD, CAT_THRESHOLD))
+    _, counts, moments = _sketched_counts(df, CAT_THRESHOLD, CAR_THRESHOLD, measure=True)
     chosen = [c for c in df.columns if _role(df, c, counts[c], CAT_THRESHOLD, CAR_THRESHOLD) == "numeric"]
     missing = [c for c in chosen if c not in moments]
     if missing:
@@ -235,15 +265,15 @@ def category_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     (column, value) stream and counted by a single aggregation.
 
     When the columns are not given, a sketch pass keeps the columns that may be
-    categorical (estimates far below the sketch's proof margin; see ``classify``). Their
-    value counts are at most about that margin per column, so they come back to the
-    driver, and each column's exact distinct count, hence its role, is read off them:
-    two passes in all, and no distinct values of a wide column are ever shuffled.
+    categorical (their estimate leaves the role open; see ``_role_open``). Their value
+    counts hold a few dozen rows per column, so they come back to the driver, and each
+    column's exact distinct count, hence its role, is read off them: two passes in all,
+    and no distinct values of a wide column are ever shuffled.
     """
     spark = df.sparkSession
     if columns is None:
-        n_rows, estimates, _ = _sketch_pass(df, 0.05)
-        candidates = [c for c in df.columns if estimates[c] < 50 * max(CAR_THRESHOLD, CAT_THRESHOLD)]
+        n_rows, estimates, _ = _sketch_pass(df, ROLE_SKETCH_RSD, measure=False)
+        candidates = [c for c in df.columns if _role_open(df, c, estimates[c], CAT_THRESHOLD, CAR_THRESHOLD)]
         if not candidates:
             return spark.createDataFrame([], CATEGORY_SCHEMA)
         counted = _value_counts(df, candidates).collect()
