@@ -191,10 +191,19 @@ def classify(
     return n_rows, [(c, counts[c], _role(df, c, counts[c], cat_th, car_th)) for c in df.columns]
 
 
-def _sketched_counts(df: DataFrame, cat_th: int, car_th: int, measure: bool) -> tuple[int, dict, dict]:
-    """Sketch pass, then exact distinct counts of the columns whose role it leaves open."""
+def _sketched_counts(
+    df: DataFrame, cat_th: int, car_th: int, measure: bool, text: bool = True
+) -> tuple[int, dict, dict]:
+    """Sketch pass, then exact distinct counts of the columns whose role it leaves open.
+
+    With ``text=False`` open text columns are left as estimates: callers that only look
+    for the numeric role need no exact count of text, which is never numeric.
+    """
     n_rows, counts, moments = _sketch_pass(df, ROLE_SKETCH_RSD, measure)
-    open_ = [c for c in df.columns if _role_open(df, c, counts[c], cat_th, car_th)]
+    open_ = [
+        c for c in df.columns
+        if (text or not _is_string(df, c)) and _role_open(df, c, counts[c], cat_th, car_th)
+    ]
     if open_:
         exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(open_)]).first()
         counts.update({c: int(exact[f"c{i}"]) for i, c in enumerate(open_)})
@@ -208,7 +217,7 @@ def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> tupl
     """
     if columns is not None:
         return list(columns), column_moments(df, columns) if columns else {}
-    _, counts, moments = _sketched_counts(df, CAT_THRESHOLD, CAR_THRESHOLD, measure=True)
+    _, counts, moments = _sketched_counts(df, CAT_THRESHOLD, CAR_THRESHOLD, measure=True, text=False)
     chosen = [c for c in df.columns if _role(df, c, counts[c], CAT_THRESHOLD, CAR_THRESHOLD) == "numeric"]
     missing = [c for c in chosen if c not in moments]
     if missing:

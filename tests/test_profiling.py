@@ -97,6 +97,9 @@ def test_sketched_roles_equal_exact_roles_at_thresholds(spark):
     }
     small = {c: n for c, n, _ in fast if c in ("n9", "n10", "s20", "s21", "empty")}
     assert small == {"n9": 9, "n10": 10, "s20": 20, "s21": 21, "empty": 0}
+    chosen, moments = profiling.numeric_columns(df)
+    assert chosen == [c for c, _, r in exact if r == "numeric"] == ["n10", "wide"]
+    assert moments["wide"] == (3000, 1499.5, pytest.approx(np.std(np.arange(3000), ddof=1)), 0.0, 2999.0)
 
 
 def test_category_summary_picks_the_exactly_classified_columns(spark):
