@@ -97,37 +97,56 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> dict:
     return {c: _moments_of(row, i) for i, c in enumerate(columns)}
 
 
-def _distinct_with_sketch(df: DataFrame, rsd: float, exact_below: int) -> tuple[int, dict, dict]:
-    """(n_rows, {column: distinct count}, {column: moments}) from a sketch pass.
-
-    Distinct counts are HyperLogLog++ estimates; columns whose estimate is under
-    ``exact_below`` get an exact distinct count in a second pass (those columns are
-    low-cardinality, so map-side combining keeps that pass cheap). The same first pass
-    measures every numeric or timestamp column (count, mean, std, min, max), so profiles
-    that need extremes or means read the table once less.
+def _distinct_with_sketch(df: DataFrame, rsd: float, exact_below: int) -> dict:
+    """{column: distinct count}: HyperLogLog++ estimates, small ones recounted exactly.
+
+    Columns whose estimate is under ``exact_below`` get an exact distinct count in a
+    second pass; those columns are low-cardinality, so map-side combining keeps that pass
+    cheap.
     """
-    n_rows, values, moments = _sketch_pass(df, rsd)
+    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
+    values = {c: int(est[f"c{i}"]) for i, c in enumerate(df.columns)}
     small = [c for c in df.columns if values[c] < exact_below]
     if small:
         exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(small)]).first()
         values.update({c: int(exact[f"c{i}"]) for i, c in enumerate(small)})
-    return n_rows, values, moments
+    return values
+
+
+# Width of the hash bit map that sizes column roles (one bit per hash value mod 64).
+ROLE_BITS = 64
+
 
+def _hash_bit(df: DataFrame, c: str) -> Column:
+    """One bit of a 64-bit map chosen by the hash of a non-null value; null for null.
+
+    Doubles are normalised first (negative zero to zero, every NaN to one NaN) so that
+    values Spark counts as one distinct value set one bit.
+    """
+    value = F.col(c)
+    if isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType)):
+        value = F.when(F.isnan(value), F.lit(float("nan"))).otherwise(value + F.lit(0.0))
+    bit = F.pmod(F.xxhash64(value), F.lit(ROLE_BITS)).cast("int")
+    return F.when(F.col(c).isNotNull(), F.call_function("shiftleft", F.lit(1).cast("long"), bit))
 
-def _sketch_pass(df: DataFrame, rsd: float, measure: bool = True) -> tuple[int, dict, dict]:
-    """(n_rows, {column: HyperLogLog++ estimate}, {column: moments}) from one aggregation.
 
-    Moments are taken only with ``measure``, for the numeric and timestamp columns.
+def _role_pass(df: DataFrame, measure: bool = True) -> tuple[int, dict, dict]:
+    """(n_rows, {column: set bits of its hash map}, {column: moments}) from one aggregation.
+
+    Each distinct non-null value sets one bit, so the set bits never exceed the number of
+    distinct values. The aggregation is plain bitwise OR, sums and extremes, all inside
+    code generation. Moments are taken only with ``measure``, for the numeric and
+    timestamp columns.
     """
     measured = [c for c in df.columns if measure and _measurable(df, c)]
-    est = df.agg(
+    row = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)],
+        *[F.bit_or(_hash_bit(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)],
         *[a for i, c in enumerate(measured) for a in _moment_aggs(numeric_value(df, c), i)],
     ).first()
-    values = {c: int(est[f"c{i}"]) for i, c in enumerate(df.columns)}
-    moments = {c: _moments_of(est, i) for i, c in enumerate(measured)}
-    return int(est["n_rows"]), values, moments
+    bits = {c: bin((row[f"c{i}"] or 0) & (2**ROLE_BITS - 1)).count("1") for i, c in enumerate(df.columns)}
+    moments = {c: _moments_of(row, i) for i, c in enumerate(measured)}
+    return int(row["n_rows"]), bits, moments
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
@@ -136,7 +155,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int =
     Counts under ``exact_below`` are exact; larger ones carry the sketch's error (rsd,
     about 2% by default). No pass shuffles the distinct values of a large column.
     """
-    _, values, _ = _distinct_with_sketch(df, rsd, exact_below)
+    values = _distinct_with_sketch(df, rsd, exact_below)
     return df.sparkSession.createDataFrame(
         [(c, values[c]) for c in df.columns], "column_name string, n_distinct bigint"
     )
@@ -148,22 +167,22 @@ def _role(df: DataFrame, c: str, n: int, cat_th: int, car_th: int) -> str:
     return "numeric_categorical" if n < cat_th else "numeric"
 
 
-# Relative error of the sketch that sizes column roles: 512 registers. Below 400 values
-# the sketch counts by linear counting, m * ln(m / empty registers), which grows with the
-# number of filled registers; hash collisions only leave more of them empty.
-ROLE_SKETCH_RSD = 0.05
+def _lower_role_limit(df: DataFrame, c: str, cat_th: int, car_th: int) -> int:
+    """The most distinct values of the lower role (categorical or numeric_categorical)."""
+    return car_th if _is_string(df, c) else cat_th - 1
 
 
-def _role_open(df: DataFrame, c: str, estimate: int, cat_th: int, car_th: int) -> bool:
-    """Whether a sketch estimate leaves a column's role undecided, so it needs a count.
+def _role_open(df: DataFrame, c: str, bits: int, cat_th: int, car_th: int) -> bool:
+    """Whether a column's set hash bits leave its role undecided, so it needs a count.
 
-    The lower role (categorical, numeric_categorical) holds at most t distinct values
-    (t = car_th for text, cat_th - 1 otherwise). With at most t values the sketch reads at
-    most 512 * ln(512 / (512 - t)), 20.4 for t = 20, so an estimate above 2t + 10 proves
-    the column has more than t values and its role is decided without counting.
+    More set bits than the lower role's limit prove more distinct values than that limit,
+    so the upper role (high_cardinality, numeric) is certain without counting.
     """
-    t = car_th if _is_string(df, c) else cat_th - 1
-    return estimate <= 2 * t + 10
+    return bits <= _lower_role_limit(df, c, cat_th, car_th)
+
+
+def _upper_role(df: DataFrame, c: str) -> str:
+    return "high_cardinality" if _is_string(df, c) else "numeric"
 
 
 def classify(
@@ -174,10 +193,10 @@ def classify(
     Strings: categorical up to car_th distinct values, else high_cardinality. Others:
     numeric_categorical below cat_th, else numeric (timestamps and ids included).
 
-    With ``exact=False`` the roles are still exact but the distinct counts of columns
-    clearly above the thresholds are estimates: every column is sized by a sketch, and
-    only those whose estimate leaves the role open (see ``_role_open``) are counted
-    exactly, so the values of wide columns are never shuffled.
+    With ``exact=False`` the roles are still exact, but a column whose hash bit map
+    already proves it above the thresholds gets no count (n_distinct is None): only
+    columns the map leaves open (see ``_role_open``) are counted exactly, so the values
+    of wide columns are never shuffled.
     """
     if exact:
         row = df.agg(
@@ -186,24 +205,31 @@ def classify(
         ).first()
         n_rows = int(row["n_rows"])
         counts = {c: int(row[f"c{i}"]) for i, c in enumerate(df.columns)}
-    else:
-        n_rows, counts, _ = _sketched_counts(df, cat_th, car_th, measure=False)
-    return n_rows, [(c, counts[c], _role(df, c, counts[c], cat_th, car_th)) for c in df.columns]
+        return n_rows, [(c, counts[c], _role(df, c, counts[c], cat_th, car_th)) for c in df.columns]
+    n_rows, counts, _ = _sized_columns(df, cat_th, car_th, measure=False)
+    return n_rows, [(c, counts[c], _role_of(df, c, counts[c], cat_th, car_th)) for c in df.columns]
+
+
+def _role_of(df: DataFrame, c: str, n: int | None, cat_th: int, car_th: int) -> str:
+    """The role from an exact count, or the upper role when the count was not needed."""
+    return _upper_role(df, c) if n is None else _role(df, c, n, cat_th, car_th)
 
 
-def _sketched_counts(
+def _sized_columns(
     df: DataFrame, cat_th: int, car_th: int, measure: bool, text: bool = True
 ) -> tuple[int, dict, dict]:
-    """Sketch pass, then exact distinct counts of the columns whose role it leaves open.
+    """Role pass, then exact distinct counts of the columns whose role it leaves open.
 
-    With ``text=False`` open text columns are left as estimates: callers that only look
-    for the numeric role need no exact count of text, which is never numeric.
+    Returns (n_rows, {column: exact count or None}, moments). With ``text=False`` open
+    text columns are not counted either (None): callers that only look for the numeric
+    role need nothing about text, which is never numeric.
     """
-    n_rows, counts, moments = _sketch_pass(df, ROLE_SKETCH_RSD, measure)
+    n_rows, bits, moments = _role_pass(df, measure)
     open_ = [
         c for c in df.columns
-        if (text or not _is_string(df, c)) and _role_open(df, c, counts[c], cat_th, car_th)
+        if (text or not _is_string(df, c)) and _role_open(df, c, bits[c], cat_th, car_th)
     ]
+    counts: dict = {c: None for c in df.columns}
     if open_:
         exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(open_)]).first()
         counts.update({c: int(exact[f"c{i}"]) for i, c in enumerate(open_)})
@@ -217,8 +243,11 @@ def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> tupl
     """
     if columns is not None:
         return list(columns), column_moments(df, columns) if columns else {}
-    _, counts, moments = _sketched_counts(df, CAT_THRESHOLD, CAR_THRESHOLD, measure=True, text=False)
-    chosen = [c for c in df.columns if _role(df, c, counts[c], CAT_THRESHOLD, CAR_THRESHOLD) == "numeric"]
+    _, counts, moments = _sized_columns(df, CAT_THRESHOLD, CAR_THRESHOLD, measure=True, text=False)
+    chosen = [
+        c for c in df.columns
+        if not _is_string(df, c) and _role_of(df, c, counts[c], CAT_THRESHOLD, CAR_THRESHOLD) == "numeric"
+    ]
     missing = [c for c in chosen if c not in moments]
     if missing:
         moments.update(column_moments(df, missing))
@@ -273,32 +302,32 @@ def category_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     Nulls count in the denominator but get no row. The columns are unpivoted into one
     (column, value) stream and counted by a single aggregation.
 
-    When the columns are not given, a sketch pass keeps the columns that may be
-    categorical (their estimate leaves the role open; see ``_role_open``). Their value
-    counts hold a few dozen rows per column, so they come back to the driver, and each
-    column's exact distinct count, hence its role, is read off them: two passes in all,
-    and no distinct values of a wide column are ever shuffled.
+    When the columns are not given, a role pass keeps the columns that may be
+    categorical (their hash bit map leaves the role open; see ``_role_open``). Their
+    value counts are computed once and kept on the executors; the number of values per
+    column (one row per column) decides each role exactly, and only the columns found
+    categorical, at most car_th or cat_th values each, come back to the driver. Two passes
+    over the table in all, and no distinct values of a wide column are ever shuffled.
     """
     spark = df.sparkSession
     if columns is None:
-        n_rows, estimates, _ = _sketch_pass(df, ROLE_SKETCH_RSD, measure=False)
-        candidates = [c for c in df.columns if _role_open(df, c, estimates[c], CAT_THRESHOLD, CAR_THRESHOLD)]
+        n_rows, bits, _ = _role_pass(df, measure=False)
+        candidates = [c for c in df.columns if _role_open(df, c, bits[c], CAT_THRESHOLD, CAR_THRESHOLD)]
         if not candidates:
             return spark.createDataFrame([], CATEGORY_SCHEMA)
-        counted = _value_counts(df, candidates).collect()
-        distinct = {c: 0 for c in candidates}
-        for r in counted:
-            distinct[candidates[int(r["slot"][1:])]] += 1
-        keep = {
-            c for c in candidates
-            if _role(df, c, distinct[c], CAT_THRESHOLD, CAR_THRESHOLD) in ("categorical", "numeric_categorical")
-        }
-        rows = [
-            (name, r["value"], int(r["n"]), 100.0 * r["n"] / n_rows)
-            for r in counted
-            if (name := candidates[int(r["slot"][1:])]) in keep
-        ]
-        return spark.createDataFrame(rows, CATEGORY_SCHEMA)
+        counted = _value_counts(df, candidates).persist()
+        try:
+            sizes = {r["slot"]: int(r["n_values"]) for r in counted.groupBy("slot").agg(F.count(F.lit(1)).alias("n_values")).collect()}
+            keep = {
+                f"v{i}": c for i, c in enumerate(candidates)
+                if _role(df, c, sizes.get(f"v{i}", 0), CAT_THRESHOLD, CAR_THRESHOLD) in ("categorical", "numeric_categorical")
+            }
+            rows = counted.where(F.col("slot").isin(list(keep))).collect() if keep else []
+        finally:
+            counted.unpersist()
+        return spark.createDataFrame(
+            [(keep[r["slot"]], r["value"], int(r["n"]), 100.0 * r["n"] / n_rows) for r in rows], CATEGORY_SCHEMA
+        )
     n_rows = df.count()
     if not columns:
         return spark.createDataFrame([], CATEGORY_SCHEMA)

@@ -95,8 +95,11 @@ def test_sketched_roles_equal_exact_roles_at_thresholds(spark):
         "n9": "numeric_categorical", "n10": "numeric", "s20": "categorical", "s21": "high_cardinality",
         "wide": "numeric", "ids": "high_cardinality", "empty": "numeric_categorical",
     }
-    small = {c: n for c, n, _ in fast if c in ("n9", "n10", "s20", "s21", "empty")}
-    assert small == {"n9": 9, "n10": 10, "s20": 20, "s21": 21, "empty": 0}
+    # a count is given where the hash bit map leaves the role open, and is then exact
+    exact_n = {c: n for c, n, _ in exact}
+    assert all(n is None or n == exact_n[c] for c, n, _ in fast)
+    assert {c: n for c, n, _ in fast if c in ("n9", "s20", "empty")} == {"n9": 9, "s20": 20, "empty": 0}
+    assert [n for c, n, _ in fast if c in ("wide", "ids")] == [None, None]
     chosen, moments = profiling.numeric_columns(df)
     assert chosen == [c for c, _, r in exact if r == "numeric"] == ["n10", "wide"]
     assert moments["wide"] == (3000, 1499.5, pytest.approx(np.std(np.arange(3000), ddof=1)), 0.0, 2999.0)
