@@ -10,7 +10,8 @@ billions of rows. ``exact_quantiles`` selects the wanted ranks instead:
 3. the driver keeps, per wanted rank, only the bucket holding it, so the range shrinks by
    about the bucket count per pass; a row reaches the next pass through an equi-join on
    its bucket path with the small broadcast table of kept buckets, so no row is repeated;
-4. once a range holds few rows, one window ranks just those rows.
+4. once a range holds few rows, one window ranks just those rows (a range is refined while
+   it holds more than ``small_range`` rows, however many observations they stand for).
 
 Rows may carry a weight (how many observations share the value), so a column can first be
 reduced to its distinct values with their counts by an aggregation with map-side
@@ -73,19 +74,24 @@ def exact_quantiles(
         F.col(key).cast("string").alias("k"), F.col(value).cast("double").alias("v"), w.alias("w")
     ).where(F.col("v").isNotNull() & ~F.isnan("v"))
     stats = {
-        r["k"]: (int(r["n"]), r["lo"], r["hi"])
-        for r in data.groupBy("k").agg(F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+        r["k"]: (int(r["n"]), r["lo"], r["hi"], int(r["rows"]))
+        for r in data.groupBy("k").agg(
+            F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("rows")
+        ).collect()
     }
-    # wanted rank -> state; a window is (key, bucket path) with its value range and size
+    # wanted rank -> state; a window is (key, bucket path) with its value range, its number
+    # of observations ("size", what ranks count) and of rows ("rows", what one task sorts)
     targets: dict = {}
-    for k, (n, lo, hi) in stats.items():
+    for k, (n, lo, hi, rows_in) in stats.items():
         for q in probs:
             for r in _ranks(n, q)[:2]:
                 resolved = lo if (r == 0 or lo == hi) else hi if r == n - 1 else None
-                targets.setdefault((k, r), {"path": (), "lo": lo, "hi": hi, "below": 0, "size": n, "value": resolved})
+                targets.setdefault(
+                    (k, r), {"path": (), "lo": lo, "hi": hi, "below": 0, "size": n, "rows": rows_in, "value": resolved}
+                )
     frames = [data]  # frames[L]: rows of the windows refined at level L, with b1..bL
     for level in range(MAX_LEVELS):
-        open_ = [t for t in targets.values() if t["value"] is None and t["size"] > small_range and len(t["path"]) == level]
+        open_ = [t for t in targets.values() if t["value"] is None and t["rows"] > small_range and len(t["path"]) == level]
         if not open_:
             break
         windows = {(t_k, t["path"]): (t["lo"], t["hi"]) for (t_k, _), t in targets.items() if t in open_}
@@ -98,20 +104,22 @@ def exact_quantiles(
         rows = frames[level].join(F.broadcast(table), path_cols).select(*path_cols, "v", "w", b.alias(f"b{level + 1}"))
         frames.append(rows)
         counted = rows.groupBy(*path_cols, f"b{level + 1}").agg(
-            F.sum("w").alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
+            F.sum("w").alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax"), F.count(F.lit(1)).alias("r")
         ).collect()
         per_window: dict = {}
         for row in counted:
             path = tuple(row[f"b{i}"] for i in range(1, level + 1))
-            per_window.setdefault((row["k"], path), []).append((row[f"b{level + 1}"], row["n"], row["bmin"], row["bmax"]))
+            per_window.setdefault((row["k"], path), []).append(
+                (row[f"b{level + 1}"], row["n"], row["bmin"], row["bmax"], row["r"])
+            )
         for (k, r), t in targets.items():
             if t not in open_:
                 continue
             within = r - t["below"]
             seen = 0
-            for bucket, cnt, bmin, bmax in sorted(per_window[(k, t["path"])]):
+            for bucket, cnt, bmin, bmax, n_rows in sorted(per_window[(k, t["path"])]):
                 if within < seen + cnt:
-                    t.update(path=t["path"] + (bucket,), lo=bmin, hi=bmax, below=t["below"] + seen, size=cnt)
+                    t.update(path=t["path"] + (bucket,), lo=bmin, hi=bmax, below=t["below"] + seen, size=cnt, rows=n_rows)
                     if bmin == bmax:
                         t["value"] = bmin
                     break
@@ -136,7 +144,7 @@ def exact_quantiles(
         for row in ranked:
             targets[(row["k"], row["tr"])]["value"] = row["v"]
     out: dict = {}
-    for k, (n, _lo, _hi) in stats.items():
+    for k, (n, _lo, _hi, _rows) in stats.items():
         vals = []
         for q in probs:
             r0, r1, frac = _ranks(n, q)
