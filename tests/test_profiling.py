@@ -1,6 +1,7 @@
 """Profiling operators against numpy on built rows, including odd values."""
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from curdle.operators import profiling
@@ -122,3 +123,16 @@ def test_category_summary_picks_the_exactly_classified_columns(spark):
     want_zero = sum(1 for i in range(2500) if (i % 11 and i % 4 == 0) or (i % 11 == 0 and i % 2))
     assert vol["0.0"] == want_zero and "-0.0" not in vol
     assert sum(r[2] for r in auto if r[0] == "brand") == sum(1 for i in range(2500) if i % 7)
+
+
+def test_hash_bits_never_exceed_distinct_values(spark):
+    import struct
+
+    # a NaN with a different bit pattern from the usual one, built for the test
+    other_nan = struct.unpack("<d", struct.pack("<Q", 0x7FF8000000000123))[0]
+    rows = [(0.0, "a"), (-0.0, "a"), (float("nan"), "b"), (other_nan, None), (1.0, "b"), (None, "c")]
+    df = spark.createDataFrame(rows, "x double, s string")
+    n_rows, bits, _ = profiling._role_pass(df, measure=False)
+    exact = df.agg(F.count_distinct("x").alias("x"), F.count_distinct("s").alias("s")).first()
+    assert n_rows == 6
+    assert bits["x"] <= exact["x"] == 3 and bits["s"] <= exact["s"] == 3
