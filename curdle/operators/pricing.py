@@ -166,12 +166,17 @@ def within_brand_prices(products: DataFrame, sales: DataFrame) -> DataFrame:
     with a null brand or a brand whose products never changed price keeps its median.
     Rounded last, half to even, like the pooled table.
 
-    Per-product sums are one aggregation with map-side combining; brands and products
-    then meet the product master as tables of one row per brand or product.
+    Per-product sums are one aggregation with map-side combining, checkpointed to the
+    shared checkpoint folder: the brand slopes and the product means both read that
+    product-sized table, so sales are aggregated once for them (and once more for the
+    price bounds). Brands and products then meet the product master as tables of one row
+    per brand or product.
     """
     from curdle.operators.grouping import brand_within_sums, product_price_sums, within_slope
+    from curdle.storage import with_checkpoint_dir
 
-    sums = product_price_sums(sales)
+    with_checkpoint_dir(sales.sparkSession)
+    sums = product_price_sums(sales).checkpoint()
     slopes = brand_within_sums(sums, products).select("brand", within_slope().alias("brand_slope"))
     means = sums.select(
         "product_id",
