@@ -140,7 +140,9 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints within three bits of each other."""
     fingerprint = F.col("fingerprint")
     variants = [fingerprint.bitwiseAND(keep).bitwiseXOR(F.lit(flip)) for keep, flip in variant_masks()]
-    emitted = prints.select(F.explode(F.array(*variants)).alias("variant"), "fingerprint")
+    # Fingerprints are few bytes and would meet in few tasks, each of which then emits 196 times its rows.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    emitted = prints.repartition(tasks, "fingerprint").select(F.explode(F.array(*variants)).alias("variant"), "fingerprint")
     met = emitted.repartition("variant").sortWithinPartitions("variant")
     return met.mapInArrow(_links, "a long, b long").distinct()
 
