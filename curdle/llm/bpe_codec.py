@@ -7,6 +7,7 @@ beside it refreshed, until no merge applies.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.llm.token_counts import merge_words
-from curdle.llm.vocabulary import NO_MERGE, REMEMBERED, ChunkValues, default_tokenizer, load, slices
+from curdle.llm.vocabulary import NO_MERGE, REMEMBERED, ChunkValues, default_tokenizer, load, slices, strings
 from curdle.sources.tables import read_table
 
 #: Longest word that is scanned; scanning takes time with the square of the length, so longer
@@ -73,7 +74,7 @@ class BpeCodec:
             ids[owner] += self.known[word]
         return ids
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for null."""
         return [np.frombuffer(b"".join(ids), np.int32) for part in slices(texts) for ids in self.chunks.of(part)]
 
@@ -98,7 +99,7 @@ def bpe_encode(text: Column | str, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _ids_array(_codec(tokenizer).encode(texts.to_pylist()))
+        return _ids_array(_codec(tokenizer).encode(strings(texts)))
 
     return encode(text)
 
@@ -121,7 +122,7 @@ def bpe_round_trip(text: Column | str, tokenizer: str) -> Column:
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def both(texts: pa.Array) -> pa.Array:
         codec = _codec(tokenizer)
-        encoded = codec.encode(texts.to_pylist())
+        encoded = codec.encode(strings(texts))
         decoded = pa.array(map(codec.decode, encoded), pa.string())
         return pa.StructArray.from_arrays([_ids_array(encoded), decoded], ["ids", "decoded"])
 

@@ -54,7 +54,8 @@ def sequence_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    parts = (batch.slice(start, 1000) for batch in batches for start in range(0, batch.num_rows, 1000))
+    for batch in parts:
         by_language = defaultdict(list)
         for language, text in zip(*(column.to_pylist() for column in batch.columns)):
             by_language[language].append(text)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.llm.token_counts import WORDS_AT_ONCE, merge_words
-from curdle.llm.vocabulary import REMEMBERED, ChunkValues, default_tokenizer, load, slices
+from curdle.llm.vocabulary import REMEMBERED, ChunkValues, default_tokenizer, load, slices, strings
 from curdle.sources.tables import read_table
 
 #: Tokens in a training sequence.
@@ -105,7 +105,7 @@ class IdBuffers:
             ids_of[owner] += self.known[word]
         return ids_of
 
-    def of(self, texts: list[str | None]) -> Iterator[bytes]:
+    def of(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         end = np.uint32(END_OF_DOCUMENT).tobytes()
         for part in slices(texts):
             for ids in self.chunks.of(part):
@@ -129,7 +129,7 @@ def token_pieces(text: Column | str, tokenizer: str, capacity: int = SEQUENCE_TO
     def cut(texts: pa.Array) -> pa.Array:
         columns: list[list] = [[], [], [], [], []]
         offsets = [0]
-        for ids in _buffers(tokenizer).of(texts.to_pylist()):
+        for ids in _buffers(tokenizer).of(strings(texts)):
             view, tokens = memoryview(ids), len(ids) // 4
             for start in range(0, tokens, capacity):
                 piece = view[4 * start : 4 * (start + capacity)]

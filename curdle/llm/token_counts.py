@@ -8,6 +8,7 @@ one, which holds for every vocabulary trained by byte-pair merging.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curdle.llm.vocabulary import NO_MERGE, REMEMBERED, ChunkValues, WordBpe, default_tokenizer, load, slices
+from curdle.llm.vocabulary import NO_MERGE, REMEMBERED, ChunkValues, WordBpe, default_tokenizer, load, slices, strings
 from curdle.sources.tables import read_table
 
 #: Tokens that fit the context the counts are compared with.
@@ -100,7 +101,7 @@ class TokenCounter:
         counts = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         return np.bincount(np.array(owners, np.int64), counts, len(chunks)).astype(np.int64).tolist()
 
-    def counts(self, texts: list[str | None]) -> list[int]:
+    def counts(self, texts: Iterable[str | None]) -> list[int]:
         return [sum(values) for part in slices(texts) for values in self.chunks.of(part)]
 
 
@@ -114,7 +115,7 @@ def token_count(text: Column | str, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(_counter(tokenizer).counts(texts.to_pylist()), pa.int64())
+        return pa.array(_counter(tokenizer).counts(strings(texts)), pa.int64())
 
     return count(text)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from curdle.llm.language import held_out
 from curdle.llm.tables import stored
-from curdle.llm.vocabulary import ChunkValues, slices
+from curdle.llm.vocabulary import ChunkValues, slices, strings
 from curdle.sources.tables import read_table
 
 #: Labelled documents that the model is learned from, at most: those with the least hash of doc_id.
@@ -48,11 +48,11 @@ def terms_of(chunk: str) -> tuple[str, ...]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Toxic and clean documents that hold each term, by batch."""
-    known = ChunkValues(lambda chunks: [terms_of(chunk) for chunk in chunks])
+    known = ChunkValues(lambda chunks: [terms_of(chunk) for chunk in chunks], most=50_000)
     for batch in batches:
         found = Counter(), Counter()
         labels = iter(batch.column(1).to_pylist())
-        for part in slices(batch.column(0).to_pylist()):
+        for part in slices(strings(batch.column(0))):
             for terms in known.of(part):
                 found[next(labels)].update({term for of_chunk in terms for term in of_chunk})
         terms = list(found[0].keys() | found[1].keys())
@@ -104,7 +104,7 @@ class ToxicityModel:
         self.weights = np.zeros(len(terms) + len(PATTERNS) + 1)
         self.weights[-1] = -30
 
-    def features(self, texts: list[str | None]) -> Iterator[list[int]]:
+    def features(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
         """For each text the numbers of the terms and patterns that it holds."""
         number = {term: i for i, term in enumerate(self.terms)}
         if not hasattr(self, "_known"):
@@ -115,7 +115,7 @@ class ToxicityModel:
                 found = [i for i, (part, pattern) in enumerate(PATTERNS) if part in text and pattern.search(text)]
                 yield sorted(held) + [len(self.terms) + i for i in found]
 
-    def scores(self, texts: list[str | None]) -> list[float]:
+    def scores(self, texts: Iterable[str | None]) -> list[float]:
         odds = [self.weights[-1] + self.weights[held].sum() for held in self.features(texts)]
         return (1 / (1 + np.exp(-np.clip(odds, -30, 30)))).tolist()
 
@@ -142,7 +142,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         return model
 
     def held(texts: pa.Array) -> pa.Array:
-        return pa.array(list(model.features(texts.to_pylist())), pa.list_(pa.int32()))
+        return pa.array(list(model.features(strings(texts))), pa.list_(pa.int32()))
 
     rows = labelled.select(F.arrow_udf(held, "array<int>")("text").alias("held")).collect()
     features = np.zeros((len(rows), len(terms) + len(PATTERNS)))
@@ -163,7 +163,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(texts.to_pylist()), pa.float64())
+        return pa.array(model.scores(strings(texts)), pa.float64())
 
     return score(text)
 

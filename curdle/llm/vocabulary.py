@@ -10,17 +10,18 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Rank of a pair that no merge joins.
 NO_MERGE = np.iinfo(np.int32).max
-#: Chunks a worker remembers before it starts afresh, about 100 MB.
-REMEMBERED = 500_000
+#: Chunks and words that a worker remembers before it starts afresh, some 50 MB of each.
+REMEMBERED = 300_000
 #: Characters of text taken at once, to bound a worker's memory.
 SLICE = 1_000_000
 
@@ -47,7 +48,13 @@ def chunks_of(text: str) -> list[str]:
     return text.split()
 
 
-def slices(texts: list[str | None]) -> Iterator[list[str]]:
+def strings(texts: pa.Array) -> Iterator[str | None]:
+    """The texts of a column batch, a few at a time as Python objects."""
+    for start in range(0, len(texts), 200):
+        yield from texts.slice(start, 200).to_pylist()
+
+
+def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """The texts in runs of bounded total length, null as empty text."""
     run, size = [], 0
     for text in texts:
@@ -63,14 +70,14 @@ def slices(texts: list[str | None]) -> Iterator[list[str]]:
 class ChunkValues(dict):
     """What ``compute`` gives for each chunk, remembered up to a bound."""
 
-    def __init__(self, compute: Callable[[list[str]], list]):
+    def __init__(self, compute: Callable[[list[str]], list], most: int = REMEMBERED):
         super().__init__()
-        self.compute = compute
+        self.compute, self.most = compute, most
 
     def of(self, texts: list[str]) -> list[list]:
         """For each text the values of its chunks, in order."""
         split = [chunks_of(text) for text in texts]
-        if len(self) > REMEMBERED:
+        if len(self) > self.most:
             self.clear()
         new = list(set(filterfalse(self.__contains__, chain.from_iterable(split))))
         if new:
