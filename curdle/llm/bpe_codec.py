@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.llm.token_counts import merge_words
-from curdle.llm.vocabulary import NO_MERGE, REMEMBERED, ChunkValues, default_tokenizer, load, slices, strings
+from curdle.llm.vocabulary import NO_MERGE, ChunkValues, default_tokenizer, load, slices, strings
 from curdle.sources.tables import read_table
 
 #: Longest word that is scanned; scanning takes time with the square of the length, so longer
@@ -47,7 +47,6 @@ class BpeCodec:
     def __init__(self, path: str):
         self.bpe = load(path)
         self.merged = self.bpe.merged.tolist()
-        self.known: dict[str, bytes] = {}
         self.chunks = ChunkValues(self._encode_chunks)
 
     def _encode_words(self, words: list[str]) -> None:
@@ -59,19 +58,17 @@ class BpeCodec:
                 found = encode_word(parts[start:end], self.bpe.rank_of_pair, self.merged)
             else:
                 found = merge_words(self.bpe, ids[start:end].copy(), np.array([length]))[0]
-            self.known[word] = np.array(found, np.int32).tobytes()
+            self.chunks.words[word] = np.array(found, np.int32).tobytes()
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         words, owners = self.bpe.words(chunks)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.known.update((text, np.int32(i).tobytes()) for text, i in self.bpe.special.items())
-        new = list(set(words).difference(self.known))
+        self.chunks.words.update((text, np.int32(i).tobytes()) for text, i in self.bpe.special.items())
+        new = list(set(words).difference(self.chunks.words))
         if new:
             self._encode_words(new)
         ids = [b""] * len(chunks)
         for word, owner in zip(words, owners):
-            ids[owner] += self.known[word]
+            ids[owner] += self.chunks.words[word]
         return ids
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:

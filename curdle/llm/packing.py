@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.llm.token_counts import WORDS_AT_ONCE, merge_words
-from curdle.llm.vocabulary import REMEMBERED, ChunkValues, default_tokenizer, load, slices, strings
+from curdle.llm.vocabulary import ChunkValues, default_tokenizer, load, slices, strings
 from curdle.sources.tables import read_table
 
 #: Tokens in a training sequence.
@@ -86,23 +86,20 @@ class IdBuffers:
 
     def __init__(self, path: str):
         self.bpe = load(path)
-        self.known: dict[str, bytes] = {}
         self.chunks = ChunkValues(self._encode)
 
     def _encode(self, chunks: list[str]) -> list[bytes]:
         words, owners = self.bpe.words(chunks)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.known.update((text, np.uint32(i).tobytes()) for text, i in self.bpe.special.items())
-        new = list(set(words).difference(self.known))
+        self.chunks.words.update((text, np.uint32(i).tobytes()) for text, i in self.bpe.special.items())
+        new = list(set(words).difference(self.chunks.words))
         for i in range(0, len(new), WORDS_AT_ONCE):
             part = new[i : i + WORDS_AT_ONCE]
             ids, lengths = merge_words(self.bpe, *self.bpe.symbols(part))
             buffer, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(lengths)).tolist()
-            self.known.update((word, buffer[start:end]) for word, start, end in zip(part, [0, *ends], ends))
+            self.chunks.words.update((word, buffer[start:end]) for word, start, end in zip(part, [0, *ends], ends))
         ids_of = [b""] * len(chunks)
         for word, owner in zip(words, owners):
-            ids_of[owner] += self.known[word]
+            ids_of[owner] += self.chunks.words[word]
         return ids_of
 
     def of(self, texts: Iterable[str | None]) -> Iterator[bytes]:

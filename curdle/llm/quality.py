@@ -31,14 +31,14 @@ _SPACE = r"[\x20\x09-\x0D]+"
 
 #: Measures that the rules may use, as shares so that they mean the same for every length.
 MEASURES = {
-    "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "shout_share": F.col("n_shouts") / F.greatest("n_words", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "distinct_share": F.col("n_distinct_words") / F.greatest("n_words", F.lit(1)),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "dup_lines": F.col("n_dup_lines").cast("double"),
-    "words": F.col("n_words").cast("double"),
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "shout_share": "n_shouts / greatest(n_words, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "distinct_share": "n_distinct_words / greatest(n_words, 1)",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "dup_lines": "double(n_dup_lines)",
+    "words": "double(n_words)",
 }
 
 
@@ -51,7 +51,7 @@ class Condition(NamedTuple):
         return (row[self.measure] > self.threshold) == self.above
 
     def column(self) -> Column:
-        measure = MEASURES[self.measure]
+        measure = F.expr(MEASURES[self.measure])
         return measure > self.threshold if self.above else measure <= self.threshold
 
 
@@ -185,7 +185,7 @@ def judge(measures: DataFrame, labels: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = measures.withColumn("base_failed", failed)
     known = judged.where(~F.col("base_failed")).join(F.broadcast(sample.select("doc_id", "quality")), "doc_id")
-    rows = known.select(F.col("quality").cast("int").alias("good"), *(m.alias(name) for name, m in MEASURES.items())).collect()
+    rows = known.select(F.col("quality").cast("int").alias("good"), *(F.expr(m).alias(name) for name, m in MEASURES.items())).collect()
     rules = learn_rules([row.asDict() for row in rows])
     return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules))
 

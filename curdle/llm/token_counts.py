@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curdle.llm.vocabulary import NO_MERGE, REMEMBERED, ChunkValues, WordBpe, default_tokenizer, load, slices, strings
+from curdle.llm.vocabulary import NO_MERGE, ChunkValues, WordBpe, default_tokenizer, load, slices, strings
 from curdle.sources.tables import read_table
 
 #: Tokens that fit the context the counts are compared with.
@@ -86,19 +86,16 @@ class TokenCounter:
 
     def __init__(self, path: str):
         self.bpe = load(path)
-        self.known: dict[str, int] = {}
         self.chunks = ChunkValues(self._count)
 
     def _count(self, chunks: list[str]) -> list[int]:
         words, owners = self.bpe.words(chunks)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.known.update(dict.fromkeys(self.bpe.special, 1))
-        new = list(set(words).difference(self.known))
+        self.chunks.words.update(dict.fromkeys(self.bpe.special, 1))
+        new = list(set(words).difference(self.chunks.words))
         for i in range(0, len(new), WORDS_AT_ONCE):
             part = new[i : i + WORDS_AT_ONCE]
-            self.known.update(zip(part, merge_words(self.bpe, *self.bpe.symbols(part))[1].tolist()))
-        counts = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self.chunks.words.update(zip(part, merge_words(self.bpe, *self.bpe.symbols(part))[1].tolist()))
+        counts = np.fromiter(map(self.chunks.words.__getitem__, words), np.int64, len(words))
         return np.bincount(np.array(owners, np.int64), counts, len(chunks)).astype(np.int64).tolist()
 
     def counts(self, texts: Iterable[str | None]) -> list[int]:

@@ -68,16 +68,31 @@ def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
 
 
 class ChunkValues(dict):
-    """What ``compute`` gives for each chunk, remembered up to a bound."""
+    """What ``compute`` gives for each chunk, remembered up to a bound.
+
+    ``words`` is for what ``compute`` itself remembers. A Python worker serves one operator after
+    another, so the values of the last one are dropped as soon as another one asks.
+    """
+
+    _latest: ChunkValues | None = None
 
     def __init__(self, compute: Callable[[list[str]], list], most: int = REMEMBERED):
         super().__init__()
         self.compute, self.most = compute, most
+        self.words: dict = {}
+
+    def clear(self) -> None:
+        super().clear()
+        self.words.clear()
 
     def of(self, texts: list[str]) -> list[list]:
         """For each text the values of its chunks, in order."""
+        if ChunkValues._latest is not self:
+            if ChunkValues._latest is not None:
+                ChunkValues._latest.clear()
+            ChunkValues._latest = self
         split = [chunks_of(text) for text in texts]
-        if len(self) > self.most:
+        if len(self) > self.most or len(self.words) > self.most:
             self.clear()
         new = list(set(filterfalse(self.__contains__, chain.from_iterable(split))))
         if new:
