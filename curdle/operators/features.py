@@ -7,9 +7,9 @@ iterative solver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curdle.functions.cleaning import nan_to_null
@@ -44,47 +44,33 @@ def one_hot(fact: DataFrame) -> DataFrame:
     )
 
 
-def training_levels(fact: DataFrame) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels per factor (a result sized by the number of levels)."""
-    rows = level_counts(fact).select("factor", "level").collect()
-    out: dict[str, list[str]] = {col: [] for col, _ in FACTORS}
-    for r in rows:
-        out[r["factor"]].append(r["level"])
-    return {k: sorted(v) for k, v in out.items()}
-
-
-def feature_names(levels: Mapping[str, Sequence[str]], numeric: Sequence[str] = NUMERIC) -> list[str]:
-    prefix = dict(FACTORS)
-    return list(numeric) + [f"{prefix[col]}_{lv}" for col, _ in FACTORS for lv in levels.get(col, [])]
-
-
-def feature_columns(
-    rows: DataFrame, levels: Mapping[str, Sequence[str]], numeric: Sequence[str] = NUMERIC
-) -> list[Column]:
-    """Training-layout feature columns for any rows: absent inputs are 0, unseen levels drop."""
-    prefix = dict(FACTORS)
-    out = []
-    for c in numeric:
-        value = F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(0.0)) if c in rows.columns else F.lit(0.0)
-        out.append(value.alias(c))
-    for col, _ in FACTORS:
-        for lv in levels.get(col, []):
-            name = f"{prefix[col]}_{lv}"
-            if col in rows.columns:
-                out.append(F.col(col).eqNullSafe(F.lit(lv)).cast("int").alias(name))
-            else:
-                out.append(F.lit(0).alias(name))
-    return out
-
+def layout(fact: DataFrame) -> DataFrame:
+    """Position of each (factor, level) among the indicators, as in ``one_hot``."""
+    order = Window.orderBy("block", "level")
+    return level_counts(fact).select("factor", "level", (F.row_number().over(order) - 1).cast("int").alias("position"))
 
-def design_matrix(fact: DataFrame, levels: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """The zero-filled numeric and 0/1 indicator features of every fact row, in training order."""
-    levels = training_levels(fact) if levels is None else levels
-    return fact.select(*feature_columns(fact, levels))
 
+def encode(rows: DataFrame, positions: DataFrame, keep: Sequence[str] = (), numeric: Sequence[str] = NUMERIC) -> DataFrame:
+    """Features of any rows in a training ``layout``: ``keep`` columns, then ``indices`` and ``values``.
 
-def align_design(
-    rows: DataFrame, levels: Mapping[str, Sequence[str]], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Encode new rows in the training layout; ``keep`` columns are carried in front."""
-    return rows.select(*[F.col(c) for c in keep], *feature_columns(rows, levels))
+    The numeric features come first, in the order given and zero where absent, null or NaN;
+    each level's indicator follows at its position. Only set indicators are listed, so a row's
+    size does not grow with the number of levels. Levels that the layout lacks set none.
+    """
+    values = [
+        F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(0.0)) if c in rows.columns else F.lit(0.0)
+        for c in numeric
+    ]
+    factors = [col for col, _ in FACTORS if col in rows.columns]
+    out = rows.select(*keep, F.array(*values).alias("values"), *[F.col(c).alias(f"_{c}") for c in factors])
+    for col in factors:
+        known = positions.where(F.col("factor") == col).select(
+            F.col("level").alias(f"_{col}"), (F.col("position") + len(numeric)).alias(f"_{col}_at")
+        )
+        out = out.join(known, f"_{col}", "left")
+    found = F.array_compact(F.array(*[F.col(f"_{c}_at") for c in factors])) if factors else F.array().cast("array<int>")
+    return out.select(
+        *keep,
+        F.concat(F.lit(list(range(len(numeric)))), found).alias("indices"),
+        F.concat("values", F.transform(found, lambda _: F.lit(1.0))).alias("values"),
+    )

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curdle.operators.model import FACTORS, NUMERIC, feature_frame
+from curdle.operators.model import FACTORS, NUMERIC, ModelInputError, feature_frame
 
 
 def fit_iterative(fact: DataFrame, max_iter: int = 500, tol: float = 1e-12) -> dict:
@@ -25,6 +25,8 @@ def fit_iterative(fact: DataFrame, max_iter: int = 500, tol: float = 1e-12) -> d
     set no indicator, exactly like the closed-form fit.
     """
     x = feature_frame(fact)
+    if not x.where(F.col("y").isNull()).isEmpty():
+        raise ModelInputError("fact rows have a null target; the target must be complete")
     stages = []
     vecs = []
     for col, _ in FACTORS:
@@ -40,7 +42,7 @@ def fit_iterative(fact: DataFrame, max_iter: int = 500, tol: float = 1e-12) -> d
             maxIter=max_iter, tol=tol, standardization=True, fitIntercept=True,
         )
     )
-    model = Pipeline(stages=stages).fit(x.where(F.col("y").isNotNull()))
+    model = Pipeline(stages=stages).fit(x)
     lr = model.stages[-1]
     summary = lr.summary
     return {

@@ -12,7 +12,8 @@ How it scales: executors reduce the fact table to one row of count, means and
 co-moments per (brand, flavour) cell, with map-side partial aggregation, so a hot product
 or brand never concentrates rows in one task. Only that cell table, whose size depends on
 the number of levels and not on the number of sales, reaches the driver, which merges the
-cells with the parallel-axis formula and solves a features x features system. The
+cells with the parallel-axis formula, eliminates the factor with more levels (its block is
+diagonal) and solves a small system for the rest. The
 coefficients go back to the executors as literals.
 """
 
@@ -31,8 +32,6 @@ NUMERIC = ("price", "volume_g", "packsize")
 # Factor column and the prefix of its indicator names ('flavor' is the established spelling).
 FACTORS = (("brand", "brand"), ("flavour", "flavor"))
 TARGET = "units"
-# Above this many features the closed-form solve is refused; use the iterative fit.
-MAX_FEATURES = 4096
 _VARS = ("x_price", "x_volume_g", "x_packsize", "y")
 
 
@@ -188,103 +187,76 @@ def merge_moments(rows: Sequence) -> Moments:
     return Moments(n, mean, scatter, lo, hi, levels, level_n, level_dev, cross_n)
 
 
-def _design_system(mo: Moments, numeric: Sequence[str]):
-    """Centred Gram matrix A, centred X'y vector c, feature names and means, and activity."""
-    idx = {name: NUMERIC.index(name) for name in numeric}
-    feats: list[tuple[str, str | None, str]] = [("num", None, name) for name in numeric]
-    for factor, _ in FACTORS:
-        feats += [("lvl", factor, level) for level in mo.levels[factor]]
-    p = len(feats)
-    if p > MAX_FEATURES:
-        raise ModelInputError(
-            f"{p} features exceed the closed-form limit of {MAX_FEATURES}; use the iterative fit"
-        )
-    n = mo.n
-    a = np.zeros((p, p))
-    c = np.zeros(p)
-    mu = np.zeros(p)
-    active = np.zeros(p, dtype=bool)
-    y = len(_VARS) - 1
-    for i, (ki, fi, li) in enumerate(feats):
-        if ki == "num":
-            vi = idx[li]
-            c[i] = mo.scatter[vi, y]
-            mu[i] = mo.mean[vi]
-            active[i] = mo.maximum[vi] > mo.minimum[vi]
-        else:
-            ni = mo.level_n[(fi, li)]
-            c[i] = mo.level_dev[(fi, li)][y]
-            mu[i] = ni / n
-            active[i] = 0 < ni < n
-        for j in range(i, p):
-            kj, fj, lj = feats[j]
-            if ki == "num" and kj == "num":
-                v = mo.scatter[idx[li], idx[lj]]
-            elif ki == "num":
-                v = mo.level_dev[(fj, lj)][idx[li]]
-            elif kj == "num":
-                v = mo.level_dev[(fi, li)][idx[lj]]
-            else:
-                ni = mo.level_n[(fi, li)]
-                nj = mo.level_n[(fj, lj)]
-                if fi == fj:
-                    both = ni if li == lj else 0
-                else:
-                    b, f = (li, lj) if fi == "brand" else (lj, li)
-                    both = mo.cross_n.get((b, f), 0)
-                v = (both * n - ni * nj) / n
-            a[i, j] = a[j, i] = v
-    return a, c, feats, mu, active
-
-
-def _min_norm_solve(a: np.ndarray, c: np.ndarray, active: np.ndarray):
-    """Minimum-norm solution of A w = c over the active features, and the rank.
-
-    The system is scaled to a unit diagonal before the eigen-decomposition so that price
-    (small values) and volume (large values) are judged on the same footing; the null
-    space is then projected out in the original units, which gives the minimum norm.
+def _min_norm_weights(mo: Moments, numeric: Sequence[str]) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray], int]:
+    """Weights of the numeric features and of both factors' levels, and the rank of the design.
+
+    No row has two levels of a factor, so that factor's block of the normal equations is
+    diagonal: the factor with more levels is eliminated, which leaves a system of the numeric
+    features and the other factor's levels. Of all least-squares solutions the one with the
+    least norm is returned, the intercept outside the norm: the null space of the small system
+    extends to that of the whole one and is projected out.
     """
-    p = len(c)
-    w = np.zeros(p)
-    act = np.flatnonzero(active)
-    if act.size == 0:
-        return w, 0
-    aa = a[np.ix_(act, act)]
-    ca = c[act]
-    s = 1.0 / np.sqrt(np.diag(aa))
-    scaled = aa * np.outer(s, s)
-    lam, vec = np.linalg.eigh(scaled)
-    keep = lam > 1e-10 * lam.max()
-    vk = vec[:, keep]
-    ws = vk @ ((vk.T @ (s * ca)) / lam[keep])
-    w0 = s * ws
-    if (~keep).any():
-        null = s[:, None] * vec[:, ~keep]
-        q, _ = np.linalg.qr(null)
-        w0 = w0 - q @ (q.T @ w0)
-    w[act] = w0
-    return w, int(keep.sum())
+    at, y = [NUMERIC.index(name) for name in numeric], len(_VARS) - 1
+    varies = (mo.maximum[at] > mo.minimum[at]).astype(float)
+    few, many = sorted((factor for factor, _ in FACTORS), key=lambda factor: len(mo.levels[factor]))
+    count = {f: np.array([mo.level_n[(f, level)] for level in mo.levels[f]], float) for f in (few, many)}
+    dev = {f: np.array([mo.level_dev[(f, level)] for level in mo.levels[f]]).reshape(-1, len(_VARS)) for f in (few, many)}
+    place = {f: {level: i for i, level in enumerate(mo.levels[f])} for f in (few, many)}
+    both = np.zeros((len(count[many]), len(count[few])))
+    for (brand, flavour), n in mo.cross_n.items():
+        level = {"brand": brand, "flavour": flavour}
+        if level[many] is not None and level[few] is not None:
+            both[place[many][level[many]], place[few][level[few]]] = n
+
+    # Columns that stay: intercept, numeric features, levels of the smaller factor.
+    num = slice(1, 1 + len(at))
+    rest = slice(1 + len(at), None)
+    kept = np.diag(np.concatenate([[float(mo.n)], np.zeros(len(at)), count[few]]))
+    kept[num, num] = mo.scatter[np.ix_(at, at)] * np.outer(varies, varies)
+    kept[0, rest] = kept[rest, 0] = count[few]
+    kept[rest, num] = dev[few][:, at] * varies
+    kept[num, rest] = kept[rest, num].T
+    target = np.concatenate([[0.0], mo.scatter[at, y] * varies, dev[few][:, y]])
+    share = np.hstack([count[many][:, None], dev[many][:, at] * varies, both]) / count[many][:, None]
+    small = kept - share.T @ (share * count[many][:, None])
+
+    diagonal = np.diag(kept)
+    scale = 1 / np.sqrt(np.where(diagonal > 0, diagonal, 1.0))
+    size, vectors = np.linalg.eigh(small * np.outer(scale, scale))
+    solid = size > 1e-10 * max(1.0, size.max())
+    right = scale * (target - share.T @ dev[many][:, y])
+    found = scale * (vectors[:, solid] @ ((vectors[:, solid].T @ right) / size[solid]))
+    free = scale[:, None] * vectors[:, ~solid]
+    weights = np.concatenate([found[1:], dev[many][:, y] / count[many] - share @ found])
+    null = np.vstack([free[1:], -share @ free])
+    if null.shape[1]:
+        basis, _ = np.linalg.qr(null)
+        weights = weights - basis @ (basis.T @ weights)
+    split = len(at), len(at) + len(count[few])
+    of_levels = {few: weights[split[0] : split[1]], many: weights[split[1] :]}
+    return weights[: split[0]], varies, of_levels, len(weights) - null.shape[1]
 
 
 def solve(mo: Moments, numeric: Sequence[str] = NUMERIC) -> DemandModel:
     """Fit the model on merged moments, with the given numeric features."""
-    a, c, feats, mu, active = _design_system(mo, numeric)
-    w, rank = _min_norm_solve(a, c, active)
-    y = len(_VARS) - 1
-    intercept = float(mo.mean[y] - mu @ w) if len(w) else float(mo.mean[y])
+    weights, varies, of_levels, rank = _min_norm_weights(mo, numeric)
+    at, y = [NUMERIC.index(name) for name in numeric], len(_VARS) - 1
+    intercept = float(mo.mean[y] - mo.mean[at] @ weights)
+    explained = float((mo.scatter[at, y] * varies) @ weights)
+    level_terms = []
+    for factor, _ in FACTORS:
+        for level, weight in zip(mo.levels[factor], of_levels[factor].tolist()):
+            intercept -= mo.level_n[(factor, level)] / mo.n * weight
+            explained += mo.level_dev[(factor, level)][y] * weight
+            level_terms.append((factor, level, weight))
     if mo.n < 2:
         r2 = None
     elif mo.maximum[y] == mo.minimum[y]:
         r2 = 1.0  # a constant target is fitted exactly by the intercept
     else:
-        syy = mo.scatter[y, y]
-        sse = syy - float(w @ c)
-        r2 = float(1.0 - sse / syy)
-    numeric_terms = tuple((name, float(w[i])) for i, (k, _, name) in enumerate(feats) if k == "num")
-    level_terms = tuple(
-        (factor, level, float(w[i])) for i, (k, factor, level) in enumerate(feats) if k == "lvl"
-    )
-    return DemandModel(intercept, numeric_terms, level_terms, r2, mo.n, rank, len(feats))
+        r2 = float(explained / mo.scatter[y, y])
+    numeric_terms = tuple(zip(numeric, weights.tolist()))
+    return DemandModel(intercept, numeric_terms, tuple(level_terms), r2, mo.n, rank, len(numeric) + len(level_terms))
 
 
 def collect_moments(fact: DataFrame, target: str = TARGET) -> Moments:

@@ -48,13 +48,18 @@ def price_bounds(sales: DataFrame) -> DataFrame:
 
 
 def approx_price_bounds(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """price_bounds with the median from a fixed-size sketch (rank error at most 1/accuracy)."""
+    """price_bounds with the median from a fixed-size sketch (rank error at most 1/accuracy).
+
+    The sketch returns observed prices, so an even count would give the lower of the two middle
+    ones; the mean with the price just above the middle lies between them.
+    """
     priced = sales.where(F.col("product_id").isNotNull()).select(
         "product_id", nan_to_null("price").alias("price")
     )
+    middle = F.percentile_approx("price", [0.5, 0.501], accuracy)
     return priced.groupBy("product_id").agg(
         F.min("price").alias("pmin"),
-        F.percentile_approx("price", 0.5, accuracy).alias("pmed"),
+        ((middle[0] + middle[1]) / 2).alias("pmed"),
         F.max("price").alias("pmax"),
     )
 

@@ -45,9 +45,10 @@ def _quote_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def table_shape(df: DataFrame) -> DataFrame:
+def table_shape(df: DataFrame, n_columns: int | None = None) -> DataFrame:
+    """Rows and columns; ``n_columns`` is for a table whose rows ``df`` has, but not all columns."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns")
+        "n_rows", F.lit(n_columns or len(df.columns)).cast("int").alias("n_columns")
     )
 
 
@@ -149,11 +150,11 @@ def _role_pass(df: DataFrame, measure: bool = True) -> tuple[int, dict, dict]:
     return int(row["n_rows"]), bits, moments
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Distinct counts from HyperLogLog++ sketches, recounted exactly where they are small.
 
     Counts under ``exact_below`` are exact; larger ones carry the sketch's error (rsd,
-    about 2% by default). No pass shuffles the distinct values of a large column.
+    about 1% by default). No pass shuffles the distinct values of a large column.
     """
     values = _distinct_with_sketch(df, rsd, exact_below)
     return df.sparkSession.createDataFrame(

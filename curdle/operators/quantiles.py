@@ -25,13 +25,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
 SMALL_RANGE = 50_000
-MAX_LEVELS = 8
 
 
 def _ranks(n: int, q: float) -> tuple[int, int, float]:
@@ -90,7 +90,7 @@ def exact_quantiles(
                     (k, r), {"path": (), "lo": lo, "hi": hi, "below": 0, "size": n, "rows": rows_in, "value": resolved}
                 )
     frames = [data]  # frames[L]: rows of the windows refined at level L, with b1..bL
-    for level in range(MAX_LEVELS):
+    for level in count():  # every pass narrows each range to the values it holds
         open_ = [t for t in targets.values() if t["value"] is None and t["rows"] > small_range and len(t["path"]) == level]
         if not open_:
             break

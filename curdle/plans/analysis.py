@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curdle.operators import grouping, pricing, scenarios
-from curdle.operators.fact import FACT_COLUMNS, FACT_SQL, enrich_sales
+from curdle.operators import features, grouping, pricing, scenarios
+from curdle.operators.fact import FACT_COLUMNS, FACT_SQL, clean_sales, enrich_sales
 from curdle.operators.model import fit_demand as fit_model
 from curdle.operators.model import fit_full_and_baseline, predict_units as predict
 from curdle.sources.tables import read_products, read_sales
@@ -76,7 +76,9 @@ def performance_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return grouping.total_revenue(fact_table(spark, folder))
+    """Observed revenue; it needs no product attribute, so sales are read alone."""
+    revenue = (F.col("price") * F.col("units")).alias("revenue")
+    return grouping.total_revenue(clean_sales(read_sales(spark, folder)).select(revenue))
 
 
 def brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,23 +259,19 @@ def compare_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 # -- features and the iterative fit -------------------------------------------------------
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    from curdle.operators.features import one_hot as encode
-
-    return encode(fact_table(spark, folder))
+    return features.one_hot(fact_table(spark, folder))
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    from curdle.operators.features import design_matrix as matrix
-
-    return matrix(fact_table(spark, folder))
+    """Every fact row's key and features, in the layout learned from the fact table."""
+    fact = fact_table(spark, folder)
+    return features.encode(fact, features.layout(fact), keep=("product_id", "date", "units"))
 
 
 def align_design(spark: SparkSession, folder: str) -> DataFrame:
     """Every product row encoded in the layout learned from the fact table."""
-    from curdle.operators.features import align_design as align, training_levels
-
-    levels = training_levels(fact_table(spark, folder))
-    return align(read_products(spark, folder), levels, keep=("product_id",))
+    layout = features.layout(fact_table(spark, folder))
+    return features.encode(read_products(spark, folder), layout, keep=("product_id",))
 
 
 def fit_demand_iterative(spark: SparkSession, folder: str) -> DataFrame:

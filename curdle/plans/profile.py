@@ -15,7 +15,8 @@ from curdle.sources.tables import read_products, read_sales
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.table_shape(fact_table(spark, folder))
+    """Shape of the fact table, which has a row for each sale: products are unique."""
+    return profiling.table_shape(read_sales(spark, folder), len(FACT_COLUMNS))
 
 
 def column_info(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,18 +63,21 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.correlation_matrix(fact_table(spark, folder))
 
 
-def _arrival_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich_sales(read_sales(spark, folder), read_products(spark, folder), keep_arrival=True)
+def _five_sales(spark: SparkSession, folder: str, last: bool) -> DataFrame:
+    """The fact rows of the first or last five sales to arrive; only those are joined to products."""
+    order = [F.col(c).desc() if last else F.col(c).asc() for c in ARRIVAL_ORDER]
+    sales = read_sales(spark, folder).orderBy(*order).limit(5)
+    return enrich_sales(sales, read_products(spark, folder), keep_arrival=True)
 
 
 def head_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first five fact rows in arrival order (loaded_at, source_file, _c0)."""
-    return profiling.head_rows(_arrival_fact(spark, folder), ARRIVAL_ORDER, 5, FACT_COLUMNS)
+    return profiling.head_rows(_five_sales(spark, folder, last=False), ARRIVAL_ORDER, 5, FACT_COLUMNS)
 
 
 def tail_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The last five fact rows in arrival order, shown in forward order."""
-    return profiling.tail_rows(_arrival_fact(spark, folder), ARRIVAL_ORDER, 5, FACT_COLUMNS)
+    return profiling.tail_rows(_five_sales(spark, folder, last=True), ARRIVAL_ORDER, 5, FACT_COLUMNS)
 
 
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +97,7 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
         info = {"type": fact.schema[c].dataType.simpleString(), "non_null": nn, "null": n - nn}
         rows.append(("column", c, json.dumps(info)))
     summary = spark.createDataFrame(rows, "section string, item string, value string")
-    arrival = _arrival_fact(spark, folder)
+    arrival = _five_sales(spark, folder, last=True)
     sample = [
         frame.select(
             F.lit(name).alias("section"),
