@@ -213,7 +213,9 @@ def redacted(text: Column | str, cuts: dict[str, float], mark: str = "[SECRET]")
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array([clean(value.as_py()) for value in texts], pa.string())
+        # A few at a time: as Python objects, texts can take four times their size.
+        parts = (texts.slice(start, 200).to_pylist() for start in range(0, len(texts), 200))
+        return pa.concat_arrays([pa.array([], pa.string()), *(pa.array(map(clean, part), pa.string()) for part in parts)])
 
     return redact(text)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import weakref
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, filterfalse
@@ -71,10 +72,11 @@ class ChunkValues(dict):
     """What ``compute`` gives for each chunk, remembered up to a bound.
 
     ``words`` is for what ``compute`` itself remembers. A Python worker serves one operator after
-    another, so the values of the last one are dropped as soon as another one asks.
+    another, so the values of the last one are dropped as soon as another one asks, or once nothing
+    else refers to them.
     """
 
-    _latest: ChunkValues | None = None
+    _latest: Callable[[], ChunkValues | None] = staticmethod(lambda: None)
 
     def __init__(self, compute: Callable[[list[str]], list], most: int = REMEMBERED):
         super().__init__()
@@ -87,10 +89,11 @@ class ChunkValues(dict):
 
     def of(self, texts: list[str]) -> list[list]:
         """For each text the values of its chunks, in order."""
-        if ChunkValues._latest is not self:
-            if ChunkValues._latest is not None:
-                ChunkValues._latest.clear()
-            ChunkValues._latest = self
+        latest = ChunkValues._latest()
+        if latest is not self:
+            if latest is not None:
+                latest.clear()
+            ChunkValues._latest = weakref.ref(self)
         split = [chunks_of(text) for text in texts]
         if len(self) > self.most or len(self.words) > self.most:
             self.clear()
