@@ -25,7 +25,7 @@ PROFILE_SIZE = 300
 UNDETERMINED = "und"
 #: Parts into which the sequences of a language are dealt before they are ranked.
 _RANKING_PARTS = 16
-_PART = 1_000_000
+_PART = 250_000
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 

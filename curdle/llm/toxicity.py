@@ -108,7 +108,9 @@ class ToxicityModel:
         """For each text the numbers of the terms and patterns that it holds."""
         number = {term: i for i, term in enumerate(self.terms)}
         if not hasattr(self, "_known"):
-            self._known = ChunkValues(lambda chunks: [tuple(number[t] for t in terms_of(c) if t in number) for c in chunks])
+            self._known = ChunkValues(
+                lambda chunks: [tuple(number[t] for t in terms_of(c) if t in number) for c in chunks], most=100_000
+            )
         for part in slices(texts):
             for text, terms in zip(part, self._known.of(part)):
                 held = {i for of_chunk in filter(None, terms) for i in of_chunk}
