@@ -19,6 +19,11 @@ from curdle.operators.model import DemandModel
 FLOOR_PRICE = 0.1
 LOWER_FACTOR = 0.8
 UPPER_FACTOR = 1.2
+#: Prices beyond this multiple of a product's median are taken for typing errors when trimming.
+TYPO_FACTOR = 10.0
+#: A sale is a price cut up to the first share of the product's median price, and a regular one up
+#: to the second; prices this near to a limit count as equal to it.
+CUT_SHARE, REGULAR_SHARE, PRICE_TOLERANCE = 0.9, 1.1, 1e-9
 
 PRICE_COLUMNS = (
     "product_id", "brand", "flavour", "volume_g", "packsize", "price_slope", "base_units",
@@ -64,8 +69,40 @@ def approx_price_bounds(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
+def trimmed_price_bounds(sales: DataFrame, most: float = TYPO_FACTOR) -> DataFrame:
+    """price_bounds over plausible prices alone, and ``n_ignored``, the number of the others.
+
+    Plausible are positive prices up to ``most`` times the median positive price (the lower middle
+    one of an even count). Rows are first counted per (product, price), as in price_bounds.
+    """
+    priced = sales.select("product_id", nan_to_null("price").alias("price"))
+    per_price = priced.where("product_id is not null and price is not null").groupBy("product_id", "price").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    product = Window.partitionBy("product_id")
+    positive = F.when(F.col("price") > 0, F.col("n"))
+    upto = per_price.withColumn("upto", F.sum(positive).over(product.orderBy("price"))).withColumn(
+        "n_positive", F.sum(positive).over(product)
+    )
+    middle = F.min(F.when((F.col("price") > 0) & (2 * F.col("upto") >= F.col("n_positive")), F.col("price")))
+    judged = upto.withColumn("middle", middle.over(product)).withColumn(
+        "kept", (F.col("price") > 0) & (F.col("price") <= most * F.col("middle"))
+    )
+    kept = F.when(F.col("kept"), F.col("price"))
+    return judged.groupBy("product_id").agg(
+        F.min(kept).alias("pmin"),
+        F.percentile(kept, F.lit(0.5), F.col("n")).alias("pmed"),
+        F.max(kept).alias("pmax"),
+        F.sum(F.when(F.col("kept"), 0).otherwise(F.col("n"))).alias("n_ignored"),
+    )
+
+
 def guardrails(products: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Each product with its observed price range and the allowed band for a new price."""
+    """Each product with its observed price range and the allowed band for a new price.
+
+    Further columns of ``bounds`` are kept at the end.
+    """
+    further = [c for c in bounds.columns if c not in ("product_id", "pmin", "pmed", "pmax")]
     low = F.when(F.col("pmin").isNotNull(), F.greatest(F.lit(FLOOR_PRICE), F.lit(LOWER_FACTOR) * F.col("pmin")))
     high = F.when(F.col("pmin").isNotNull(), F.lit(UPPER_FACTOR) * F.col("pmax"))
     return (
@@ -73,7 +110,7 @@ def guardrails(products: DataFrame, bounds: DataFrame) -> DataFrame:
         .join(bounds, "product_id", "left")
         .select(
             "product_id", "brand", "flavour", "volume_g", "packsize", "pmin", "pmed", "pmax",
-            low.alias("low"), high.alias("high"),
+            low.alias("low"), high.alias("high"), *further,
         )
         .withColumn("crossed", F.when(F.col("low").isNotNull(), F.col("low") > F.col("high")))
     )
@@ -130,13 +167,68 @@ def recommendations(products: DataFrame, sales: DataFrame, model: DemandModel) -
     return recommend(guardrails(products, price_bounds(sales)), model)
 
 
-def round_prices(recs: DataFrame) -> DataFrame:
-    """The published recommendation table: rounded last, half to even."""
+def round_prices(recs: DataFrame, further: tuple[str, ...] = ()) -> DataFrame:
+    """The published recommendation table: rounded last, half to even; ``further`` columns follow."""
     return recs.select(
         *[
             round_half_even(c, PRICE_DECIMALS[c]).alias(c) if c in PRICE_DECIMALS else F.col(c)
-            for c in PRICE_COLUMNS
+            for c in (*PRICE_COLUMNS, *further)
+        ]
+    )
+
+
+def price_changes(products: DataFrame, old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Products whose rounded price differs between two recommendation tables.
+
+    Without an old table no product had a price. A missing price differs from any other.
+    """
+    if old is None:
+        before = products.select("product_id", F.lit(None).cast("double").alias("old_price"), F.lit("no_price").alias("old_rule"))
+    else:
+        before = old.select("product_id", F.col("optimal_price").alias("old_price"), F.col("price_rule").alias("old_rule"))
+    after = new.select("product_id", F.col("optimal_price").alias("new_price"), F.col("price_rule").alias("new_rule"))
+    change = F.try_divide(100 * (F.col("new_price") - F.col("old_price")), F.col("old_price"))
+    return (
+        before.join(after, "product_id")
+        .where(~F.col("old_price").eqNullSafe(F.col("new_price")))
+        .select("product_id", "old_price", "new_price", "old_rule", "new_rule", change.alias("change_pct"))
+    )
+
+
+def past_price_cuts(sales: DataFrame, model: DemandModel) -> DataFrame:
+    """Per product, mean units and revenue of sales at a cut and at a regular price, and the change
+    in units that the model predicts between their mean prices.
+
+    Products without sales of both kinds are left out. Sales are summed per (product, price) before
+    they meet the product's median, so a hot product's rows are never in one task.
+    """
+    priced = sales.select("product_id", nan_to_null("price").alias("price"), "units")
+    per_price = priced.where("product_id is not null and price is not null").groupBy("product_id", "price").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("units").alias("units")
+    )
+    median = F.percentile(F.col("price"), F.lit(0.5), F.col("n")).over(Window.partitionBy("product_id"))
+    price = F.col("price")
+    cut_limit, regular_limit = (share * F.col("pmed") + PRICE_TOLERANCE for share in (CUT_SHARE, REGULAR_SHARE))
+    is_cut = (price > PRICE_TOLERANCE) & (price <= cut_limit)
+    is_regular = (price > cut_limit) & (price <= regular_limit)
+    sums = []
+    for kind, chosen in (("regular", is_regular), ("cut", is_cut)):
+        sums += [
+            F.coalesce(F.sum(F.when(chosen, F.col("n"))), F.lit(0)).alias(f"n_{kind}"),
+            F.sum(F.when(chosen, F.col("units"))).alias(f"{kind}_units"),
+            F.sum(F.when(chosen, price * F.col("units"))).alias(f"{kind}_revenue"),
+            F.sum(F.when(chosen, price * F.col("n"))).alias(f"{kind}_prices"),
         ]
+    per_product = per_price.withColumn("pmed", median).where("pmed > 0").groupBy("product_id").agg(*sums)
+
+    def mean(kind: str, what: str) -> Column:
+        return F.col(f"{kind}_{what}") / F.col(f"n_{kind}")
+
+    change = F.lit(model.price_slope).cast("double") * (mean("cut", "prices") - mean("regular", "prices"))
+    return per_product.where("n_regular > 0 and n_cut > 0").select(
+        "product_id", "n_regular", "n_cut",
+        *[mean(kind, what).alias(f"{kind}_{what}") for what in ("units", "revenue") for kind in ("regular", "cut")],
+        change.alias("predicted_change"),
     )
 
 

@@ -75,13 +75,13 @@ def quarantine_rows(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def orphan_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales whose product is null or absent from the product table, per product_id."""
-    orphans = sales.join(products.select("product_id"), "product_id", "left_anti")
     ok = usable("price")
-    return orphans.groupBy("product_id").agg(
+    per_product = sales.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("units").alias("units"),
         F.coalesce(F.sum(F.when(ok, F.col("price") * F.col("units"))), F.lit(0.0)).alias("revenue"),
     )
+    return per_product.join(products.select("product_id"), "product_id", "left_anti")
 
 
 def unsold_products(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.operators import features, grouping, pricing, scenarios
-from curdle.operators.fact import FACT_COLUMNS, FACT_SQL, clean_sales, enrich_sales
+from curdle.operators.fact import FACT_COLUMNS, FACT_SQL, clean_products, clean_sales, enrich_sales
 from curdle.operators.model import fit_demand as fit_model
 from curdle.operators.model import fit_full_and_baseline, predict_units as predict
 from curdle.sources.tables import read_products, read_sales
 from curdle.storage import run_dir
 
+#: When prices were last reviewed: price_list_changes compares with the sales known by then.
+LAST_REVIEW = "2024-10-01 00:00:00"
+
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Sales left-joined to products with cleaned values and revenue (lazy)."""
@@ -49,13 +52,12 @@ def packsize_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (product, attributes) tuples of the fact, for pricing without a product table."""
-    fact = fact_table(spark, folder)
-    return (
-        fact.where(F.col("product_id").isNotNull())
-        .select("product_id", "brand", "flavour", "volume_g", "packsize")
-        .distinct()
-    )
+    """Every product sold with its attributes, for pricing without a product table.
+
+    Sales are reduced to their products before the join, so a hot product sends one row per task.
+    """
+    sold = read_sales(spark, folder).where("product_id is not null").select("product_id").distinct()
+    return sold.join(clean_products(read_products(spark, folder)), "product_id", "left").distinct()
 
 
 def price_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +153,40 @@ def optimal_prices_within_brand(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.within_brand_prices(read_products(spark, folder), read_sales(spark, folder))
 
 
+def optimal_prices_trimmed_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """optimal_prices within guardrails that mistyped and non-positive prices cannot move."""
+    sales = read_sales(spark, folder)
+    products = read_products(spark, folder)
+    model = fit_model(enrich_sales(sales, products))
+    recs = pricing.recommend(pricing.guardrails(products, pricing.trimmed_price_bounds(sales)), model)
+    return pricing.round_prices(recs.fillna(0, ["n_ignored"]), ("n_ignored",))
+
+
+def optimal_prices_without_product_table(spark: SparkSession, folder: str) -> DataFrame:
+    """optimal_prices for the products found in the enriched sales, known to the product table or not."""
+    model = fit_model(fact_table(spark, folder))
+    recs = pricing.recommendations(product_catalog(spark, folder), read_sales(spark, folder), model)
+    return pricing.round_prices(recs)
+
+
+def price_list_changes(spark: SparkSession, folder: str, review: str = LAST_REVIEW) -> DataFrame:
+    """Products whose recommended price has changed through the sales that arrived since a review."""
+    sales = read_sales(spark, folder)
+    products = read_products(spark, folder)
+    earlier = sales.where(F.col("loaded_at") < F.lit(review).cast(sales.schema["loaded_at"].dataType))
+
+    def prices(known: DataFrame) -> DataFrame:
+        model = fit_model(enrich_sales(known, products))
+        return pricing.round_prices(pricing.recommendations(products, known, model))
+
+    return pricing.price_changes(products, None if earlier.isEmpty() else prices(earlier), prices(sales))
+
+
+def past_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """What past price cuts did to each product's sales, beside what the demand model predicts."""
+    return pricing.past_price_cuts(read_sales(spark, folder), fit_model(fact_table(spark, folder)))
+
+
 def top_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.top_opportunities(optimal_prices(spark, folder), 10)
 
@@ -190,11 +226,12 @@ def price_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
 def price_uplift_by_product(spark: SparkSession, folder: str) -> DataFrame:
     sales = read_sales(spark, folder)
     products = read_products(spark, folder)
-    fact = enrich_sales(sales, products)
-    model = fit_model(fact)
+    model = fit_model(enrich_sales(sales, products))
     recs = pricing.recommendations(products, sales, model)
     observed = (
-        fact.where(F.col("revenue").isNotNull())
+        clean_sales(sales)
+        .select("product_id", (F.col("price") * F.col("units")).alias("revenue"))
+        .where(F.col("revenue").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("n_sales"), F.avg("revenue").alias("mean_revenue"))
     )
