@@ -6,10 +6,11 @@ the rows (a hot brand or product) is combined inside each task before the shuffl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curdle.functions.cleaning import round_half_even, usable
+from curdle.operators.fact import clean_products, clean_sales
 from curdle.operators.quantiles import exact_quantiles
 
 
@@ -212,3 +213,49 @@ def brand_price_response(sales: DataFrame, products: DataFrame) -> DataFrame:
         "mean_units",
         F.when(F.col("mean_units") != 0, slope * F.col("mean_price") / F.col("mean_units")).alias("elasticity"),
     )
+
+
+def revenue_change_drivers(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each brand's revenue change from one calendar year to the next, by cause.
+
+    A product sold in both years adds to ``price_effect`` what its change in revenue per unit is
+    worth at the new units, and to ``volume_effect`` its change in units at the old revenue per
+    unit. New, dropped and unnamed products and net returns make up ``other_effect``. Sales without
+    a price or date are left out.
+
+    Sales are summed per product and year before they meet the products.
+    """
+    dated = clean_sales(sales).where("price is not null and units is not null and date is not null")
+    yearly = dated.groupBy("product_id", F.year("date").alias("year")).agg(
+        F.sum("units").alias("units"), F.sum(F.col("price") * F.col("units")).alias("revenue")
+    )
+    # Each year's sums count as the later ones of that year's change and the earlier ones of the next.
+    both = yearly.select(
+        "product_id", "units", "revenue",
+        F.explode(F.create_map(F.col("year"), F.lit(True), F.col("year") + 1, F.lit(False))).alias("year", "later"),
+    )
+    sums = [
+        F.sum(F.when(F.col("later") == later, F.col(column))).alias(f"{column}_{name}")
+        for column in ("units", "revenue")
+        for name, later in (("before", False), ("after", True))
+    ]
+    per_product = both.groupBy("product_id", "year").agg(*sums)
+    branded = per_product.join(clean_products(products).select("product_id", "brand"), "product_id", "left")
+    before, after = (F.coalesce(F.col(f"revenue_{name}"), F.lit(0.0)) for name in ("before", "after"))
+    steady = F.col("product_id").isNotNull() & (F.col("units_before") > 0) & (F.col("units_after") > 0)
+    old_rate = F.try_divide("revenue_before", "units_before")
+    effects = {
+        "price_effect": F.when(steady, after - F.col("units_after") * old_rate),
+        "volume_effect": F.when(steady, (F.col("units_after") - F.col("units_before")) * old_rate),
+        "other_effect": F.when(steady, 0.0).otherwise(after - before),
+    }
+    per_brand = branded.groupBy("year", "brand").agg(
+        F.sum(before).alias("revenue_before"),
+        F.sum(after).alias("revenue_after"),
+        *[F.coalesce(F.sum(effect), F.lit(0.0)).alias(name) for name, effect in effects.items()],
+        F.count("revenue_before").alias("n_before"),
+        F.count("revenue_after").alias("n_after"),
+    )
+    year = Window.partitionBy("year")
+    compared = per_brand.withColumn("whole", (F.sum("n_before").over(year) > 0) & (F.sum("n_after").over(year) > 0))
+    return compared.where("whole").select("year", "brand", "revenue_before", "revenue_after", *effects)

@@ -87,6 +87,11 @@ def brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.brand_revenue(fact_table(spark, folder))
 
 
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's yearly revenue change split into price, volume and other effects."""
+    return grouping.revenue_change_drivers(read_sales(spark, folder), read_products(spark, folder))
+
+
 def product_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.product_sales_summary(read_sales(spark, folder))
 
