@@ -97,7 +97,6 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
         info = {"type": fact.schema[c].dataType.simpleString(), "non_null": nn, "null": n - nn}
         rows.append(("column", c, json.dumps(info)))
     summary = spark.createDataFrame(rows, "section string, item string, value string")
-    arrival = _five_sales(spark, folder, last=True)
     sample = [
         frame.select(
             F.lit(name).alias("section"),
@@ -105,8 +104,8 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
             F.to_json(F.struct(*FACT_COLUMNS)).alias("value"),
         )
         for name, frame in (
-            ("head", profiling.head_rows(arrival, ARRIVAL_ORDER, 5, FACT_COLUMNS)),
-            ("tail", profiling.tail_rows(arrival, ARRIVAL_ORDER, 5, FACT_COLUMNS)),
+            ("head", head_rows(spark, folder)),
+            ("tail", tail_rows(spark, folder)),
         )
     ]
     return summary.unionByName(sample[0]).unionByName(sample[1])

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 import pytest
 
 from curdle.operators import profiling
+from curdle.operators.fact import FACT_COLUMNS
 from curdle.operators.quantiles import exact_quantiles
+from curdle.plans import profile
 
 
 def test_exact_quantiles_refine_to_numpy(spark):
@@ -136,3 +138,11 @@ def test_hash_bits_never_exceed_distinct_values(spark):
     exact = df.agg(F.count_distinct("x").alias("x"), F.count_distinct("s").alias("s")).first()
     assert n_rows == 6
     assert bits["x"] <= exact["x"] == 3 and bits["s"] <= exact["s"] == 3
+
+
+def test_report_shows_the_first_and_the_last_rows(spark, sf001):
+    report = profile.profile_report(spark, sf001).collect()
+    for section, job in (("head", profile.head_rows), ("tail", profile.tail_rows)):
+        rows = job(spark, sf001).select(F.col("pos").cast("string"), F.to_json(F.struct(*FACT_COLUMNS))).collect()
+        assert len(rows) == 5
+        assert sorted((r.item, r.value) for r in report if r.section == section) == sorted(map(tuple, rows))
