@@ -6,7 +6,8 @@ even use by chi-squared, the order by runs above and below the alphabet's middle
 correlation of neighbours. Random strings spread their p-values evenly over 0 to 1, others crowd
 near 0, so for each encoding and length the even part of all p-values in the corpus shows how many
 strings above a cut are not random. The cut keeps that share, the false discoveries, low; short
-strings, on which the tests say little, get a stricter one.
+strings, on which the tests say little, get a stricter one. Where too few strings are left to tell
+their share, the cut is the p-value that hardly any random string falls below.
 """
 
 from __future__ import annotations
@@ -47,8 +48,10 @@ ENCODINGS = {
 _INDEX = {name: {letter: i for i, letter in enumerate(alphabet)} for name, alphabet in ENCODINGS.items()}
 #: Accepted share of strings above a cut that are not random.
 FALSE_DISCOVERIES = 0.05
-#: Bins of the p-values, and fewest strings of an encoding and length from which a cut is drawn.
+#: Bins of the p-values, and fewest strings above a cut that tell the share of false discoveries.
 BINS, LEAST_STRINGS = 20, 40
+#: Cut for kinds with fewer strings: some 2% of random strings are below, nearly all names and paths.
+RARE_CUT = 0.01
 
 
 def encoding_of(value: str) -> str | None:
@@ -143,9 +146,10 @@ def scan(text: Column | str) -> Column:
 
 
 def randomness_cuts(scanned: DataFrame) -> dict[str, float]:
-    """Least p-value of a secret for each encoding and length, from all tested strings.
+    """Least p-value of a secret for each encoding and length of the tested strings.
 
-    Strings of too rare a kind get no cut: nothing is known about their false discoveries.
+    A cut rises while the strings above it show too many false discoveries, and no further than
+    there are enough strings to show them: a key is found however rare its kind is.
     """
     tested = scanned.select(F.explode("found.tested").alias("one")).select("one.*")
     place = F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).cast("int")
@@ -157,7 +161,10 @@ def randomness_cuts(scanned: DataFrame) -> dict[str, float]:
         even = sum(bins[BINS // 2 :]) / (BINS - BINS // 2)
         for first in range(BINS):
             above = sum(bins[first:])
-            if above >= LEAST_STRINGS and above - even * (BINS - first) <= FALSE_DISCOVERIES * above:
+            if above < LEAST_STRINGS:
+                cuts[stratum] = max(first / BINS, RARE_CUT)
+                break
+            if above - even * (BINS - first) <= FALSE_DISCOVERIES * above:
                 cuts[stratum] = max(first / BINS, 1e-3)
                 break
     return cuts
@@ -203,7 +210,7 @@ def redacted(text: Column | str, cuts: dict[str, float], mark: str = "[SECRET]")
             return value
         known = known_secrets(value)
         spans = [span[:2] for span in known]
-        spans += [one[:2] for one in random_candidates(value, known) if one[3] >= cuts.get(one[2], 2)]
+        spans += [one[:2] for one in random_candidates(value, known) if one[3] >= cuts.get(one[2], RARE_CUT)]
         parts, end = [], 0
         for start, stop in sorted(spans):
             if start >= end:
