@@ -1,10 +1,12 @@
-"""Personal data in documents: strict forms, and spans that boosted trees choose among proposals.
+"""Personal data in documents: strict forms, and loose ones chosen among proposals.
 
 The strict forms are e-mail addresses, IP addresses, payment cards with a right check digit and
-international telephone numbers. Loose generators propose many more, overlapping spans, such as
-numbers without a country code or addresses with "at" and "dot" written out. The trees judge a
-proposal by its format and surroundings, taught by which proposals are of a strict form; the cut for
-each generator is calibrated on proposals kept from the training.
+international telephone numbers. Loose generators propose more: addresses with "at" and "dot" written
+out, numbers without a country code, bank accounts. Many of these show by themselves whether they are
+personal: by check digits, by how national numbers are written, by a word such as "phone" before them.
+The trees judge the other numbers by format and surroundings. They learn from those that show it and
+from international numbers with the country code left out; the cut is calibrated on all proposals of
+the documents kept from the training.
 """
 
 from __future__ import annotations
@@ -33,14 +35,26 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 PROPOSALS = {
     "address": re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}(?:\x20?[\[(]\x20?at\x20?[\])]\x20?|@)[\w-]{1,64}(?:(?:\x20?[\[(]\x20?dot\x20?[\])]\x20?|\.)[\w-]{1,64}){1,8}"),
     "number": re.compile(r"(?<![A-Za-z0-9])\+?\(?[0-9][0-9\x20().-]{7,22}[0-9](?![A-Za-z0-9])"),
-    "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}\b"),
+    "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"),
     "quad": re.compile(r"[0-9]{1,3}(?:[.:][0-9]{1,3}){3,5}"),
 }
 #: What a text with an address holds; most have none, and looking for this is quicker.
 _AT = ("@", "at]", "at)", "at ]", "at )")
+_COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}(?=[\x20(.-])[\x20.-]*")
+_PHONE_WORD = re.compile(r"(?i)\b(?:t[eé]l(?:[eé](?:phone|fono|fon|fax))?|phone|call|mobile?|m[oó]vil|cell|fax|handy|portable|whatsapp|sms)\b[^\n0-9]{0,12}$")
+#: Numbers that are written like no telephone number: dates, years, decimals, thousands in groups.
+_OTHER_NUMBER = re.compile(
+    r"[0-9]{4}([.-])[0-9]{1,2}\1[0-9]{1,2}(?:\x20.*)?|[0-9]{1,2}([.-])[0-9]{1,2}\2[0-9]{4}(?:\x20.*)?"
+    r"|(?:(?:1[5-9]|20)[0-9]{2}[\x20-]+)+(?:1[5-9]|20)[0-9]{2}|[0-9]+\.[0-9]+|[1-9][0-9]{0,2}(?:([\x20.])[0-9]{3})(?:\3[0-9]{3})+"
+)
+#: Numbers with an area code in brackets, a leading 0 and groups, or groups of 3, 3 and 4 digits.
+_NATIONAL = re.compile(
+    r"\([0-9]{2,5}\)[\x20-]?[0-9]{2,}(?:[\x20.-]?[0-9]{2,})*|0[1-9][0-9]{0,3}(?:[\x20.-][0-9]{2,})+"
+    r"|0[0-9]{2,4}(?:[\x20-][0-9]{3,})+|[2-9][0-9]{2}([\x20.-])[2-9][0-9]{2}\1[0-9]{4}"
+)
 #: Proposals that the trees learn from, at most: those with the least hash of doc_id.
 PROPOSAL_SAMPLE = 50_000
-#: Share of chosen proposals that must be of a strict form, and fewest proposals that show it.
+#: Share of proposals above the cut that must be personal, and fewest proposals that show it.
 LEAST_PRECISION, LEAST_PROPOSALS = 0.98, 20
 
 
@@ -73,36 +87,67 @@ def strict_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def _features(text: str, start: int, end: int) -> list[float]:
+def _features(span: str, before: str, after: str) -> list[float]:
     """Format of a span and what stands beside it."""
-    span, before, after = text[start:end], text[max(0, start - 24) : start], text[end : end + 1]
     digits = sum("0" <= letter <= "9" for letter in span)
     groups = re.findall(r"[0-9]+", span)
     word = before.split()[-1:] or [""]
     return [
-        len(span), digits, sum(map(str.isalpha, span)), len(groups), max(map(len, groups), default=0),
-        min(map(len, groups), default=0), span.count("."), span.count("-") + span.count(" "), "(" in span, "@" in span,
-        span.startswith("+"), len(set(span)), before[-1:].isalnum(), after.isalnum(), before[-1:] in "\"'=:/#_", word[0].isalpha(),
+        len(span), digits, len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
+        span.count("."), span.count("-") + span.count(" "), "(" in span, len(set(span)),
+        before[-1:].isalnum(), after.isalnum(), before[-1:] in "\"'=:/#_", word[0].isalpha(),
     ]
 
 
-def proposals(text: str, strict: list[tuple[int, int, str]]) -> list[tuple[int, int, str, list[float], int]]:
-    """Start, end, generator and features of proposed spans, and how each lies to the strict ones:
-    1 for the same place, 0 for an overlap, -1 for neither."""
-    places = {span[:2] for span in strict}
+def account_end(text: str, start: int, end: int) -> int | None:
+    """Where the bank account at ``start`` ends by its check digits, words after it left out."""
+    while end > start:
+        number = text[start:end].replace(" ", "")
+        if 15 <= len(number) <= 34 and int("".join(str(int(letter, 36)) for letter in number[4:] + number[:4])) % 97 == 1:
+            return end
+        end = text.rfind(" ", start, end)
+    return None
+
+
+def is_personal(kind: str, span: str, before: str) -> int | None:
+    """1 or 0 if a proposal outside the strict forms shows whether it is personal, else None."""
+    if kind == "address":
+        last = re.split(r"[\x20.\])]+", span)[-1]
+        return int(len(last) > 1 and last.isalpha())
+    if kind != "number":
+        return 0
+    digits = sum(map(str.isdigit, span))
+    if not 7 <= digits <= 15 or _OTHER_NUMBER.fullmatch(span):
+        return 0
+    return 1 if _PHONE_WORD.search(before) or (digits >= 9 and _NATIONAL.fullmatch(span)) else None
+
+
+def proposals(text: str, strict: list[tuple[int, int, str]]) -> list[tuple[int, int, str, list[float], int | None, bool]]:
+    """Start, end, generator and features of proposed spans, whether they are personal (None if they
+    do not show it), and whether they may be chosen: strict ones only serve as examples."""
+    places = {span[:2]: span[2] for span in strict}
     digits = has_digit(text)
     found = []
     for kind, pattern in PROPOSALS.items():
         if not (any(mark in text for mark in _AT) if kind == "address" else digits):
             continue
         for m in pattern.finditer(text):
-            lies = 1 if m.span() in places else 0 if any(a < m.end() and m.start() < b for a, b in places) else -1
-            found.append((*m.span(), kind, _features(text, *m.span()), lies))
+            start, end = m.span()
+            before, after = text[max(0, start - 24) : start], text[end : end + 1]
+            if kind == "account":  # its digits may look like a card
+                if stop := account_end(text, start, end):
+                    found.append((start, stop, kind, [], 1, True))
+            elif places.get((start, end)) == "phone":
+                if code := _COUNTRY_CODE.match(m[0]):
+                    found.append((start, end, kind, _features(m[0][code.end() :], before, after), 1, False))
+            elif not any(a < end and start < b for a, b in places):
+                personal = is_personal(kind, m[0], before)
+                found.append((start, end, kind, _features(m[0], before, after) if kind == "number" else [], personal, True))
     return found
 
 
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
-_PROPOSED = "array<struct<start: int, end: int, kind: string, features: array<float>, lies: int>>"
+_PROPOSED = "array<struct<start: int, end: int, kind: string, features: array<float>, personal: int, free: boolean>>"
 
 
 def scan(text: Column | str) -> Column:
@@ -115,8 +160,8 @@ def scan(text: Column | str) -> Column:
             value = value.as_py() or ""
             strict.append(strict_spans(value))
             proposed.append(proposals(value, strict[-1]))
-        types = [pa.int32(), pa.int32(), pa.string(), pa.list_(pa.float32()), pa.int32()]
-        names = ["start", "end", "kind", "features", "lies"]
+        types = [pa.int32(), pa.int32(), pa.string(), pa.list_(pa.float32()), pa.int32(), pa.bool_()]
+        names = ["start", "end", "kind", "features", "personal", "free"]
         return pa.StructArray.from_arrays(
             [struct_lists(strict, names[:3], types[:3]), struct_lists(proposed, names, types)], ["strict", "proposed"]
         )
@@ -124,54 +169,58 @@ def scan(text: Column | str) -> Column:
     return find(text)
 
 
-class SpanChooser:
-    """Boosted trees with a calibrated cut for each generator; no cut, no choice."""
-
-    def __init__(self, rows: list[tuple[str, list[float], int]]):
-        self.cuts: dict[str, float] = {}
-        kinds = np.array([kind for kind, _, _ in rows])
-        target = np.array([lies == 1 for _, _, lies in rows], float)
-        if len(rows) < LEAST_PROPOSALS or target.min() == target.max():
-            return
-        features = np.array([values for _, values, _ in rows], float)
-        held = np.arange(len(rows)) % 3 == 0
-        self.trees = BoostedTrees().fit(features[~held], target[~held])
-        odds = self.trees.predict(features[held])
-        for kind in PROPOSALS:
-            at = kinds[held] == kind
-            order = np.argsort(-odds[at], kind="stable")
-            ranked, right = odds[at][order], target[held][at][order]
-            precise = right.cumsum() >= LEAST_PRECISION * np.arange(1, len(right) + 1)
-            last = np.append(ranked[1:] != ranked[:-1], True)[: len(ranked)]  # ties share their fate
-            good = np.flatnonzero(precise & last)
-            if len(good) and good[-1] + 1 >= LEAST_PROPOSALS:
-                self.cuts[kind] = float(ranked[good[-1]])
-
-    def choose(self, proposed: list[dict]) -> list[tuple[int, int, str]]:
-        """Proposals above their cut that no strict span and no better proposal overlaps."""
-        usable = [one for one in proposed if one["lies"] == -1 and one["kind"] in self.cuts]
-        if not usable:
-            return []
-        odds = self.trees.predict(np.array([one["features"] for one in usable], float))
-        chosen: list[tuple[int, int, str]] = []
-        for i in np.argsort(-odds, kind="stable"):
-            one = usable[i]
-            if odds[i] >= self.cuts[one["kind"]] and all(b <= one["start"] or one["end"] <= a for a, b, _ in chosen):
-                chosen.append((one["start"], one["end"], one["kind"]))
-        return sorted(chosen, key=lambda span: (list(PROPOSALS).index(span[2]), span[0]))
+def learn_numbers(scanned: DataFrame) -> tuple[BoostedTrees | None, float]:
+    """Trees that judge numbers, and the least odds of a personal one; no trees if too little shows it."""
+    numbers = scanned.select("doc_id", F.explode("found.proposed").alias("one")).where("one.kind = 'number' and one.personal is not null")
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    sample = numbers.where(~held).orderBy(F.xxhash64("doc_id"), "doc_id", "one.start").limit(PROPOSAL_SAMPLE)
+    rows = sample.select("one.features", "one.personal").collect()
+    target = np.array([row.personal for row in rows], float)
+    if len(rows) < LEAST_PROPOSALS or target.min() == target.max():
+        return None, 0.0
+    trees = BoostedTrees().fit(np.array([row.features for row in rows], float), target)
+
+    @F.arrow_udf("double")
+    def odds(features: pa.Array) -> pa.Array:
+        return pa.array(trees.predict(np.array(features.to_pylist(), float).reshape(len(features), -1)) if len(features) else [], pa.float64())
+
+    judged = numbers.where(held).select("one.personal", F.floor(10 * odds("one.features")).alias("step"))
+    steps = judged.groupBy("step").agg(F.sum("personal").alias("right"), F.count("*").alias("n")).orderBy(F.desc("step")).collect()
+    right = n = 0
+    cut = None
+    for row in steps:
+        right, n = right + row.right, n + row.n
+        if n >= LEAST_PROPOSALS and right >= LEAST_PRECISION * n:
+            cut = row.step / 10
+    return (None, 0.0) if cut is None else (trees, cut)
+
+
+def chosen_spans(proposed: list[dict], trees: BoostedTrees | None, cut: float) -> list[tuple[int, int, str]]:
+    """Proposals that show they are personal or that the trees put above the cut, the surest first;
+    none overlaps another."""
+    free = [one for one in proposed if one["free"]]
+    ranked = [(-np.inf, one) for one in free if one["personal"]]
+    open_ones = [one for one in free if one["personal"] is None]
+    if trees and open_ones:
+        odds = trees.predict(np.array([one["features"] for one in open_ones], float))
+        ranked += [(-value, one) for value, one in zip(odds, open_ones) if value >= cut]
+    order = list(PROPOSALS)
+    chosen: list[tuple[int, int, str]] = []
+    for _, one in sorted(ranked, key=lambda pair: (pair[0], pair[1]["kind"] != "account")):
+        if all(b <= one["start"] or one["end"] <= a for a, b, _ in chosen):
+            chosen.append((one["start"], one["end"], one["kind"]))
+    return sorted(chosen, key=lambda span: (order.index(span[2]), span[0]))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data of each document: ``doc_id``, ``strict`` and ``spans`` (strict and chosen ones),
     arrays of struct<start, end, kind> by kind and start. A row for each row of ``doc_id, text``."""
     scanned = stored(documents.select("doc_id", scan("text").alias("found")), "personal_data")
-    sample = scanned.select("doc_id", F.explode("found.proposed").alias("one")).orderBy(F.xxhash64("doc_id"), "doc_id", "one.start", "one.kind")
-    rows = sample.limit(PROPOSAL_SAMPLE).select("one.kind", "one.features", "one.lies").collect()
-    chooser = SpanChooser([tuple(row) for row in rows])
+    trees, cut = learn_numbers(scanned)
 
     @F.arrow_udf(_SPANS)
     def choose(proposed: pa.Array) -> pa.Array:
-        chosen = [chooser.choose(one) for one in proposed.to_pylist()]
+        chosen = [chosen_spans(one, trees, cut) for one in proposed.to_pylist()]
         return struct_lists(chosen, ["start", "end", "kind"], [pa.int32(), pa.int32(), pa.string()])
 
     strict = F.col("found.strict")
