@@ -1,16 +1,17 @@
 """Quality of documents by a learned decision list.
 
 Every text is measured with Spark expressions. Sequential covering learns rules from labelled
-measurements: a rule grows by the threshold that most raises its gain on two thirds of the rows,
-and loses again what does not help on the last third; the rows it covers are set aside before the
-next rule. The rules are plain conditions, evaluated in order.
+measurements: a rule grows by the threshold that most raises its gain on two thirds of the rows, out
+of all that part the rows it still covers, and loses again what does not help on the last third. The
+rows of a sound rule are set aside before the next one; after an unsound rule the search goes on with
+other first conditions. The rules are plain conditions, evaluated in order.
 """
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ WINDOW_WORDS = 8
 LEAST_WORDS, MOST_REPEATED_PERCENT = 20, 30
 #: Labelled documents that the rules are learned from, at most: those with the least hash of doc_id.
 LABELLED_SAMPLE = 20_000
-#: Thresholds tried for a measure, rules in the list, and conditions in a rule.
-THRESHOLDS, MOST_RULES, MOST_CONDITIONS = 32, 8, 3
+#: Conditions in a rule, at most.
+MOST_CONDITIONS = 3
 #: Share of a rule's rows that must be of low quality, on both parts, and fewest such rows.
 LEAST_PRECISION, LEAST_COVERED = 0.97, 5
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -47,8 +48,9 @@ class Condition(NamedTuple):
     above: bool
     threshold: float
 
-    def holds(self, row: dict) -> bool:
-        return (row[self.measure] > self.threshold) == self.above
+    def holds(self, values: dict) -> np.ndarray | bool:
+        """For a value or an array of values of each measure."""
+        return (values[self.measure] > self.threshold) == self.above
 
     def column(self) -> Column:
         measure = F.expr(MEASURES[self.measure])
@@ -99,69 +101,63 @@ def measured(documents: DataFrame) -> DataFrame:
     return ordered.withColumn("n_repeat_words", F.coalesce(repeated, F.lit(0)).cast("long")).drop("placed")
 
 
-def _gain(before: tuple[int, int], after: tuple[int, int]) -> float:
-    """Low-quality rows still covered, times the rise of their share in bits."""
-    if not after[0]:
-        return 0.0
-    return after[0] * (math.log2(after[0] / sum(after)) - math.log2(before[0] / sum(before)))
-
-
-def _covered(rows: list[dict], rule: Rule) -> tuple[int, int]:
-    """Low- and high-quality rows that a rule covers."""
-    labels = [row["good"] for row in rows if all(condition.holds(row) for condition in rule)]
-    return labels.count(0), labels.count(1)
-
-
-def _best_condition(rows: list[dict], thresholds: dict[str, list[float]]) -> tuple[float, Condition | None]:
-    bad = [row for row in rows if not row["good"]]
-    good = [row for row in rows if row["good"]]
-    best: tuple[float, Condition | None] = (0.0, None)
-    for measure, cuts in thresholds.items():
-        ranked = [sorted(row[measure] for row in part) for part in (bad, good)]
-        place = [0, 0]
-        for cut in cuts:  # ascending
-            for label in (0, 1):
-                while place[label] < len(ranked[label]) and ranked[label][place[label]] <= cut:
-                    place[label] += 1
-            below = place[0], place[1]
-            above = len(bad) - below[0], len(good) - below[1]
-            for is_above, after in ((False, below), (True, above)):
-                if (gain := _gain((len(bad), len(good)), after)) > best[0]:
-                    best = gain, Condition(measure, is_above, cut)
+def _best_condition(values: dict[str, np.ndarray], bad: np.ndarray, barred: set[tuple[str, bool]]) -> Condition | None:
+    """The condition with the most gain: low-quality rows still covered, times the rise of their share in bits."""
+    best, most = None, 0.0
+    for measure, column in values.items():
+        order = np.argsort(column)
+        ranked = column[order]
+        last = np.flatnonzero(ranked[1:] > ranked[:-1])  # last row below each threshold
+        below = bad[order].cumsum()[last]
+        for above, hits, rows in ((False, below, last + 1), (True, bad.sum() - below, len(column) - last - 1)):
+            if not len(last) or (measure, above) in barred:
+                continue
+            gain = hits * (np.log2(np.maximum(hits, 1) / rows) - np.log2(bad.mean()))
+            at = int(gain.argmax())
+            if gain[at] > most:
+                low, high = ranked[last[at]], ranked[last[at] + 1]
+                middle = low + (high - low) / 2
+                best, most = Condition(measure, above, float(middle if middle < high else low)), gain[at]
     return best
 
 
 def learn_rules(rows: list[dict]) -> list[Rule]:
     """Rules that find low-quality rows (``good`` = 0) from their measures."""
-    grow = [row for i, row in enumerate(rows) if i % 3]
-    prune = rows[::3]
-    thresholds = {}
-    for measure in MEASURES:
-        values = sorted(row[measure] for row in grow)
-        thresholds[measure] = sorted({values[len(values) * i // THRESHOLDS] for i in range(THRESHOLDS)}) if values else []
+    values = {measure: np.array([row[measure] for row in rows], float) for measure in MEASURES}
+    bad = np.array([not row["good"] for row in rows], bool)
+    grow = np.arange(len(rows)) % 3 > 0
+    left = np.ones(len(rows), bool)
+
+    def covered(rule: Rule) -> np.ndarray:
+        return np.logical_and.reduce([left, *(condition.holds(values) for condition in rule)])
+
+    def worth(rule: Rule) -> float:
+        labels = bad[covered(rule) & ~grow]
+        return 2 * labels.mean() - 1 if len(labels) else -1.0
+
     rules: list[Rule] = []
-    while len(rules) < MOST_RULES and any(not row["good"] for row in grow):
+    barred: set[tuple[str, bool]] = set()  # first conditions of unsound rules
+    while (bad & left & grow).any():
         rule: Rule = []
-        covered = grow
-        while len(rule) < MOST_CONDITIONS and any(row["good"] for row in covered):
-            _, condition = _best_condition(covered, thresholds)
+        while len(rule) < MOST_CONDITIONS and not bad[at := covered(rule) & grow].all():
+            condition = _best_condition({m: column[at] for m, column in values.items()}, bad[at], set() if rule else barred)
             if condition is None:
                 break
             rule.append(condition)
-            covered = [row for row in covered if condition.holds(row)]
-
-        def worth(candidate: Rule) -> float:
-            bad, good = _covered(prune, candidate)
-            return (bad - good) / (bad + good) if bad + good else -1.0
-
+        if not rule:
+            break
+        first = rule[0]
         while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
             rule.pop()
-        grown, pruned = _covered(grow, rule), _covered(prune, rule)
-        sound = all(bad >= LEAST_PRECISION * (bad + good) for bad, good in (grown, pruned))
-        if not rule or not sound or grown[0] < LEAST_COVERED:
-            break
-        rules.append(rule)
-        grow, prune = ([row for row in part if not all(c.holds(row) for c in rule)] for part in (grow, prune))
+        found = covered(rule)
+        parts = bad[found & grow], bad[found & ~grow]
+        enough = parts[0].sum() >= LEAST_COVERED and parts[1].any()
+        if enough and all(part.mean() >= LEAST_PRECISION for part in parts):
+            rules.append(rule)
+            left &= ~found
+            barred.clear()
+        else:
+            barred.add((first.measure, first.above))
     return rules
 
 
