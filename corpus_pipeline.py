@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curdle.llm.language import in_known_language, learn_profiles
+from curdle.llm.language import learn_profiles, readable
 from curdle.llm.near_duplicates import one_of_each_group
 from curdle.llm.packing import pack_documents
 from curdle.llm.secret_scan import redact_documents
@@ -31,8 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts that are null or without letters go."""
-    return in_known_language(docs, learn_profiles(docs), LEAST_LANGUAGE_SCORE)
+    """Documents in one of the labelled languages or in a script that none of them uses; texts that are
+    null or without letters go."""
+    return readable(docs, learn_profiles(docs), LEAST_LANGUAGE_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

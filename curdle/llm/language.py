@@ -93,6 +93,16 @@ class Profiles:
         best = int(np.argmin(apart))
         return self.languages[best], 1 - float(apart[best]) / (PROFILE_SIZE * len(codes))
 
+    def reads(self, text: str | None, least_score: float) -> bool:
+        """Whether a text has letters and is ``least_score`` near to a language, or cannot be judged
+        because half its letters or more are in no profile."""
+        if self.predict(text)[1] >= least_score:
+            return True
+        codes, counts = sequence_counts(text or "")
+        letter = codes < 1 << 21
+        unknown = letter & ~np.isin(codes, self.codes)
+        return bool(letter.any() and 2 * counts[unknown].sum() >= counts[letter].sum())
+
 
 def learn_profiles(documents: DataFrame) -> Profiles:
     """Profiles from all rows of ``lang, text`` in which neither is null.
@@ -138,6 +148,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def in_known_language(documents: DataFrame, profiles: Profiles, least_score: float) -> DataFrame:
-    """The documents whose text is at least ``least_score`` near to some profile, all columns kept."""
-    return documents.where(language_of("text", profiles)["score"] >= least_score)
+def readable(documents: DataFrame, profiles: Profiles, least_score: float) -> DataFrame:
+    """The documents whose text has letters and is at least ``least_score`` near to some profile.
+
+    Texts in a script that no profile holds stay too, as do all with letters if there are no profiles:
+    that nobody labelled a language says nothing against its texts. All columns are kept.
+    """
+
+    @F.arrow_udf("boolean")
+    def reads(texts: pa.Array) -> pa.Array:
+        return pa.array([profiles.reads(text.as_py(), least_score) for text in texts], pa.bool_())
+
+    return documents.where(reads("text"))
