@@ -1,8 +1,9 @@
-"""Intermediate tables of the operators."""
+"""Intermediate tables of the operators, and joins that a hot key doesn't stop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curdle.storage import run_dir
 
@@ -15,3 +16,15 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     path = run_dir(frame.sparkSession, job)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def looked_up(rows: DataFrame, answers: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join of ``answers``, which has one row a key, to rows of which very many may share a key.
+
+    The rows ask in as many groups as there are shuffle partitions, dealt by the column
+    ``spread_by``, and each group asks once for each of its keys.
+    """
+    groups = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asking = rows.withColumn("_group", F.pmod(F.xxhash64(spread_by), F.lit(groups)))
+    asked = asking.where(F.col(key).isNotNull()).select(key, "_group").distinct()
+    return asking.join(asked.join(answers, key), [key, "_group"], "left").drop("_group")
