@@ -7,7 +7,7 @@ beside it refreshed, until no merge applies.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.llm.token_counts import merge_words
-from curdle.llm.vocabulary import NO_MERGE, ChunkValues, default_tokenizer, load, slices, strings
+from curdle.llm.vocabulary import NO_MERGE, ChunkValues, Remembered, default_tokenizer, joined_by_owner, load, slices, strings
 from curdle.sources.tables import read_table
 
 #: Longest word that is scanned; scanning takes time with the square of the length, so longer
@@ -47,29 +47,24 @@ class BpeCodec:
     def __init__(self, path: str):
         self.bpe = load(path)
         self.merged = self.bpe.merged.tolist()
-        self.chunks = ChunkValues(self._encode_chunks)
+        self.words = Remembered(self._word_ids)
+        self.chunks = ChunkValues(self._chunk_ids, self.words)
 
-    def _encode_words(self, words: list[str]) -> None:
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
         ids, lengths = self.bpe.symbols(words)
-        parts, end = ids.tolist(), 0
-        for word, length in zip(words, lengths.tolist()):
-            start, end = end, end + length
-            if length <= SHORT_WORD:
-                found = encode_word(parts[start:end], self.bpe.rank_of_pair, self.merged)
+        ends = np.cumsum(lengths).tolist()
+        for word, start, end in zip(words, [0, *ends], ends):
+            if word in self.bpe.special:
+                found = [self.bpe.special[word]]
+            elif end - start <= SHORT_WORD:
+                found = encode_word(ids[start:end].tolist(), self.bpe.rank_of_pair, self.merged)
             else:
-                found = merge_words(self.bpe, ids[start:end].copy(), np.array([length]))[0]
-            self.chunks.words[word] = np.array(found, np.int32).tobytes()
+                found = merge_words(self.bpe, ids[start:end].copy(), np.array([end - start]))[0]
+            yield np.array(found, np.int32).tobytes()
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def _chunk_ids(self, chunks: list[str]) -> list[bytes]:
         words, owners = self.bpe.words(chunks)
-        self.chunks.words.update((text, np.int32(i).tobytes()) for text, i in self.bpe.special.items())
-        new = list(set(words).difference(self.chunks.words))
-        if new:
-            self._encode_words(new)
-        ids = [b""] * len(chunks)
-        for word, owner in zip(words, owners):
-            ids[owner] += self.chunks.words[word]
-        return ids
+        return joined_by_owner(self.words.of(words), owners, len(chunks))
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for null."""

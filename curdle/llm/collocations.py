@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from curdle.llm.tables import looked_up, stored
+from curdle.llm.tables import MAP_SIZE, bit_map, in_map, looked_up, stored
 from curdle.llm.vocabulary import slices, strings
 from curdle.sources.tables import read_table
 
@@ -36,8 +36,6 @@ WITHIN_LONGER = 50
 TOP = 2000
 #: Most words and most pairs with a rank: a task holds some 30 MB of each.
 RANKED_WORDS, RANKED_PAIRS = 1 << 18, 1 << 20
-#: Positions of the bit map for frequent words and pairs without a rank, a prime near 2^24.
-MAP_SIZE = 16_777_213
 #: Ranks on each side of a tile, as a power of two.
 TILE_BITS = 10
 #: Occurrences, and distinct words, that a task counts before it sends the counts on.
@@ -94,9 +92,6 @@ class Ranks:
     def __reduce__(self):
         return Ranks, (self.words, self.pairs, self.rest)
 
-    def in_rest(self, places: np.ndarray) -> np.ndarray:
-        return self.rest[places >> 6] >> (places & 63).astype(np.uint64) & np.uint64(1) == 1
-
     def text_in_rest(self, phrase: bytes) -> bool:
         digest = xxhash.xxh64_intdigest(phrase, 42)
         place = (digest - (digest >> 63 << 64)) % MAP_SIZE
@@ -122,7 +117,7 @@ class Ranks:
             ranks[known] = self.order[at[known]]
         if self.rest is not None:
             open_ = np.flatnonzero(both & (ranks == -1))
-            ranks[open_[self.in_rest(codes[open_] % MAP_SIZE)]] = -2
+            ranks[open_[in_map(self.rest, codes[open_] % MAP_SIZE)]] = -2
         return ranks
 
 
@@ -226,17 +221,6 @@ def _most_frequent(units: DataFrame, most: int) -> Column:
     return F.lit(False) if least is None else F.col("total") >= least
 
 
-def _bit_map(places: DataFrame) -> np.ndarray | None:
-    """Bit map of the numbers in ``place``; none if there are none."""
-    words = places.groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
-    table = words.toArrow()
-    if not table.num_rows:
-        return None
-    bits = np.zeros(MAP_SIZE // 64 + 1, np.uint64)
-    bits[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    return bits
-
-
 def _text_places(units: DataFrame) -> DataFrame:
     return units.select(F.pmod(F.xxhash64("phrase"), F.lit(MAP_SIZE)).alias("place"))
 
@@ -271,14 +255,14 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> tuple[Da
     rest = _text_places(totals.where(~ranked))
     listed = totals.where(ranked).toArrow()
     order = np.lexsort((np.arange(listed.num_rows), -listed["total"].to_numpy()))
-    ranks = Ranks([word.encode() for word in listed["phrase"].take(pa.array(order)).to_pylist()], rest=_bit_map(rest))
+    ranks = Ranks([word.encode() for word in listed["phrase"].take(pa.array(order)).to_pylist()], rest=bit_map(rest))
 
     shared = context.broadcast(ranks)
     pairs = stored(_summed(texts.mapInArrow(_count_phrases(shared, 2), _COUNTS), least), "pair_counts")
     codes = stored(pairs.where("code is not null").groupBy("code").agg(F.sum("n").alias("total")), "pair_totals")
     ranked = _most_frequent(codes, RANKED_PAIRS)
     places = codes.where(~ranked).select((F.col("code") % MAP_SIZE).alias("place"))
-    rest_pairs = _bit_map(places.unionByName(_text_places(pairs.where("code is null"))))
+    rest_pairs = bit_map(places.unionByName(_text_places(pairs.where("code is null"))))
     if rest_pairs is not None:
         ranks.rest = rest_pairs if ranks.rest is None else ranks.rest | rest_pairs
     listed = codes.where(ranked).toArrow()

@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curdle.llm.tables import stored
 
 
+class Joined:
+    """Groups of nodes that a task has joined so far; tells which links add to them."""
+
+    def __init__(self) -> None:
+        self._above: dict[int, int] = {}
+
+    def _top(self, node: int) -> int:
+        above = self._above
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    def new(self, links: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """The links that join two groups: fewer than there are nodes, and they connect the same."""
+        for a, b in links:
+            top, other = self._top(a), self._top(b)
+            if top != other:
+                self._above[other] = top
+                yield a, b
+
+
 def _least_neighbour(links: DataFrame) -> DataFrame:
     """Each link (a, b) with the least node linked to a, or a itself if that is less."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))

@@ -26,7 +26,9 @@ UNDETERMINED = "und"
 #: Parts into which the sequences of a language are dealt before they are ranked.
 _RANKING_PARTS = 16
 _PART = 250_000
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Numerals that expressions count among letters, such as fractions and Roman numeral signs.
+_NUMERALS = "".join(sign for sign in map(chr, range(0x110000)) if sign.isnumeric() and not sign.isalpha())
+_NO_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
 
 
 def sequence_counts(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.llm.components import component_roots
-from curdle.llm.tables import stored
+from curdle.llm.tables import likely_among, stored
 from curdle.sources.tables import read_table
 
 #: Words in a shingle.
@@ -140,9 +140,10 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints within three bits of each other."""
     fingerprint = F.col("fingerprint")
     variants = [fingerprint.bitwiseAND(keep).bitwiseXOR(F.lit(flip)) for keep, flip in variant_masks()]
-    # Fingerprints are few bytes and would meet in few tasks, each of which then emits 196 times its rows.
+    # Fingerprints are few bytes and would meet in few tasks, each of which then emits 196 times its
+    # rows. They are dealt by their hash, since rows that are spread by a column are not spread again.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    emitted = prints.repartition(tasks, "fingerprint").select(F.explode(F.array(*variants)).alias("variant"), "fingerprint")
+    emitted = prints.repartition(tasks, F.xxhash64("fingerprint")).select(F.explode(F.array(*variants)).alias("variant"), "fingerprint")
     met = emitted.repartition("variant").sortWithinPartitions("variant")
     return met.mapInArrow(_links, "a long, b long").distinct()
 
@@ -170,9 +171,12 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS)
     cannot be named and stay as they are.
     """
     groups = near_duplicate_groups(documents, shingle_words)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
-    return named.unionByName(documents.where(F.col("doc_id").isNull()))
+    first = stored(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count(), "first_of_group")
+    repeated = first.where("count > 1")  # only these are compared with each other, texts and all
+    once = documents.join(first.where("count = 1"), "doc_id", "left_semi")
+    again = likely_among(documents, repeated, "doc_id").join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    unnamed = documents.where(F.col("doc_id").isNull())
+    return once.select(documents.columns).unionByName(again.select(documents.columns)).unionByName(unnamed)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.llm.token_counts import WORDS_AT_ONCE, merge_words
-from curdle.llm.vocabulary import ChunkValues, default_tokenizer, load, slices, strings
+from curdle.llm.vocabulary import ChunkValues, Remembered, default_tokenizer, joined_by_owner, load, slices, strings
 from curdle.sources.tables import read_table
 
 #: Tokens in a training sequence.
@@ -86,21 +86,21 @@ class IdBuffers:
 
     def __init__(self, path: str):
         self.bpe = load(path)
-        self.chunks = ChunkValues(self._encode)
+        self.words = Remembered(self._word_ids)
+        self.chunks = ChunkValues(self._chunk_ids, self.words)
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        words, owners = self.bpe.words(chunks)
-        self.chunks.words.update((text, np.uint32(i).tobytes()) for text, i in self.bpe.special.items())
-        new = list(set(words).difference(self.chunks.words))
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            part = new[i : i + WORDS_AT_ONCE]
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = words[i : i + WORDS_AT_ONCE]
             ids, lengths = merge_words(self.bpe, *self.bpe.symbols(part))
             buffer, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(lengths)).tolist()
-            self.chunks.words.update((word, buffer[start:end]) for word, start, end in zip(part, [0, *ends], ends))
-        ids_of = [b""] * len(chunks)
-        for word, owner in zip(words, owners):
-            ids_of[owner] += self.chunks.words[word]
-        return ids_of
+            for word, start, end in zip(part, [0, *ends], ends):
+                special = self.bpe.special.get(word)
+                yield buffer[start:end] if special is None else np.uint32(special).tobytes()
+
+    def _chunk_ids(self, chunks: list[str]) -> list[bytes]:
+        words, owners = self.bpe.words(chunks)
+        return joined_by_owner(self.words.of(words), owners, len(chunks))
 
     def of(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         end = np.uint32(END_OF_DOCUMENT).tobytes()

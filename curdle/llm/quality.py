@@ -181,8 +181,9 @@ def judge(measures: DataFrame, labels: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = measures.withColumn("base_failed", failed)
     known = judged.where(~F.col("base_failed")).join(F.broadcast(sample.select("doc_id", "quality")), "doc_id")
-    rows = known.select(F.col("quality").cast("int").alias("good"), *(F.expr(m).alias(name) for name, m in MEASURES.items())).collect()
-    rules = learn_rules([row.asDict() for row in rows])
+    columns = [F.col("quality").cast("int").alias("good"), *(F.expr(m).alias(name) for name, m in MEASURES.items())]
+    rows = known.select(F.xxhash64("doc_id").alias("place"), *columns).collect()
+    rules = learn_rules([row.asDict() for row in sorted(rows)])  # alike however the rows arrive
     return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules))
 
 

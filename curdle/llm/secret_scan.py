@@ -35,6 +35,8 @@ _VALUE_LENGTH = 12
 
 #: Strings that are tested: long enough for the tests to tell, with a digit and a letter.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: What may separate a key from the rest of a path, an address or a name.
+_PART = re.compile(r"[A-Za-z0-9+]{20,}")
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = {
     "hex": _DIGITS + "abcdef",
@@ -99,12 +101,26 @@ def known_secrets(text: str) -> list[tuple[int, int, str]]:
 
 
 def random_candidates(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str, float, bool]]:
-    """Tested strings: start, end, encoding and length, p-value, and whether they are of a known form."""
+    """Tested strings: start, end, encoding and length, p-value, and whether they are of a known form.
+
+    A string with separators is tested whole, since they may belong to the key, and so are its parts."""
     found = []
     for m in _CANDIDATE.finditer(text) if has_digit(text) else ():
-        if encoding := encoding_of(m[0]):
-            covered = any(start < m.end() and m.start() < end for start, end, _ in known)
-            found.append((*m.span(), f"{encoding}:{len(m[0]).bit_length()}", randomness(m[0], encoding), covered))
+        parts = [one.span() for one in _PART.finditer(text, *m.span()) if one.span() != m.span()]
+        for start, end in (m.span(), *parts):
+            if encoding := encoding_of(text[start:end]):
+                covered = any(a < end and start < b for a, b, _ in known)
+                p = randomness(text[start:end], encoding)
+                found.append((start, end, f"{encoding}:{(end - start).bit_length()}", p, covered))
+    return found
+
+
+def random_spans(tested: list[tuple[int, int, str, float, bool]], cuts: dict[str, float]) -> list[tuple[int, int]]:
+    """Tested strings of no known form that reach their cut, parts of another such string left out."""
+    found: list[tuple[int, int]] = []
+    for start, end, stratum, p, covered in tested:  # a string comes before its parts
+        if not covered and p >= cuts.get(stratum, RARE_CUT) and not (found and start < found[-1][1]):
+            found.append((start, end))
     return found
 
 
@@ -175,17 +191,19 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     of struct<start, order, end, kind> by start and kind. A row for each row of ``doc_id, text``."""
     scanned = stored(documents.select("doc_id", scan("text").alias("found")), "secrets")
     cuts = randomness_cuts(scanned)
-    cut = F.create_map(*(F.lit(x) for pair in cuts.items() for x in pair)) if cuts else None
+
+    @F.arrow_udf(_SPANS)
+    def choose(tested: pa.Array) -> pa.Array:
+        found = [[(*span, "random") for span in random_spans([tuple(one.values()) for one in row], cuts)] for row in tested.to_pylist()]
+        return struct_lists(found, ["start", "end", "kind"], [pa.int32(), pa.int32(), pa.string()])
 
     def listed(span: Column, kind: Column) -> Column:
         order = F.array_position(F.lit(list(KINDS)), kind).cast("int")
         return F.struct(span["start"].alias("start"), order.alias("order"), span["end"].alias("end"), kind.alias("kind"))
 
     known = F.transform("found.known", lambda span: listed(span, span["kind"]))
-    spans = known
-    if cut is not None:
-        chosen = F.filter("found.tested", lambda one: ~one["covered"] & (one["p"] >= cut[one["stratum"]]))
-        spans = F.array_sort(F.concat(known, F.transform(chosen, lambda one: listed(one, F.lit("random")))))
+    chosen = F.transform(choose("found.tested"), lambda span: listed(span, span["kind"]))
+    spans = F.array_sort(F.concat(known, chosen))
     return scanned.select("doc_id", known.alias("known"), spans.alias("spans"))
 
 
@@ -210,7 +228,7 @@ def redacted(text: Column | str, cuts: dict[str, float], mark: str = "[SECRET]")
             return value
         known = known_secrets(value)
         spans = [span[:2] for span in known]
-        spans += [one[:2] for one in random_candidates(value, known) if one[3] >= cuts.get(one[2], RARE_CUT)]
+        spans += random_spans(random_candidates(value, known), cuts)
         parts, end = [], 0
         for start, stop in sorted(spans):
             if start >= end:

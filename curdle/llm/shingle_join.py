@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curdle.llm.components import component_roots
-from curdle.llm.tables import looked_up, stored
+from curdle.llm.components import Joined, component_roots
+from curdle.llm.tables import likely_among, looked_up, stored
 from curdle.llm.vocabulary import slices, strings
 from curdle.sources.tables import read_table
 
@@ -31,7 +31,7 @@ SHINGLE_WORDS = 3
 #: Least share of common shingles that links two documents, in percent.
 LEAST_PERCENT = 90
 #: Shingles of a bundle that one task searches at a time.
-BLOCK_SHINGLES = 300_000
+BLOCK_SHINGLES = 100_000
 #: Weight of a list's length against the number of lists when they are split.
 MERGE_COST = 0.01
 
@@ -127,6 +127,7 @@ def shingle_sets(documents: DataFrame, shingle_words: int, percent: int) -> Data
             for texts in slices(strings(batch["text"])):
                 sizes, nodes, parts, met = [], [], [], []
                 first_with: dict[int, int] = {}
+                joined = Joined()
                 for text in texts:
                     found = shingles(text, shingle_words)
                     node = set_digest(found) if len(found) else None
@@ -135,8 +136,9 @@ def shingle_sets(documents: DataFrame, shingle_words: int, percent: int) -> Data
                         first_with[node] = node
                         mine = digests.of(found).view(np.int64)
                         holders = [first_with.setdefault(part, node) for part in mine.tolist()]
-                        held = np.array(holders, np.int64)
-                        new, links = mine[held == node], np.unique(held[held != node])
+                        new = mine[np.array(holders, np.int64) == node]
+                        others = joined.new((holder, node) for holder in set(holders) - {node})
+                        links = np.array([holder for holder, _ in others], np.int64)
                     for column, value in zip((sizes, nodes, parts, met), (len(found), node, new, links)):
                         column.append(value)
                 ids = batch["doc_id"].slice(done, len(texts))
@@ -162,7 +164,8 @@ def _same_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             firsts[0] = last_first
         last_part, last_first = part[-1], firsts[-1]
         first = np.repeat(firsts, np.diff(starts, append=len(part)))
-        links = np.unique(np.stack([first, node], 1)[first != node], axis=0)
+        links = np.stack([first, node], 1)[first != node].tolist()
+        links = np.array(list(Joined().new(links)), np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
@@ -250,7 +253,7 @@ def _found_links(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame
                 nodes, members = list(sets), list(sets.values())
                 links = [(nodes[a], nodes[b]) for a, b in InvertedLists(members, percent).links_among(members)]
             if links:
-                columns = np.array(links, np.int64)
+                columns = np.array(list(Joined().new(links)), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], ["a", "b"])
 
     placed = rows.select("root", "block", "query", "text").repartition("root", "block")
@@ -269,7 +272,8 @@ def similar_links(documents: DataFrame, sets: DataFrame, shingle_words: int, per
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = looked_up(members, blocks, "root", spread_by="node")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    members = stored(members.join(documents.select("doc_id", "text"), "doc_id"), "shingle_members")
+    texts = likely_among(documents.select("doc_id", "text"), members, "doc_id")
+    members = stored(members.join(texts, "doc_id"), "shingle_members")
 
     everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     first = members.where("node = root and blocks > 1").select("root", everywhere, "text")

@@ -8,7 +8,7 @@ one, which holds for every vocabulary trained by byte-pair merging.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curdle.llm.vocabulary import NO_MERGE, ChunkValues, WordBpe, default_tokenizer, load, slices, strings
+from curdle.llm.vocabulary import NO_MERGE, ChunkValues, Remembered, WordBpe, default_tokenizer, load, slices, strings
 from curdle.sources.tables import read_table
 
 #: Tokens that fit the context the counts are compared with.
@@ -86,16 +86,18 @@ class TokenCounter:
 
     def __init__(self, path: str):
         self.bpe = load(path)
-        self.chunks = ChunkValues(self._count)
+        self.words = Remembered(self._count_words)
+        self.chunks = ChunkValues(self._count_chunks, self.words)
 
-    def _count(self, chunks: list[str]) -> list[int]:
+    def _count_words(self, words: list[str]) -> Iterator[int]:
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = words[i : i + WORDS_AT_ONCE]
+            counts = merge_words(self.bpe, *self.bpe.symbols(part))[1].tolist()
+            yield from (1 if word in self.bpe.special else count for word, count in zip(part, counts))
+
+    def _count_chunks(self, chunks: list[str]) -> list[int]:
         words, owners = self.bpe.words(chunks)
-        self.chunks.words.update(dict.fromkeys(self.bpe.special, 1))
-        new = list(set(words).difference(self.chunks.words))
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            part = new[i : i + WORDS_AT_ONCE]
-            self.chunks.words.update(zip(part, merge_words(self.bpe, *self.bpe.symbols(part))[1].tolist()))
-        counts = np.fromiter(map(self.chunks.words.__getitem__, words), np.int64, len(words))
+        counts = np.array(self.words.of(words), np.int64)
         return np.bincount(np.array(owners, np.int64), counts, len(chunks)).astype(np.int64).tolist()
 
     def counts(self, texts: Iterable[str | None]) -> list[int]:

@@ -48,7 +48,7 @@ def terms_of(chunk: str) -> tuple[str, ...]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Toxic and clean documents that hold each term, by batch."""
-    known = ChunkValues(lambda chunks: [terms_of(chunk) for chunk in chunks], most=50_000)
+    known = ChunkValues(lambda chunks: [terms_of(chunk) for chunk in chunks])
     for batch in batches:
         found = Counter(), Counter()
         labels = iter(batch.column(1).to_pylist())
@@ -109,7 +109,7 @@ class ToxicityModel:
         number = {term: i for i, term in enumerate(self.terms)}
         if not hasattr(self, "_known"):
             self._known = ChunkValues(
-                lambda chunks: [tuple(number[t] for t in terms_of(c) if t in number) for c in chunks], most=100_000
+                lambda chunks: [tuple(number[t] for t in terms_of(c) if t in number) for c in chunks]
             )
         for part in slices(texts):
             for text, terms in zip(part, self._known.of(part)):

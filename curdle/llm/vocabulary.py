@@ -12,8 +12,9 @@ import os
 import re
 import weakref
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
-from itertools import chain, filterfalse
+from functools import cached_property, lru_cache
+from itertools import chain, compress, islice, repeat
+from operator import is_
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from tokenizers import Tokenizer
 
 #: Rank of a pair that no merge joins.
 NO_MERGE = np.iinfo(np.int32).max
-#: Chunks and words that a worker remembers before it starts afresh, some 50 MB of each.
-REMEMBERED = 300_000
+#: Bytes in each generation of what a worker remembers of chunks, and of words, about; and bytes that
+#: an entry takes beside its key.
+REMEMBERED, ENTRY = 28_000_000, 150
 #: Characters of text taken at once, to bound a worker's memory.
 SLICE = 1_000_000
 
@@ -33,7 +35,8 @@ _CHUNK = re.compile(f"[^{_SPACES}]+")
 _WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
 #: ... and the same for a chunk whose characters all lie below U+0250, where no character has
 #: another normal form and the only digits that are not decimal are superscripts and fractions.
-_LATIN_WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_\xb2\xb3\xb9\xbc-\xbe]+|[\d\xb2\xb3\xb9\xbc-\xbe]|[\W_]+")
+#: Chunks are joined by line ends, each of which is a match of its own.
+_LATIN_WORD = re.compile(r"\n|'(?:s|t|re|ve|m|ll|d)|[^\W\d_\xb2\xb3\xb9\xbc-\xbe]+|[\d\xb2\xb3\xb9\xbc-\xbe]|(?:[^\w\n]+|_+)+")
 _LATIN_END = "\u0250"
 
 
@@ -68,26 +71,57 @@ def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield run
 
 
-class ChunkValues(dict):
-    """What ``compute`` gives for each chunk, remembered up to a bound.
+class Remembered:
+    """Values of strings, worked out once and forgotten when they are no longer used.
 
-    ``words`` is for what ``compute`` itself remembers. A Python worker serves one operator after
-    another, so the values of the last one are dropped as soon as another one asks, or once nothing
-    else refers to them.
+    The memory has two generations of bounded size. When the younger is full, the older is dropped;
+    what is asked for again moves to the younger in time, so frequent strings stay.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], most: int = REMEMBERED):
+        self.compute, self.most = compute, most
+        self.clear()
+
+    def clear(self) -> None:
+        self.young, self.old, self.size = {}, {}, 0
+
+    def of(self, keys: list[str]) -> list:
+        """The value of each key, in order."""
+        if self.size >= self.most:
+            self.young, self.old, self.size = {}, self.young, 0
+        values = list(map(self.young.get, keys))
+        missing = list(compress(range(len(keys)), map(is_, values, repeat(None))))
+        if missing:
+            asked = {keys[i] for i in missing}
+            known = asked & self.old.keys()
+            self.young.update((key, self.old[key]) for key in known)
+            new = list(asked - known)
+            if new:
+                self.young.update(zip(new, self.compute(new)))
+            self.size += sum(map(len, asked)) + ENTRY * len(asked)
+            for i in missing:
+                values[i] = self.young[keys[i]]
+        return values
+
+
+class ChunkValues:
+    """What ``compute`` gives for each chunk of a text, and what it remembers of words meanwhile.
+
+    A Python worker serves one operator after another, so the values of the last one are dropped as
+    soon as another one asks, or once nothing else refers to them.
     """
 
     _latest: Callable[[], ChunkValues | None] = staticmethod(lambda: None)
 
-    def __init__(self, compute: Callable[[list[str]], list], most: int = REMEMBERED):
-        super().__init__()
-        self.compute, self.most = compute, most
-        self.words: dict = {}
+    def __init__(self, compute: Callable[[list[str]], Iterable], words: Remembered | None = None, most: int = REMEMBERED):
+        self.chunks, self.words = Remembered(compute, most), words
 
     def clear(self) -> None:
-        super().clear()
-        self.words.clear()
+        self.chunks.clear()
+        if self.words is not None:
+            self.words.clear()
 
-    def of(self, texts: list[str]) -> list[list]:
+    def of(self, texts: list[str]) -> Iterator[list]:
         """For each text the values of its chunks, in order."""
         latest = ChunkValues._latest()
         if latest is not self:
@@ -95,26 +129,29 @@ class ChunkValues(dict):
                 latest.clear()
             ChunkValues._latest = weakref.ref(self)
         split = [chunks_of(text) for text in texts]
-        if len(self) > self.most or len(self.words) > self.most:
-            self.clear()
-        new = list(set(filterfalse(self.__contains__, chain.from_iterable(split))))
-        if new:
-            self.update(zip(new, self.compute(new)))
-        return [list(map(self.__getitem__, chunks)) for chunks in split]
+        values = iter(self.chunks.of(list(chain.from_iterable(split))))
+        return (list(islice(values, len(chunks))) for chunks in split)
+
+
+def joined_by_owner(parts: list[bytes], owners: list[int], count: int) -> list[bytes]:
+    """The parts of each owner end to end; those of one owner lie next to each other."""
+    joined = [b""] * count
+    starts = np.flatnonzero(np.diff(owners, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(owners)]):
+        joined[owners[start]] = parts[start] if end == start + 1 else b"".join(parts[start:end])
+    return joined
 
 
 class WordBpe:
     """Vocabulary, merges and pre-tokenizer of one tokenizer file."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         model = content["model"]
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
-        self.tokens = {i: token for token, i in (vocabulary | self.special).items()}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
         merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
@@ -124,7 +161,6 @@ class WordBpe:
         codes = left << 32 | right
         self._ranks = np.argsort(codes).astype(np.int32)
         self._codes = codes[self._ranks]
-        self.rank_of_pair = dict(zip(codes.tolist(), range(len(merges))))
 
         self._latin = _WORD_PATTERN in json.dumps(content["pre_tokenizer"]).replace("\\\\", "\\")
         # Byte-level vocabularies write printable bytes as themselves, the others from U+0100 on.
@@ -134,20 +170,37 @@ class WordBpe:
         self._inner = np.array([vocabulary[letters[byte]] for byte in range(256)], np.int32)
         self._last = np.array([vocabulary[letters[byte] + suffix] for byte in range(256)], np.int32)
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer itself, for texts beyond plain Latin letters."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_file(self.path)
+
+    @cached_property
+    def tokens(self) -> dict[int, str]:
+        """Text of each id, special tokens included."""
+        with open(self.path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        return {i: token for token, i in (vocabulary | self.special).items()}
+
+    @cached_property
+    def rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._codes.tolist(), self._ranks.tolist()))
+
     def words(self, chunks: list[str]) -> tuple[list[str], list[int]]:
         """All pre-tokens of the chunks, normalised, with the index of the chunk each is from."""
-        words: list[str] = []
-        owners: list[int] = []
-        others = []
+        latin, others = [], []
         for i, chunk in enumerate(chunks):
-            if self._latin and max(chunk) < _LATIN_END and "<" not in chunk:
-                found = _LATIN_WORD.findall(chunk.lower())
-                words += found
-                owners += [i] * len(found)
+            if self._latin and (chunk.isascii() or max(chunk) < _LATIN_END) and "<" not in chunk:
+                latin.append(i)
             elif self._special and self._special.search(chunk):
                 others += [(part, i) for part in self._special.split(chunk) if part]
             else:
                 others.append((chunk, i))
+        found = _LATIN_WORD.findall("\n".join([chunks[i] for i in latin]).lower())
+        ends = np.fromiter(map("\n".__eq__, found), bool, len(found))
+        words = list(compress(found, ~ends))
+        owners = np.array(latin, np.int64)[np.cumsum(ends)[~ends]].tolist() if latin else []
         for part, i in others:
             if part in self.special:
                 found = [part]

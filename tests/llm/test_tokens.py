@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -9,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curdle.llm.bpe_codec import bpe_decode, bpe_encode, bpe_round_trip
-from curdle.llm.packing import balance, pack_documents
+from curdle.llm.bpe_codec import BpeCodec, bpe_decode, bpe_encode, bpe_round_trip
+from curdle.llm.packing import IdBuffers, balance, pack_documents
 from curdle.llm.token_counts import token_count
-from curdle.llm.vocabulary import default_tokenizer
+from curdle.llm.vocabulary import Remembered, default_tokenizer
 
 #: Made up: parts that tokenizers treat in special ways.
 PARTS = ["a", "Th", "ing", "'s", "'", "1", "\xb2", "\xbd", "İ", "\xe9", "é", "\xdf", " ", "\x1c", "\x85", " ",
@@ -79,3 +80,23 @@ def test_windows_are_near_equal_and_within_capacity():
     assert len(balance(np.empty(0, np.int64), 4096)) == 0
 
 
+
+
+def test_long_texts_without_spaces_take_time_in_proportion(library):
+    """Digits are a word each, and so may be the characters of scripts without spaces."""
+    digits, script = "1234567890" * 100_000, "\u4e00\u3002\u4e8c\uff0c3" * 70_000
+    for text in (digits, script):
+        want = library.encode(text, add_special_tokens=False).ids
+        start = time.perf_counter()
+        assert np.frombuffer(next(IdBuffers(default_tokenizer()).of([text])), "<u4").tolist() == [*want, 2]
+        assert BpeCodec(default_tokenizer()).encode([text])[0].tolist() == want
+        assert time.perf_counter() - start < 20
+
+
+def test_memory_stays_bounded_and_keeps_what_is_used():
+    computed = []
+    memory = Remembered(lambda keys: computed.extend(keys) or map(len, keys), most=50 * 200)
+    for i in range(1000):
+        assert memory.of(["often", f"rare {i}", "often"]) == [5, len(f"rare {i}"), 5]
+        assert len(memory.young) + len(memory.old) < 150
+    assert computed.count("often") == 1
