@@ -13,8 +13,8 @@ co-moments per (brand, flavour) cell, with map-side partial aggregation, so a ho
 or brand never concentrates rows in one task. Only that cell table, whose size depends on
 the number of levels and not on the number of sales, reaches the driver, which merges the
 cells with the parallel-axis formula, eliminates the factor with more levels (its block is
-diagonal) and solves a small system for the rest. The
-coefficients go back to the executors as literals.
+diagonal) and solves a small system for the rest. To
+predict, the levels' effects are joined as a table (see ``scoring``).
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import dataclasses
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.functions.cleaning import nan_to_null
@@ -66,33 +66,6 @@ class DemandModel:
     def terms_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.terms(), "term string, estimate double")
 
-    def effects(self, factor: str) -> dict[str, float]:
-        return {level: est for f, level, est in self.levels if f == factor}
-
-    def predict(self, **columns: Column | str | float | None) -> Column:
-        """Linear prediction from attribute columns.
-
-        Keyword names are the model inputs (price, volume_g, packsize, brand, flavour).
-        A missing input, a null value or a NaN counts as 0; a null or unseen level adds
-        nothing. The prediction can be negative.
-        """
-        expr = F.lit(self.intercept)
-        for name, coef in self.numeric:
-            value = columns.get(name)
-            if value is None or coef == 0.0:
-                continue
-            c = F.col(value) if isinstance(value, str) else (value if isinstance(value, Column) else F.lit(float(value)))
-            expr = expr + F.lit(coef) * F.coalesce(nan_to_null(c.cast("double")), F.lit(0.0))
-        for factor, _ in FACTORS:
-            value = columns.get(factor)
-            effects = {k: v for k, v in self.effects(factor).items() if v != 0.0}
-            if value is None or not effects:
-                continue
-            c = F.col(value) if isinstance(value, str) else value
-            lookup = F.create_map(*[x for k, v in sorted(effects.items()) for x in (F.lit(k), F.lit(v))])
-            expr = expr + F.coalesce(F.try_element_at(lookup, c), F.lit(0.0))
-        return expr
-
 
 @dataclasses.dataclass(frozen=True)
 class Moments:
@@ -107,6 +80,7 @@ class Moments:
     level_n: dict  # (factor, level) -> count
     level_dev: dict  # (factor, level) -> sum over its rows of (v - mean), over _VARS
     cross_n: dict  # (brand level, flavour level) -> count
+    cells: list  # (brand, flavour, count, means, population co-moments, sum of the target)
 
 
 def feature_frame(fact: DataFrame, target: str = TARGET) -> DataFrame:
@@ -124,7 +98,7 @@ def cell_moments(fact: DataFrame, target: str = TARGET) -> DataFrame:
     The number of rows depends only on the number of levels, never on the number of sales.
     """
     x = feature_frame(fact, target)
-    aggs = [F.count(F.lit(1)).alias("n"), F.count("y").alias("n_y")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.count("y").alias("n_y"), F.sum("y").alias("sum_y")]
     for i, v in enumerate(_VARS):
         aggs += [F.min(v).alias(f"lo_{i}"), F.max(v).alias(f"hi_{i}"), F.avg(v).alias(f"m_{i}")]
     for i in range(len(_VARS)):
@@ -158,20 +132,20 @@ def merge_moments(rows: Sequence) -> Moments:
             if d[f"lo_{i}"] is not None:
                 lo[i] = min(lo[i], d[f"lo_{i}"])
                 hi[i] = max(hi[i], d[f"hi_{i}"])
-        cells.append((d["brand"], d["flavour"], cn, m, c))
+        cells.append((d["brand"], d["flavour"], cn, m, c, d["sum_y"]))
     if n == 0:
         raise ModelInputError("the fact table is empty: there is nothing to fit")
     if n_y < n:
         raise ModelInputError(f"{n - n_y} fact rows have a null {TARGET}; the target must be complete")
-    mean = sum(cn * m for _, _, cn, m, _ in cells) / n
+    mean = sum(cn * m for _, _, cn, m, _, _ in cells) / n
     scatter = np.zeros((k, k))
-    for _, _, cn, m, c in cells:
+    for _, _, cn, m, c, _ in cells:
         dev = m - mean
         scatter += cn * c + cn * np.outer(dev, dev)
     level_n: dict = {}
     level_dev: dict = {}
     cross_n: dict = {}
-    for b, f, cn, m, _ in cells:
+    for b, f, cn, m, _, _ in cells:
         dev = cn * (m - mean)
         for factor, level in (("brand", b), ("flavour", f)):
             if level is None:
@@ -184,10 +158,10 @@ def merge_moments(rows: Sequence) -> Moments:
     levels = {
         factor: sorted(level for (fa, level) in level_n if fa == factor) for factor, _ in FACTORS
     }
-    return Moments(n, mean, scatter, lo, hi, levels, level_n, level_dev, cross_n)
+    return Moments(n, mean, scatter, lo, hi, levels, level_n, level_dev, cross_n, cells)
 
 
-def _min_norm_weights(mo: Moments, numeric: Sequence[str]) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray], int]:
+def _min_norm_weights(mo: Moments, numeric: Sequence[str], y: int) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray], int]:
     """Weights of the numeric features and of both factors' levels, and the rank of the design.
 
     No row has two levels of a factor, so that factor's block of the normal equations is
@@ -196,7 +170,7 @@ def _min_norm_weights(mo: Moments, numeric: Sequence[str]) -> tuple[np.ndarray,
     least norm is returned, the intercept outside the norm: the null space of the small system
     extends to that of the whole one and is projected out.
     """
-    at, y = [NUMERIC.index(name) for name in numeric], len(_VARS) - 1
+    at = [NUMERIC.index(name) for name in numeric]
     varies = (mo.maximum[at] > mo.minimum[at]).astype(float)
     few, many = sorted((factor for factor, _ in FACTORS), key=lambda factor: len(mo.levels[factor]))
     count = {f: np.array([mo.level_n[(f, level)] for level in mo.levels[f]], float) for f in (few, many)}
@@ -237,10 +211,12 @@ def _min_norm_weights(mo: Moments, numeric: Sequence[str]) -> tuple[np.ndarray,
     return weights[: split[0]], varies, of_levels, len(weights) - null.shape[1]
 
 
-def solve(mo: Moments, numeric: Sequence[str] = NUMERIC) -> DemandModel:
-    """Fit the model on merged moments, with the given numeric features."""
-    weights, varies, of_levels, rank = _min_norm_weights(mo, numeric)
-    at, y = [NUMERIC.index(name) for name in numeric], len(_VARS) - 1
+def solve(mo: Moments, numeric: Sequence[str] = NUMERIC, target: str = TARGET) -> DemandModel:
+    """Fit the model on merged moments, with the given numeric features; the target may be another
+    numeric input instead of units."""
+    y = len(_VARS) - 1 if target == TARGET else NUMERIC.index(target)
+    weights, varies, of_levels, rank = _min_norm_weights(mo, numeric, y)
+    at = [NUMERIC.index(name) for name in numeric]
     intercept = float(mo.mean[y] - mo.mean[at] @ weights)
     explained = float((mo.scatter[at, y] * varies) @ weights)
     level_terms = []
@@ -273,11 +249,3 @@ def fit_full_and_baseline(fact: DataFrame) -> tuple[DemandModel, DemandModel]:
     """The full model and the model without price, from one pass over the data."""
     mo = collect_moments(fact)
     return solve(mo, NUMERIC), solve(mo, [c for c in NUMERIC if c != "price"])
-
-
-def predict_units(fact: DataFrame, model: DemandModel) -> DataFrame:
-    """Every fact row with pred_units from the model (unrounded; may be negative)."""
-    return fact.withColumn(
-        "pred_units",
-        model.predict(price="price", volume_g="volume_g", packsize="packsize", brand="brand", flavour="flavour"),
-    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curdle.functions.cleaning import nan_to_null, round_half_even
 from curdle.operators.fact import clean_products
 from curdle.operators.model import DemandModel
+from curdle.operators.scoring import as_table, predicted
 
 FLOOR_PRICE = 0.1
 LOWER_FACTOR = 0.8
@@ -116,17 +117,17 @@ def guardrails(products: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def base_units(model: DemandModel) -> Column:
-    """a: the model's prediction at price 0 from the product's own attributes."""
-    return model.predict(volume_g="volume_g", packsize="packsize", brand="brand", flavour="flavour")
+def with_base_units(products: DataFrame, model: DemandModel) -> DataFrame:
+    """Add a, the model's prediction at price 0 from the product's own attributes, as ``base_units``."""
+    return predicted(products, as_table(products.sparkSession, model), "base_units")
 
 
 def peak_price(model: DemandModel) -> Column:
-    """-a / (2b) when the slope is negative, else null (revenue has no peak)."""
+    """-a / (2b) from ``base_units`` when the slope is negative, else null (revenue has no peak)."""
     b = model.price_slope
     if b is None or not b < 0:
         return F.lit(None).cast("double")
-    return -base_units(model) / F.lit(2.0 * b)
+    return -F.col("base_units") / F.lit(2.0 * b)
 
 
 def recommend(guarded: DataFrame, model: DemandModel) -> DataFrame:
@@ -136,7 +137,7 @@ def recommend(guarded: DataFrame, model: DemandModel) -> DataFrame:
     a = F.col("base_units")
     no_price = F.col("pmin").isNull()
     if b < 0:
-        peak = -a / F.lit(2.0 * b)
+        peak = peak_price(model)
         raised = F.greatest(peak, F.col("low"))
         price = F.when(~no_price, F.least(raised, F.col("high")))
         rule = (
@@ -153,7 +154,7 @@ def recommend(guarded: DataFrame, model: DemandModel) -> DataFrame:
         F.lit(0.0), F.col("pred_units")
     )
     return (
-        guarded.withColumn("base_units", base_units(model))
+        with_base_units(guarded, model)
         .withColumn("price_slope", F.lit(b))
         .withColumn("optimal_price", price)
         .withColumn("price_rule", rule)

@@ -3,8 +3,8 @@
 The promotion re-prices every sales row, predicts its units with the fitted model (no
 refit, no floor) and sums price x units. Delisting removes every sale of the brands whose
 mean units are at or below a quantile of the brand means and sums the observed revenue
-left, with no substitution of demand. Each result is one aggregation over the fact
-table; weak brands stay a DataFrame and are never collected. Delisting figures come from
+left, with no substitution of demand. Both follow from sums per brand and flavour that the
+model's fit gathers, so after a fit the fact table is not read again. Delisting alone comes from
 per-brand totals (one pre-aggregated pass), so the fact is never joined to the weak set.
 """
 
@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curdle.operators.grouping import group_performance
-from curdle.operators.model import DemandModel
+from curdle.operators.model import NUMERIC, DemandModel, Moments, collect_moments
 
 PROMO_FACTOR = 0.9
 WEAK_QUANTILE = 0.10
@@ -24,39 +25,66 @@ SWEEP_FACTORS = (0.80, 0.85, 0.90, 0.95, 1.00, 1.05, 1.10)
 SWEEP_QUANTILES = (0.05, 0.10, 0.20, 0.30)
 
 
-def promo_row_revenue(model: DemandModel, factor: float) -> Column:
-    """f*price times the model's units at f*price; null for a row without a price."""
-    new_price = F.lit(factor) * F.col("price")
-    units = model.predict(price=new_price, volume_g="volume_g", packsize="packsize", brand="brand", flavour="flavour")
-    return F.when(F.col("price").isNotNull(), new_price * units)
+def promo_by_cell(moments: Moments, model: DemandModel, factors: Sequence[float]) -> np.ndarray:
+    """Predicted revenue of each (brand, flavour) cell if all its prices were scaled by each factor.
+
+    At factor f a sale brings f * price * (base units + f * slope * price). Summed over a cell this
+    takes only its sums of price, of price times each attribute, and of price squared, all of which
+    the fit has gathered. A sale without a price counts as price 0 and brings nothing.
+    """
+    slopes = np.array([dict(model.numeric).get(name, 0.0) for name in NUMERIC])
+    effects = {(factor, level): effect for factor, level, effect in model.levels}
+    values = np.zeros((len(moments.cells), len(factors)))
+    f = np.array(factors)
+    for i, (brand, flavour, n, mean, spread, _) in enumerate(moments.cells):
+        products = n * (spread[0, :3] + mean[0] * mean[:3])  # of price with price, volume and pack size
+        base = model.intercept + effects.get(("brand", brand), 0.0) + effects.get(("flavour", flavour), 0.0)
+        values[i] = f * (base * n * mean[0] + slopes[1:] @ products[1:]) + f * f * slopes[0] * products[0]
+    return values
 
 
-def promo_revenue(fact: DataFrame, model: DemandModel, factor: float = PROMO_FACTOR) -> DataFrame:
-    """Predicted total revenue if every row's price were scaled by factor."""
-    return fact.agg(F.coalesce(F.sum(promo_row_revenue(model, factor)), F.lit(0.0)).alias("revenue"))
+def _observed(moments: Moments) -> np.ndarray:
+    """Observed revenue of each cell."""
+    return np.array([n * (spread[0, 3] + mean[0] * mean[3]) for _, _, n, mean, spread, _ in moments.cells])
 
 
-def promo_revenue_sweep(fact: DataFrame, model: DemandModel, factors: Sequence[float] = SWEEP_FACTORS) -> DataFrame:
-    """Predicted revenue per uniform price factor against observed revenue; one scan."""
-    sums = [F.coalesce(F.sum(promo_row_revenue(model, f)), F.lit(0.0)).alias(f"r{i}") for i, f in enumerate(factors)]
-    row = fact.agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("observed"), *sums)
-    pairs = ", ".join(f"CAST({f!r} AS DOUBLE), r{i}" for i, f in enumerate(factors))
-    return row.select(
-        F.col("observed"), F.expr(f"stack({len(factors)}, {pairs}) AS (factor, revenue)")
-    ).select("factor", "revenue", (F.col("revenue") - F.col("observed")).alias("delta"))
+def promo_revenue(fact: DataFrame, model: DemandModel, factor: float = PROMO_FACTOR, moments: Moments | None = None) -> DataFrame:
+    """Predicted total revenue if every row's price were scaled by factor.
+
+    ``moments`` are those of the fact; given the ones the model was fitted on, nothing is read again.
+    """
+    total = promo_by_cell(moments or collect_moments(fact), model, [factor]).sum()
+    return fact.sparkSession.createDataFrame([(float(total),)], "revenue double")
 
 
-def promo_revenue_by_brand(fact: DataFrame, model: DemandModel, factor: float = PROMO_FACTOR) -> DataFrame:
+def promo_revenue_sweep(
+    fact: DataFrame, model: DemandModel, factors: Sequence[float] = SWEEP_FACTORS, moments: Moments | None = None
+) -> DataFrame:
+    """Predicted revenue per uniform price factor against observed revenue."""
+    moments = moments or collect_moments(fact)
+    observed = float(_observed(moments).sum())
+    totals = promo_by_cell(moments, model, factors).sum(0).tolist()
+    rows = [(float(factor), total, total - observed) for factor, total in zip(factors, totals)]
+    return fact.sparkSession.createDataFrame(rows, "factor double, revenue double, delta double")
+
+
+def brand_values(fact: DataFrame, model: DemandModel, factor: float, moments: Moments | None = None) -> DataFrame:
+    """Mean units, observed and promo revenue of each brand, the null one included."""
+    moments = moments or collect_moments(fact)
+    sums: dict[str | None, np.ndarray] = {}
+    values = zip(moments.cells, _observed(moments), promo_by_cell(moments, model, [factor])[:, 0])
+    for (brand, _, n, _, _, units), observed, promo in values:
+        sums[brand] = sums.get(brand, 0) + np.array([n, units, observed, promo])
+    rows = [(brand, units / n, observed, promo) for brand, (n, units, observed, promo) in ((b, v.tolist()) for b, v in sums.items())]
+    return fact.sparkSession.createDataFrame(rows, "brand string, mean_units double, revenue double, promo double")
+
+
+def promo_revenue_by_brand(
+    fact: DataFrame, model: DemandModel, factor: float = PROMO_FACTOR, moments: Moments | None = None
+) -> DataFrame:
     """Observed against predicted revenue after the price change, per non-null brand."""
-    return (
-        fact.where(F.col("brand").isNotNull())
-        .groupBy("brand")
-        .agg(
-            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("observed"),
-            F.coalesce(F.sum(promo_row_revenue(model, factor)), F.lit(0.0)).alias("promo"),
-        )
-        .withColumn("delta", F.col("promo") - F.col("observed"))
-    )
+    values = brand_values(fact, model, factor, moments).where(F.col("brand").isNotNull())
+    return values.select("brand", F.col("revenue").alias("observed"), "promo", (F.col("promo") - F.col("revenue")).alias("delta"))
 
 
 def brand_cutoffs(fact: DataFrame, quantiles: Sequence[float], by: str = "brand") -> DataFrame:
@@ -80,16 +108,13 @@ def fact_without_weak_brands(fact: DataFrame, q: float = WEAK_QUANTILE, by: str
     return fact.join(low_performers(fact, q, by).select(by), by, "left_anti")
 
 
-def brand_totals(fact: DataFrame, by: str = "brand", model: DemandModel | None = None, factor: float = PROMO_FACTOR) -> DataFrame:
-    """One row per brand (the null brand included): mean units, observed and promo revenue.
+def brand_totals(fact: DataFrame, by: str = "brand") -> DataFrame:
+    """One row per brand (the null brand included): mean units and observed revenue.
 
-    Every delisting figure is a function of these per-brand totals, so the what-if queries
-    read the fact table once, combine map-side, and never join the fact to the weak set.
+    Every delisting figure is a function of these totals, so the fact table is read once, combined
+    map-side, and never joined to the weak set.
     """
-    aggs = [F.avg("units").alias("mean_units"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")]
-    if model is not None:
-        aggs.append(F.coalesce(F.sum(promo_row_revenue(model, factor)), F.lit(0.0)).alias("promo"))
-    return fact.groupBy(by).agg(*aggs)
+    return fact.groupBy(by).agg(F.avg("units").alias("mean_units"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
 
 
 def _with_cutoffs(totals: DataFrame, quantiles: Sequence[float], by: str = "brand") -> DataFrame:
@@ -125,10 +150,10 @@ def delist_cutoff_sweep(fact: DataFrame, quantiles: Sequence[float] = SWEEP_QUAN
 
 
 def compare_scenarios(
-    fact: DataFrame, model: DemandModel, factor: float = PROMO_FACTOR, q: float = WEAK_QUANTILE
+    fact: DataFrame, model: DemandModel, factor: float = PROMO_FACTOR, q: float = WEAK_QUANTILE, moments: Moments | None = None
 ) -> DataFrame:
-    """Observed revenue against the promotion and the delisting, with deltas; one scan."""
-    totals = _with_cutoffs(brand_totals(fact, "brand", model, factor), [q])
+    """Observed revenue against the promotion and the delisting, with deltas."""
+    totals = _with_cutoffs(brand_values(fact, model, factor, moments), [q])
     row = totals.agg(
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("base"),
         F.coalesce(F.sum("promo"), F.lit(0.0)).alias("promo"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from curdle.operators import features, grouping, pricing, scenarios
 from curdle.operators.fact import FACT_COLUMNS, FACT_SQL, clean_products, clean_sales, enrich_sales
 from curdle.operators.model import fit_demand as fit_model
-from curdle.operators.model import fit_full_and_baseline, predict_units as predict
+from curdle.operators.model import collect_moments, fit_full_and_baseline, solve
+from curdle.operators.scoring import as_table, predicted, slope_confidence
 from curdle.sources.tables import read_products, read_sales
 from curdle.storage import run_dir
 
@@ -128,12 +129,19 @@ def price_explanatory_power(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_units(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_table(spark, folder)
-    return predict(fact, fit_model(fact)).select(*FACT_COLUMNS, "pred_units")
+    model = as_table(spark, fit_model(fact))
+    return predicted(fact, model, price=F.col("price")).select(*FACT_COLUMNS, "pred_units")
+
+
+def price_slope_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How sure the pooled price slope is, since its sign and size decide every recommended price."""
+    moments = collect_moments(fact_table(spark, folder))
+    return slope_confidence(read_sales(spark, folder), read_products(spark, folder), moments)
 
 
 def negative_fitted_rows(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_table(spark, folder)
-    scored = predict(fact, fit_model(fact))
+    scored = predicted(fact, as_table(spark, fit_model(fact)), price=F.col("price"))
     return scored.agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("pred_units") < 0).alias("n_negative")
     )
@@ -205,9 +213,7 @@ def base_demand(spark: SparkSession, folder: str) -> DataFrame:
     sales = read_sales(spark, folder)
     products = read_products(spark, folder)
     model = fit_model(enrich_sales(sales, products))
-    return products.select("product_id", "brand", "flavour", "volume_g", "packsize").select(
-        "product_id", pricing.base_units(model).alias("base_units")
-    )
+    return pricing.with_base_units(clean_products(products), model).select("product_id", "base_units")
 
 
 def unconstrained_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,9 +221,9 @@ def unconstrained_prices(spark: SparkSession, folder: str) -> DataFrame:
     products = read_products(spark, folder)
     model = fit_model(enrich_sales(sales, products))
     slope = model.price_slope
-    return products.select(
+    return pricing.with_base_units(clean_products(products), model).select(
         "product_id",
-        pricing.base_units(model).alias("base_units"),
+        "base_units",
         F.lit(slope).cast("double").alias("price_slope"),
         pricing.peak_price(model).alias("peak_price"),
     )
@@ -264,17 +270,20 @@ def brand_price_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def promo_revenue(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_table(spark, folder)
-    return scenarios.promo_revenue(fact, fit_model(fact))
+    moments = collect_moments(fact)
+    return scenarios.promo_revenue(fact, solve(moments), moments=moments)
 
 
 def promo_revenue_sweep(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_table(spark, folder)
-    return scenarios.promo_revenue_sweep(fact, fit_model(fact))
+    moments = collect_moments(fact)
+    return scenarios.promo_revenue_sweep(fact, solve(moments), moments=moments)
 
 
 def promo_revenue_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_table(spark, folder)
-    return scenarios.promo_revenue_by_brand(fact, fit_model(fact))
+    moments = collect_moments(fact)
+    return scenarios.promo_revenue_by_brand(fact, solve(moments), moments=moments)
 
 
 def low_performers(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,7 +304,8 @@ def delist_cutoff_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_table(spark, folder)
-    return scenarios.compare_scenarios(fact, fit_model(fact))
+    moments = collect_moments(fact)
+    return scenarios.compare_scenarios(fact, solve(moments), moments=moments)
 
 
 # -- features and the iterative fit -------------------------------------------------------

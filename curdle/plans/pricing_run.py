@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curdle.operators import pricing, scenarios
 from curdle.operators.fact import enrich_sales
-from curdle.operators.model import fit_full_and_baseline
+from curdle.operators.model import NUMERIC, collect_moments, solve
 from curdle.sources.tables import read_products, read_sales
 from curdle.storage import run_dir
 
@@ -35,7 +35,8 @@ def pricing_run(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     enrich_sales(sales, products).write.mode("errorifexists").parquet(f"{base}/fact")
     fact = spark.read.parquet(f"{base}/fact")
 
-    full, baseline = fit_full_and_baseline(fact)
+    moments = collect_moments(fact)
+    full, baseline = solve(moments), solve(moments, [name for name in NUMERIC if name != "price"])
     full.terms_frame(spark).write.mode("errorifexists").parquet(f"{base}/coefficients")
 
     recs = pricing.round_prices(pricing.recommendations(products, sales, full))
@@ -44,7 +45,7 @@ def pricing_run(spark: SparkSession, folder: str, out: str | None = None) -> Dat
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("price_rule") != "no_price").alias("priced")
     ).first()
 
-    scenarios.compare_scenarios(fact, full).write.mode("errorifexists").parquet(f"{base}/scenarios")
+    scenarios.compare_scenarios(fact, full, moments=moments).write.mode("errorifexists").parquet(f"{base}/scenarios")
     value = {r["scenario"]: r["revenue"] for r in spark.read.parquet(f"{base}/scenarios").collect()}
     n_delisted = scenarios.delist_revenue(fact).first()["n_delisted"]
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curdle.operators import grouping, pricing, profiling, scenarios
 from curdle.operators.fact import enrich_sales
 from curdle.operators.model import fit_full_and_baseline
+from curdle.operators.scoring import as_table, predicted
 
 PRODUCTS = [
     (1, "A", "berry", 100.0, 1), (2, "A", "plain", 200.0, 4), (3, "B", "berry", 200.0, 1),
@@ -118,7 +119,8 @@ def test_predictions_ignore_null_and_unseen_levels(spark, models):
         [(2.0, 100.0, 1, "unseen", "berry"), (2.0, 100.0, 1, None, "berry"), (1.0, None, None, None, None)],
         "price double, volume_g double, packsize bigint, brand string, flavour string",
     )
-    pred = [r[0] for r in rows.select(full.predict(price="price", volume_g="volume_g", packsize="packsize", brand="brand", flavour="flavour")).collect()]
+    model = as_table(spark, full)
+    pred = [r.pred_units for r in predicted(rows, model, price=F.col("price")).collect()]
     assert pred == [pytest.approx(20.0), pytest.approx(20.0), pytest.approx(20.0)]
-    only_price = rows.select(full.predict(price="price").alias("u")).collect()[2].u
+    only_price = predicted(rows.where("price = 1").select("price"), model, price=F.col("price")).first().pred_units
     assert only_price == pytest.approx(20.0)
