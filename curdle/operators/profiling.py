@@ -7,10 +7,9 @@ number of columns, or columns x bins) come back to the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +35,15 @@ def numeric_value(df: DataFrame, c: str) -> Column:
     return F.col(c).cast("double")
 
 
+def profiled(df: DataFrame, weight: str | None) -> list[str]:
+    """The columns to profile: all but the one that says how many rows each row stands for."""
+    return [c for c in df.columns if c != weight]
+
+
+def _times(weight: str | None) -> Column:
+    return F.lit(1) if weight is None else F.col(weight)
+
+
 def _stack(row: DataFrame, names: Sequence[str], prefix: str, out: str, kind: str = "bigint") -> DataFrame:
     pairs = ", ".join(f"{_quote_literal(c)}, CAST(`{prefix}{i}` AS {kind})" for i, c in enumerate(names))
     return row.select(F.expr(f"stack({len(names)}, {pairs}) AS (column_name, {out})"))
@@ -64,25 +72,33 @@ def column_info(df: DataFrame) -> DataFrame:
     return types.join(counts, "column_name").select("position", "column_name", "data_type", "n_non_null")
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    return _stack(row, df.columns, "c", "n_null")
+def null_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
+    columns = profiled(df, weight)
+    nulls = [F.coalesce(F.sum(F.when(F.col(c).isNull(), _times(weight))), F.lit(0)) for c in columns]
+    return _stack(df.agg(*[n.alias(f"c{i}") for i, n in enumerate(nulls)]), columns, "c", "n_null")
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
+def distinct_counts(df: DataFrame, weight: str | None = None) -> DataFrame:
     """Exact distinct non-null values per column (text compared exactly)."""
-    row = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    return _stack(row, df.columns, "c", "n_distinct")
+    columns = profiled(df, weight)
+    row = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(columns)])
+    return _stack(row, columns, "c", "n_distinct")
 
 
 def _measurable(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.NumericType, T.TimestampType, T.TimestampNTZType))
 
 
-def _moment_aggs(value: Column, i: int) -> list[Column]:
+def _moment_aggs(value: Column, i: int, weight: str | None = None) -> list[Column]:
+    ends = [F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}")]
+    if weight is None:
+        return [F.count(value).alias(f"n{i}"), F.avg(value).alias(f"m{i}"), F.stddev_samp(value).alias(f"s{i}"), *ends]
+    n = F.coalesce(F.sum(F.when(value.isNotNull(), F.col(weight))), F.lit(0))
+    total, squares = F.sum(F.col(weight) * value), F.sum(F.col(weight) * value * value)
+    spread = F.greatest(squares - total * total / F.nullif(n, F.lit(0)), F.lit(0.0))
     return [
-        F.count(value).alias(f"n{i}"), F.avg(value).alias(f"m{i}"), F.stddev_samp(value).alias(f"s{i}"),
-        F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}"),
+        n.alias(f"n{i}"), F.try_divide(total, n).alias(f"m{i}"),
+        F.when(n > 1, F.sqrt(F.try_divide(spread, n - 1))).alias(f"s{i}"), *ends,
     ]
 
 
@@ -91,23 +107,23 @@ def _moments_of(row, i: int) -> tuple:
     return int(row[f"n{i}"]), row[f"m{i}"], row[f"s{i}"], row[f"lo{i}"], row[f"hi{i}"]
 
 
-def column_moments(df: DataFrame, columns: Sequence[str]) -> dict:
+def column_moments(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict:
     """{column: (count, mean, sample std, min, max)} of numeric values, from one aggregation."""
-    nums = _numeric_frame(df, columns)
-    row = nums.agg(*[a for i in range(len(columns)) for a in _moment_aggs(F.col(f"v{i}"), i)]).first()
+    nums = _numeric_frame(df, columns, weight)
+    row = nums.agg(*[a for i in range(len(columns)) for a in _moment_aggs(F.col(f"v{i}"), i, weight)]).first()
     return {c: _moments_of(row, i) for i, c in enumerate(columns)}
 
 
-def _distinct_with_sketch(df: DataFrame, rsd: float, exact_below: int) -> dict:
+def _distinct_with_sketch(df: DataFrame, columns: Sequence[str], rsd: float, exact_below: int) -> dict:
     """{column: distinct count}: HyperLogLog++ estimates, small ones recounted exactly.
 
     Columns whose estimate is under ``exact_below`` get an exact distinct count in a
     second pass; those columns are low-cardinality, so map-side combining keeps that pass
     cheap.
     """
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
-    values = {c: int(est[f"c{i}"]) for i, c in enumerate(df.columns)}
-    small = [c for c in df.columns if values[c] < exact_below]
+    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(columns)]).first()
+    values = {c: int(est[f"c{i}"]) for i, c in enumerate(columns)}
+    small = [c for c in columns if values[c] < exact_below]
     if small:
         exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(small)]).first()
         values.update({c: int(exact[f"c{i}"]) for i, c in enumerate(small)})
@@ -131,7 +147,7 @@ def _hash_bit(df: DataFrame, c: str) -> Column:
     return F.when(F.col(c).isNotNull(), F.call_function("shiftleft", F.lit(1).cast("long"), bit))
 
 
-def _role_pass(df: DataFrame, measure: bool = True) -> tuple[int, dict, dict]:
+def _role_pass(df: DataFrame, measure: bool = True, weight: str | None = None) -> tuple[int, dict, dict]:
     """(n_rows, {column: set bits of its hash map}, {column: moments}) from one aggregation.
 
     Each distinct non-null value sets one bit, so the set bits never exceed the number of
@@ -139,26 +155,27 @@ def _role_pass(df: DataFrame, measure: bool = True) -> tuple[int, dict, dict]:
     code generation. Moments are taken only with ``measure``, for the numeric and
     timestamp columns.
     """
-    measured = [c for c in df.columns if measure and _measurable(df, c)]
+    columns = profiled(df, weight)
+    measured = [c for c in columns if measure and _measurable(df, c)]
     row = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.bit_or(_hash_bit(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)],
-        *[a for i, c in enumerate(measured) for a in _moment_aggs(numeric_value(df, c), i)],
+        F.coalesce(F.sum(_times(weight)), F.lit(0)).alias("n_rows"),
+        *[F.bit_or(_hash_bit(df, c)).alias(f"c{i}") for i, c in enumerate(columns)],
+        *[a for i, c in enumerate(measured) for a in _moment_aggs(numeric_value(df, c), i, weight)],
     ).first()
-    bits = {c: bin((row[f"c{i}"] or 0) & (2**ROLE_BITS - 1)).count("1") for i, c in enumerate(df.columns)}
+    bits = {c: bin((row[f"c{i}"] or 0) & (2**ROLE_BITS - 1)).count("1") for i, c in enumerate(columns)}
     moments = {c: _moments_of(row, i) for i, c in enumerate(measured)}
     return int(row["n_rows"]), bits, moments
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000, weight: str | None = None) -> DataFrame:
     """Distinct counts from HyperLogLog++ sketches, recounted exactly where they are small.
 
     Counts under ``exact_below`` are exact; larger ones carry the sketch's error (rsd,
     about 1% by default). No pass shuffles the distinct values of a large column.
     """
-    values = _distinct_with_sketch(df, rsd, exact_below)
+    values = _distinct_with_sketch(df, profiled(df, weight), rsd, exact_below)
     return df.sparkSession.createDataFrame(
-        [(c, values[c]) for c in df.columns], "column_name string, n_distinct bigint"
+        [(c, n) for c, n in values.items()], "column_name string, n_distinct bigint"
     )
 
 
@@ -187,7 +204,7 @@ def _upper_role(df: DataFrame, c: str) -> str:
 
 
 def classify(
-    df: DataFrame, cat_th: int = CAT_THRESHOLD, car_th: int = CAR_THRESHOLD, exact: bool = True
+    df: DataFrame, cat_th: int = CAT_THRESHOLD, car_th: int = CAR_THRESHOLD, exact: bool = True, weight: str | None = None
 ) -> tuple[int, list]:
     """(n_rows, [(column, n_distinct, role)]) from one aggregation.
 
@@ -199,16 +216,17 @@ def classify(
     columns the map leaves open (see ``_role_open``) are counted exactly, so the values
     of wide columns are never shuffled.
     """
+    columns = profiled(df, weight)
     if exact:
         row = df.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            *[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)],
+            F.coalesce(F.sum(_times(weight)), F.lit(0)).alias("n_rows"),
+            *[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(columns)],
         ).first()
         n_rows = int(row["n_rows"])
-        counts = {c: int(row[f"c{i}"]) for i, c in enumerate(df.columns)}
-        return n_rows, [(c, counts[c], _role(df, c, counts[c], cat_th, car_th)) for c in df.columns]
-    n_rows, counts, _ = _sized_columns(df, cat_th, car_th, measure=False)
-    return n_rows, [(c, counts[c], _role_of(df, c, counts[c], cat_th, car_th)) for c in df.columns]
+        counts = {c: int(row[f"c{i}"]) for i, c in enumerate(columns)}
+        return n_rows, [(c, counts[c], _role(df, c, counts[c], cat_th, car_th)) for c in columns]
+    n_rows, counts, _ = _sized_columns(df, cat_th, car_th, measure=False, weight=weight)
+    return n_rows, [(c, counts[c], _role_of(df, c, counts[c], cat_th, car_th)) for c in columns]
 
 
 def _role_of(df: DataFrame, c: str, n: int | None, cat_th: int, car_th: int) -> str:
@@ -217,7 +235,7 @@ def _role_of(df: DataFrame, c: str, n: int | None, cat_th: int, car_th: int) ->
 
 
 def _sized_columns(
-    df: DataFrame, cat_th: int, car_th: int, measure: bool, text: bool = True
+    df: DataFrame, cat_th: int, car_th: int, measure: bool, text: bool = True, weight: str | None = None
 ) -> tuple[int, dict, dict]:
     """Role pass, then exact distinct counts of the columns whose role it leaves open.
 
@@ -225,49 +243,54 @@ def _sized_columns(
     text columns are not counted either (None): callers that only look for the numeric
     role need nothing about text, which is never numeric.
     """
-    n_rows, bits, moments = _role_pass(df, measure)
+    n_rows, bits, moments = _role_pass(df, measure, weight)
     open_ = [
-        c for c in df.columns
+        c for c in bits
         if (text or not _is_string(df, c)) and _role_open(df, c, bits[c], cat_th, car_th)
     ]
-    counts: dict = {c: None for c in df.columns}
+    counts: dict = {c: None for c in bits}
     if open_:
         exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}") for i, c in enumerate(open_)]).first()
         counts.update({c: int(exact[f"c{i}"]) for i, c in enumerate(open_)})
     return n_rows, counts, moments
 
 
-def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[list[str], dict]:
+def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None, weight: str | None = None) -> tuple[list[str], dict]:
     """The columns to profile as numbers (the numeric role when not given) and their moments.
 
     When the columns are chosen here, the pass that decides the roles also measures them.
     """
     if columns is not None:
-        return list(columns), column_moments(df, columns) if columns else {}
-    _, counts, moments = _sized_columns(df, CAT_THRESHOLD, CAR_THRESHOLD, measure=True, text=False)
+        return list(columns), column_moments(df, columns, weight) if columns else {}
+    _, counts, moments = _sized_columns(df, CAT_THRESHOLD, CAR_THRESHOLD, measure=True, text=False, weight=weight)
     chosen = [
-        c for c in df.columns
+        c for c in counts
         if not _is_string(df, c) and _role_of(df, c, counts[c], CAT_THRESHOLD, CAR_THRESHOLD) == "numeric"
     ]
     missing = [c for c in chosen if c not in moments]
     if missing:
-        moments.update(column_moments(df, missing))
+        moments.update(column_moments(df, missing, weight))
     return chosen, moments
 
 
-def classify_columns(df: DataFrame) -> DataFrame:
-    _, roles = classify(df)
+def classify_columns(df: DataFrame, weight: str | None = None) -> DataFrame:
+    _, roles = classify(df, weight=weight)
     return df.sparkSession.createDataFrame(roles, "column_name string, n_distinct bigint, role string")
 
 
 def role_counts(df: DataFrame) -> DataFrame:
     n_rows, roles = classify(df, exact=False)
+    return role_sizes(df.sparkSession, n_rows, roles)
+
+
+def role_sizes(spark: SparkSession, n_rows: int, roles: list) -> DataFrame:
+    """Rows, columns and the size of each role list, from (column, count, role) of all columns."""
     count = {r: sum(1 for _, _, x in roles if x == r) for r in ("categorical", "numeric_categorical", "numeric", "high_cardinality")}
     row = (
-        n_rows, len(df.columns), count["categorical"] + count["numeric_categorical"],
+        n_rows, len(roles), count["categorical"] + count["numeric_categorical"],
         count["numeric_categorical"], count["numeric"], count["high_cardinality"],
     )
-    return df.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         [row],
         "n_rows bigint, n_columns int, n_categorical int, n_numeric_categorical int, n_numeric int, n_high_cardinality int",
     )
@@ -287,17 +310,17 @@ def _value_text(df: DataFrame, c: str) -> Column:
     return col.cast("string")
 
 
-def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _value_counts(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """(slot, value, n): rows per non-null value of each column, from one aggregation."""
-    texts = df.select(*[_value_text(df, c).alias(f"v{i}") for i, c in enumerate(columns)])
-    long = texts.unpivot([], [f"v{i}" for i in range(len(columns))], "slot", "value").where(F.col("value").isNotNull())
-    return long.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("n"))
+    texts = df.select(*[_value_text(df, c).alias(f"v{i}") for i, c in enumerate(columns)], _times(weight).alias("w"))
+    long = texts.unpivot(["w"], [f"v{i}" for i in range(len(columns))], "slot", "value").where(F.col("value").isNotNull())
+    return long.groupBy("slot", "value").agg(F.sum("w").alias("n"))
 
 
 CATEGORY_SCHEMA = "column_name string, value string, n bigint, ratio double"
 
 
-def category_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def category_summary(df: DataFrame, columns: Sequence[str] | None = None, weight: str | None = None) -> DataFrame:
     """Count and percentage of all rows for each value of each categorical column.
 
     Nulls count in the denominator but get no row. The columns are unpivoted into one
@@ -312,11 +335,11 @@ def category_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """
     spark = df.sparkSession
     if columns is None:
-        n_rows, bits, _ = _role_pass(df, measure=False)
-        candidates = [c for c in df.columns if _role_open(df, c, bits[c], CAT_THRESHOLD, CAR_THRESHOLD)]
+        n_rows, bits, _ = _role_pass(df, measure=False, weight=weight)
+        candidates = [c for c in bits if _role_open(df, c, bits[c], CAT_THRESHOLD, CAR_THRESHOLD)]
         if not candidates:
             return spark.createDataFrame([], CATEGORY_SCHEMA)
-        counted = _value_counts(df, candidates).persist()
+        counted = _value_counts(df, candidates, weight).persist()
         try:
             sizes = {r["slot"]: int(r["n_values"]) for r in counted.groupBy("slot").agg(F.count(F.lit(1)).alias("n_values")).collect()}
             keep = {
@@ -329,11 +352,11 @@ def category_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         return spark.createDataFrame(
             [(keep[r["slot"]], r["value"], int(r["n"]), 100.0 * r["n"] / n_rows) for r in rows], CATEGORY_SCHEMA
         )
-    n_rows = df.count()
+    n_rows = df.agg(F.sum(_times(weight))).first()[0] or 0
     if not columns:
         return spark.createDataFrame([], CATEGORY_SCHEMA)
     names = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(f"v{i}"), F.lit(c))])
-    return _value_counts(df, columns).select(
+    return _value_counts(df, columns, weight).select(
         names[F.col("slot")].alias("column_name"),
         "value",
         "n",
@@ -341,37 +364,38 @@ def category_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     )
 
 
-def _numeric_frame(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[numeric_value(df, c).alias(f"v{i}") for i, c in enumerate(columns)])
+def _numeric_frame(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    further = [] if weight is None else [F.col(weight)]
+    return df.select(*[numeric_value(df, c).alias(f"v{i}") for i, c in enumerate(columns)], *further)
 
 
 def numeric_summary(
-    df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False, accuracy: int = 10_000
+    df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False, accuracy: int = 10_000, weight: str | None = None
 ) -> DataFrame:
     """Count, mean, sample std, min, max and twelve quantiles per numeric column.
 
     Exact quantiles come from distributed rank selection (see quantiles.py); with
     ``approximate`` they come from percentile_approx sketches (rank error <= 1/accuracy).
     """
-    columns, moments = numeric_columns(df, columns)
+    columns, moments = numeric_columns(df, columns, weight)
     spark = df.sparkSession
     schema = "column_name string, count bigint, mean double, std double, min double, max double, " + ", ".join(
         f"{q} double" for q in QUANTILE_NAMES
     )
     if not columns:
         return spark.createDataFrame([], schema)
-    nums = _numeric_frame(df, columns)
-    if approximate:
+    nums = _numeric_frame(df, columns, weight)
+    if approximate and weight is None:
         row = nums.agg(*[F.percentile_approx(f"v{i}", list(QUANTILES), accuracy) for i in range(len(columns))]).first()
         quant = {c: list(row[i] or [None] * len(QUANTILES)) for i, c in enumerate(columns)}
     else:
-        long = nums.unpivot([], [f"v{i}" for i in range(len(columns))], "k", "v").where(
+        long = nums.withColumn("w", _times(weight)).unpivot(["w"], [f"v{i}" for i in range(len(columns))], "k", "v").where(
             F.col("v").isNotNull() & ~F.isnan("v")
         )
         # Each column reduced to its distinct values with their counts (combined map-side,
         # so repeated values never travel one by one); the selection reads this table on
         # every pass, so it is kept.
-        weighted = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")).persist()
+        weighted = long.groupBy("k", "v").agg(F.sum("w").alias("n")).persist()
         try:
             res = exact_quantiles(weighted, "k", "v", QUANTILES, weight="n")
         finally:
@@ -408,7 +432,7 @@ def _bins(long: DataFrame, bins: int) -> DataFrame:
     return staged.withColumn("bin", F.when(up, F.col("b1") + 1).otherwise(F.col("b1")))
 
 
-def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = BINS) -> DataFrame:
+def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = BINS, weight: str | None = None) -> DataFrame:
     """Equal-width bin counts per numeric column, empty bins included.
 
     The range is [min, max] (a constant column spans its value +/- 0.5); bins are
@@ -417,12 +441,12 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = B
     unpivoted, joined to their (broadcast, one row per column) ranges and counted by one
     more aggregation with map-side combining.
     """
-    columns, moments = numeric_columns(df, columns)
+    columns, moments = numeric_columns(df, columns, weight)
     spark = df.sparkSession
     schema = "column_name string, bin int, lo double, hi double, n bigint"
     if not columns:
         return spark.createDataFrame([], schema)
-    nums = _numeric_frame(df, columns)
+    nums = _numeric_frame(df, columns, weight).withColumn("w", _times(weight))
     grid = []
     ranges = []
     for i, c in enumerate(columns):
@@ -436,9 +460,9 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = B
     if not grid:
         return spark.createDataFrame([], schema)
     bounds = spark.createDataFrame(ranges, "slot string, lo double, hi double, step double, norm double")
-    long = nums.unpivot([], [r[0] for r in ranges], "slot", "v").where(F.col("v").isNotNull())
+    long = nums.unpivot(["w"], [r[0] for r in ranges], "slot", "v").where(F.col("v").isNotNull())
     binned = _bins(long.join(F.broadcast(bounds), "slot"), bins)
-    counts = binned.groupBy("slot", "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy("slot", "bin").agg(F.sum("w").alias("n"))
     names = spark.createDataFrame([(f"v{i}", c) for i, c in enumerate(columns)], "slot string, column_name string")
     counts = counts.join(F.broadcast(names), "slot").select("column_name", "bin", "n")
     frame = spark.createDataFrame(grid, "column_name string, bin int, lo double, hi double")
@@ -457,9 +481,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     the few null-pattern groups per pair.
     """
     columns, moments = numeric_columns(df, columns)
-    spark = df.sparkSession
     k = len(columns)
-    out = []
+    groups = []
     if k:
         nums = _numeric_frame(df, columns)
         shift = [0.0 if moments[c][1] is None else float(moments[c][1]) for c in columns]
@@ -472,31 +495,25 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
         aggs += [F.min(f"d{i}").alias(f"lo{i}") for i in range(k)] + [F.max(f"d{i}").alias(f"hi{i}") for i in range(k)]
         aggs += [F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
         groups = centred.groupBy("mask").agg(*aggs).collect()
-        for i in range(k):
-            for j in range(i, k):
-                n = sx = sy = sxx = syy = sxy = 0.0
-                lo = [math.inf, math.inf]
-                hi = [-math.inf, -math.inf]
-                for g in groups:
-                    if g["mask"][i] == "1" and g["mask"][j] == "1":
-                        lo = [min(lo[0], g[f"lo{i}"]), min(lo[1], g[f"lo{j}"])]
-                        hi = [max(hi[0], g[f"hi{i}"]), max(hi[1], g[f"hi{j}"])]
-                        n += g["n"]
-                        sx += g[f"s{i}"]
-                        sy += g[f"s{j}"]
-                        sxx += g[f"p{i}_{i}"]
-                        syy += g[f"p{j}_{j}"]
-                        sxy += g[f"p{i}_{j}"]
-                r = None
-                if n >= 2:
-                    vx = sxx - sx * sx / n
-                    vy = syy - sy * sy / n
-                    if vx > 0 and vy > 0 and hi[0] > lo[0] and hi[1] > lo[1]:
-                        r = (sxy - sx * sy / n) / (vx * vy) ** 0.5
-                        r = max(-1.0, min(1.0, r))
-                out.append((columns[i], columns[j], r))
-                if i != j:
-                    out.append((columns[j], columns[i], r))
+    return correlations(df.sparkSession, columns, groups)
+
+
+def correlations(spark: SparkSession, columns: Sequence[str], groups: list) -> DataFrame:
+    """Correlation of every ordered pair from sums per set of columns that are present (``mask``)."""
+    out = []
+    for i in range(len(columns)):
+        for j in range(i, len(columns)):
+            both = [g for g in groups if g["mask"][i] == "1" and g["mask"][j] == "1"]
+            n, sx, sy, sxx, syy, sxy = (sum(g[name] for g in both) for name in ("n", f"s{i}", f"s{j}", f"p{i}_{i}", f"p{j}_{j}", f"p{i}_{j}"))
+            varied = all(min(g[f"lo{x}"] for g in both) < max(g[f"hi{x}"] for g in both) for x in (i, j)) if both else False
+            r = None
+            if n >= 2 and varied:
+                vx, vy = sxx - sx * sx / n, syy - sy * sy / n
+                if vx > 0 and vy > 0:
+                    r = max(-1.0, min(1.0, (sxy - sx * sy / n) / (vx * vy) ** 0.5))
+            out.append((columns[i], columns[j], r))
+            if i != j:
+                out.append((columns[j], columns[i], r))
     return spark.createDataFrame(out, "column_a string, column_b string, r double")
 
 

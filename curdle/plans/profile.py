@@ -7,10 +7,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curdle.operators import profiling
+from curdle.operators import profiling, star_profile
 from curdle.operators.fact import ARRIVAL_ORDER, FACT_COLUMNS, enrich_sales
 from curdle.operators.fact import FACT_SQL as _FACT_SQL
-from curdle.plans.analysis import fact_table
 from curdle.sources.tables import read_products, read_sales
 
 
@@ -19,48 +18,59 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.table_shape(read_sales(spark, folder), len(FACT_COLUMNS))
 
 
+def _star(spark: SparkSession, folder: str) -> star_profile.Star:
+    return star_profile.star(read_sales(spark, folder), read_products(spark, folder))
+
+
 def column_info(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.column_info(fact_table(spark, folder))
+    """Position, type and non-null count of each fact column."""
+    fact = _star(spark, folder)
+    columns = spark.createDataFrame(star_profile.in_fact_order(fact), "position int, column_name string, data_type string")
+    nulls = star_profile.of_both(fact, profiling.null_counts)
+    n_rows = fact.products.agg(F.coalesce(F.sum(star_profile.WEIGHT), F.lit(0))).first()[0]
+    return columns.join(nulls, "column_name").select("position", "column_name", "data_type", (F.lit(n_rows) - F.col("n_null")).alias("n_non_null"))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.null_counts(fact_table(spark, folder))
+    return star_profile.of_both(_star(spark, folder), profiling.null_counts)
 
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.distinct_counts(fact_table(spark, folder))
+    return star_profile.of_both(_star(spark, folder), profiling.distinct_counts)
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.approx_distinct_counts(fact_table(spark, folder))
+    return star_profile.of_both(_star(spark, folder), profiling.approx_distinct_counts)
 
 
 def classify_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.classify_columns(fact_table(spark, folder))
+    return star_profile.of_both(_star(spark, folder), profiling.classify_columns)
 
 
 def role_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.role_counts(fact_table(spark, folder))
+    return star_profile.role_counts(_star(spark, folder))
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.category_summary(fact_table(spark, folder))
+    return star_profile.of_both(_star(spark, folder), profiling.category_summary)
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.numeric_summary(fact_table(spark, folder))
+    return star_profile.of_both(_star(spark, folder), profiling.numeric_summary)
 
 
 def approx_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.numeric_summary(fact_table(spark, folder), approximate=True)
+    """numeric_summary with estimated quantiles of sales columns; those of products stay exact."""
+    return star_profile.of_both(_star(spark, folder), profiling.numeric_summary, approximate=True)
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.histogram(fact_table(spark, folder))
+    return star_profile.of_both(_star(spark, folder), profiling.histogram)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.correlation_matrix(fact_table(spark, folder))
+    sales, products = read_sales(spark, folder), read_products(spark, folder)
+    return star_profile.correlation_matrix(sales, products, star_profile.star(sales, products))
 
 
 def _five_sales(spark: SparkSession, folder: str, last: bool) -> DataFrame:
@@ -86,16 +96,11 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     Sections: shape (rows, columns), column (type, non-null and null counts), head and
     tail (the first and last five rows in arrival order, as JSON).
     """
-    fact = fact_table(spark, folder)
-    row = fact.agg(
-        F.count(F.lit(1)).alias("n"), *[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(fact.columns)]
-    ).first()
-    n = int(row["n"])
-    rows = [("shape", "n_rows", str(n)), ("shape", "n_columns", str(len(fact.columns)))]
-    for i, c in enumerate(fact.columns):
-        nn = int(row[f"c{i}"])
-        info = {"type": fact.schema[c].dataType.simpleString(), "non_null": nn, "null": n - nn}
-        rows.append(("column", c, json.dumps(info)))
+    n = table_shape(spark, folder).first().n_rows
+    rows = [("shape", "n_rows", str(n)), ("shape", "n_columns", str(len(FACT_COLUMNS)))]
+    for column in column_info(spark, folder).orderBy("position").collect():
+        info = {"type": column.data_type, "non_null": column.n_non_null, "null": n - column.n_non_null}
+        rows.append(("column", column.column_name, json.dumps(info)))
     summary = spark.createDataFrame(rows, "section string, item string, value string")
     sample = [
         frame.select(
