@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.llm.token_counts import WORDS_AT_ONCE, merge_words
-from curdle.llm.vocabulary import ChunkValues, Remembered, default_tokenizer, joined_by_owner, load, slices, strings
+from curdle.llm.vocabulary import Remembered, array_slices, default_tokenizer, distinct_chunks, joined_by_owner, load
 from curdle.sources.tables import read_table
 
 #: Tokens in a training sequence.
@@ -87,7 +87,6 @@ class IdBuffers:
     def __init__(self, path: str):
         self.bpe = load(path)
         self.words = Remembered(self._word_ids)
-        self.chunks = ChunkValues(self._chunk_ids, self.words)
 
     def _word_ids(self, words: list[str]) -> Iterator[bytes]:
         for i in range(0, len(words), WORDS_AT_ONCE):
@@ -102,11 +101,22 @@ class IdBuffers:
         words, owners = self.bpe.words(chunks)
         return joined_by_owner(self.words.of(words), owners, len(chunks))
 
-    def of(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def of(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids. Equal chunks of a run of texts are worked out once and laid out by number."""
         end = np.uint32(END_OF_DOCUMENT).tobytes()
-        for part in slices(texts):
-            for ids in self.chunks.of(part):
-                yield b"".join(ids) + end
+        for part in array_slices(texts):
+            chunks, numbers, ends = distinct_chunks(part)
+            values = self._chunk_ids(chunks)
+            ids = np.frombuffer(b"".join(values), "<u4")
+            sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+            starts = (np.cumsum(sizes) - sizes)[numbers]
+            lengths = sizes[numbers]
+            places = np.cumsum(lengths)
+            laid_out = ids[np.repeat(starts - places + lengths, lengths) + np.arange(lengths.sum())]
+            start = 0
+            for stop in np.append(0, places)[ends].tolist():
+                yield laid_out[start:stop].tobytes() + end
+                start = stop
 
 
 @lru_cache(maxsize=4)
@@ -126,7 +136,7 @@ def token_pieces(text: Column | str, tokenizer: str, capacity: int = SEQUENCE_TO
     def cut(texts: pa.Array) -> pa.Array:
         columns: list[list] = [[], [], [], [], []]
         offsets = [0]
-        for ids in _buffers(tokenizer).of(strings(texts)):
+        for ids in _buffers(tokenizer).of(texts):
             view, tokens = memoryview(ids), len(ids) // 4
             for start in range(0, tokens, capacity):
                 piece = view[4 * start : 4 * (start + capacity)]

@@ -18,6 +18,7 @@ from operator import is_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Rank of a pair that no merge joins.
@@ -25,8 +26,8 @@ NO_MERGE = np.iinfo(np.int32).max
 #: Bytes in each generation of what a worker remembers of chunks, and of words, about; and bytes that
 #: an entry takes beside its key.
 REMEMBERED, ENTRY = 28_000_000, 150
-#: Characters of text taken at once, to bound a worker's memory.
-SLICE = 1_000_000
+#: Characters of text taken at once as Python objects, and bytes as Arrow data, to bound a worker's memory.
+SLICE, ARROW_SLICE = 1_000_000, 8_000_000
 
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[^{_SPACES}]+")
@@ -71,6 +72,28 @@ def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield run
 
 
+def array_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts of a column batch in runs of bounded total size, null as empty text."""
+    filled = pc.fill_null(texts, "")
+    total = np.cumsum(pc.binary_length(filled).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(filled):
+        end = int(np.searchsorted(total, (total[start - 1] if start else 0) + ARROW_SLICE)) + 1
+        yield filled.slice(start, end - start)
+        start = end
+
+
+def distinct_chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct chunks of the texts, the number of each chunk in them, and where each text's end."""
+    if pc.any(pc.match_substring_regex(texts, "[\x1c-\x1f]")).as_py():  # no white space here, but to Arrow
+        lists = pa.array([chunks_of(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    else:
+        lists = pc.utf8_split_whitespace(texts)
+    encoded = lists.flatten().dictionary_encode()
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64))
+    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), ends
+
+
 class Remembered:
     """Values of strings, worked out once and forgotten when they are no longer used.
 

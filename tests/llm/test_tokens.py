@@ -6,6 +6,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -88,7 +89,7 @@ def test_long_texts_without_spaces_take_time_in_proportion(library):
     for text in (digits, script):
         want = library.encode(text, add_special_tokens=False).ids
         start = time.perf_counter()
-        assert np.frombuffer(next(IdBuffers(default_tokenizer()).of([text])), "<u4").tolist() == [*want, 2]
+        assert np.frombuffer(next(IdBuffers(default_tokenizer()).of(pa.array([text]))), "<u4").tolist() == [*want, 2]
         assert BpeCodec(default_tokenizer()).encode([text])[0].tolist() == want
         assert time.perf_counter() - start < 20
 
