@@ -26,9 +26,7 @@ UNDETERMINED = "und"
 #: Parts into which the sequences of a language are dealt before they are ranked.
 _RANKING_PARTS = 16
 _PART = 250_000
-#: Numerals that expressions count among letters, such as fractions and Roman numeral signs.
-_NUMERALS = "".join(sign for sign in map(chr, range(0x110000)) if sign.isnumeric() and not sign.isalpha())
-_NO_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def sequence_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +82,8 @@ class Profiles:
     def predict(self, text: str | None) -> tuple[str, float]:
         """Nearest language and how near it is: 1 for the same ranking, 0 for nothing in common."""
         codes, counts = sequence_counts(text or "")
-        if not len(codes) or not self.languages:
+        # Expressions count some numerals among letters, such as fractions.
+        if not self.languages or not any(chr(code).isalpha() for code in codes[codes < 1 << 21].tolist()):
             return UNDETERMINED, 0.0
         codes = codes[np.argsort(-counts, kind="stable")[:PROFILE_SIZE]]
         at = np.searchsorted(self.codes, codes)
@@ -102,6 +101,8 @@ class Profiles:
             return True
         codes, counts = sequence_counts(text or "")
         letter = codes < 1 << 21
+        if not any(chr(code).isalpha() for code in codes[letter].tolist()):
+            return False
         unknown = letter & ~np.isin(codes, self.codes)
         return bool(letter.any() and 2 * counts[unknown].sum() >= counts[letter].sum())
 

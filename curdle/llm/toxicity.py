@@ -27,6 +27,8 @@ from curdle.sources.tables import read_table
 LABELLED_SAMPLE = 20_000
 #: Terms kept, and how a term has to stand out: toxic documents with it, and times more common there.
 TERMS, LEAST_DOCUMENTS, LEAST_RATIO = 200, 3, 20
+#: Bytes in each generation of the chunks that a worker remembers, about.
+REMEMBERED = 12_000_000
 #: Lists into which the terms of each kind are dealt.
 LISTS = 3
 _KINDS = (0, 4, 5, 6)
@@ -48,7 +50,7 @@ def terms_of(chunk: str) -> tuple[str, ...]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Toxic and clean documents that hold each term, by batch."""
-    known = ChunkValues(lambda chunks: [terms_of(chunk) for chunk in chunks])
+    known = ChunkValues(lambda chunks: [terms_of(chunk) for chunk in chunks], most=REMEMBERED)
     for batch in batches:
         found = Counter(), Counter()
         labels = iter(batch.column(1).to_pylist())
@@ -109,7 +111,7 @@ class ToxicityModel:
         number = {term: i for i, term in enumerate(self.terms)}
         if not hasattr(self, "_known"):
             self._known = ChunkValues(
-                lambda chunks: [tuple(number[t] for t in terms_of(c) if t in number) for c in chunks]
+                lambda chunks: [tuple(number[t] for t in terms_of(c) if t in number) for c in chunks], most=REMEMBERED
             )
         for part in slices(texts):
             for text, terms in zip(part, self._known.of(part)):
