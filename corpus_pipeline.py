@@ -25,24 +25,40 @@ from curdle.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.1
 
 
+#: Rows that Spark hands to a Python worker at once. At its default of 10,000, texts of some thousand
+#: characters take tens of megabytes several times over, in the worker and beside the executor's heap.
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Set the session's batch size, which holds when a stage's result is written, unless it is smaller."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from all labels, scores below 0.5."""
+    _small_batches(spark)
     return without_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the labelled languages or in a script that none of them uses; texts that are
     null or without letters go."""
+    _small_batches(spark)
     return readable(docs, learn_profiles(docs), LEAST_LANGUAGE_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies."""
+    _small_batches(spark)
     return one_of_each_group(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, secrets replaced by a mark; ``n_chars`` follows the new text."""
+    _small_batches(spark)
     masked = redact_documents(docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -51,6 +67,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' pieces with their places in training sequences."""
+    _small_batches(spark)
     return pack_documents(docs, default_tokenizer())
 
 
