@@ -170,13 +170,15 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS)
     Rows that share a doc_id count as one document, of which one row stays. Rows without doc_id
     cannot be named and stay as they are.
     """
-    groups = near_duplicate_groups(documents, shingle_words)
-    first = stored(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count(), "first_of_group")
-    repeated = first.where("count > 1")  # only these are compared with each other, texts and all
-    once = documents.join(first.where("count = 1"), "doc_id", "left_semi")
-    again = likely_among(documents, repeated, "doc_id").join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    leads = F.col("doc_id") == F.col("component_id")
+    groups = near_duplicate_groups(documents, shingle_words).where("doc_id is not null")
+    ids = stored(groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_and(leads).alias("all"), F.bool_or(leads).alias("any")), "group_members")
+    # Most documents have no copy. Only those that may have one are joined and compared, texts and all.
+    copied = likely_among(ids.where("n > 1 or not all"), "doc_id")
+    named = documents.where(F.col("doc_id").isNotNull())
+    first = named.where(copied).join(ids.where("any").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     unnamed = documents.where(F.col("doc_id").isNull())
-    return once.select(documents.columns).unionByName(again.select(documents.columns)).unionByName(unnamed)
+    return named.where(~copied).unionByName(first.select(documents.columns)).unionByName(unnamed)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

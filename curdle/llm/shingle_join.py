@@ -272,7 +272,7 @@ def similar_links(documents: DataFrame, sets: DataFrame, shingle_words: int, per
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = looked_up(members, blocks, "root", spread_by="node")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = likely_among(documents.select("doc_id", "text"), members, "doc_id")
+    texts = documents.select("doc_id", "text").where(likely_among(members, "doc_id"))
     members = stored(members.join(texts, "doc_id"), "shingle_members")
 
     everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curdle.storage import run_dir
@@ -51,17 +51,18 @@ def in_map(words: np.ndarray, places: np.ndarray) -> np.ndarray:
     return words[places >> 6] >> (places & 63).astype(np.uint64) & np.uint64(1) == 1
 
 
-def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows whose key may be one of ``keys``: all that are, and few others while keys are fewer than
-    a bit map has places. A join with the keys then shuffles little else."""
+def likely_among(keys: DataFrame, key: str) -> Column:
+    """Condition on the column ``key`` that holds for all rows whose key is in ``keys``, and for few
+    others while keys are fewer than a bit map has places. A join with the keys after it then shuffles
+    little else."""
     place = F.pmod(F.xxhash64(key), F.lit(MAP_SIZE))
     found = bit_map(keys.select(place.alias("place")))
     if found is None:
-        return rows.limit(0)
-    shared = rows.sparkSession.sparkContext.broadcast(found)
+        return F.lit(False)
+    shared = keys.sparkSession.sparkContext.broadcast(found)
 
     @F.arrow_udf("boolean")
     def likely(places: pa.Array) -> pa.Array:
         return pa.array(in_map(shared.value, places.to_numpy(zero_copy_only=False)))
 
-    return rows.where(likely(place))
+    return likely(place)
