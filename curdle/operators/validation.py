@@ -22,7 +22,8 @@ from curdle.functions.cleaning import epoch_seconds
 from curdle.functions.text import normal_form
 from curdle.operators.fact import enrich_sales
 from curdle.operators.grouping import quantile_of
-from curdle.operators.model import FACTORS, DemandModel, fit_demand, predict_units
+from curdle.operators.model import FACTORS, DemandModel, fit_demand
+from curdle.operators.scoring import as_table, predicted
 
 TRAIN_SHARE = 0.8
 
@@ -52,7 +53,7 @@ def score(fact: DataFrame, model: DemandModel) -> dict:
     for factor, levels in seen.items():
         known = F.col(factor).isin(levels) if levels else F.lit(False)
         unseen = unseen | (F.col(factor).isNotNull() & ~known)
-    scored = predict_units(fact, model)
+    scored = predicted(fact, as_table(fact.sparkSession, model), price=F.col("price"))
     row = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("units") - F.col("pred_units")) ** 2).alias("sse"),
