@@ -71,7 +71,8 @@ def approx_price_bounds(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def trimmed_price_bounds(sales: DataFrame, most: float = TYPO_FACTOR) -> DataFrame:
-    """price_bounds over plausible prices alone, and ``n_ignored``, the number of the others.
+    """price_bounds over plausible prices alone, with the numbers of others and of plausible ones,
+    ``n_ignored`` and ``n_kept``.
 
     Plausible are positive prices up to ``most`` times the median positive price (the lower middle
     one of an even count). Rows are first counted per (product, price), as in price_bounds.
@@ -95,6 +96,7 @@ def trimmed_price_bounds(sales: DataFrame, most: float = TYPO_FACTOR) -> DataFra
         F.percentile(kept, F.lit(0.5), F.col("n")).alias("pmed"),
         F.max(kept).alias("pmax"),
         F.sum(F.when(F.col("kept"), 0).otherwise(F.col("n"))).alias("n_ignored"),
+        F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).alias("n_kept"),
     )
 
 

@@ -16,8 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curdle.operators.fact import clean_products, clean_sales
 from curdle.operators.grouping import group_performance
 from curdle.operators.model import NUMERIC, DemandModel, Moments, collect_moments
+from curdle.storage import with_checkpoint_dir
 
 PROMO_FACTOR = 0.9
 WEAK_QUANTILE = 0.10
@@ -142,6 +144,39 @@ def delist_revenue(fact: DataFrame, q: float = WEAK_QUANTILE, by: str = "brand")
     return row.select(F.col("n0").cast("bigint").alias("n_delisted"), F.col("rev0").alias("revenue"))
 
 
+def delist_break_even(sales: DataFrame, products: DataFrame, q: float = WEAK_QUANTILE) -> DataFrame:
+    """Per weak brand, the share of its buyers who must switch for total revenue to hold without it.
+
+    A buyer can switch to any product of the same volume and pack size whose brand stays; a unit then
+    earns what those products earn per unit, and nothing where there are none. Sales are summed per
+    product before they meet any attribute, and all else follows from sums per brand and pack, which
+    are kept so that sales are read once.
+    """
+    with_checkpoint_dir(sales.sparkSession)
+    revenue = F.col("price") * F.col("units")
+    earning = F.when(revenue.isNotNull(), F.col("units"))
+    sums = {"n": F.count("units"), "all_units": F.sum("units"), "n_earning": F.count(earning),
+            "units": F.sum(earning), "revenue": F.sum(revenue)}
+    per_product = clean_sales(sales).groupBy("product_id").agg(*[total.alias(name) for name, total in sums.items()])
+    packs = (
+        per_product.join(clean_products(products), "product_id", "left")
+        .groupBy("brand", "volume_g", "packsize")
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .checkpoint()
+    )
+    means = packs.where("brand is not null").groupBy("brand").agg((F.sum("all_units") / F.sum("n")).alias("mean_units"))
+    weak = _with_cutoffs(means, [q]).where(F.col("mean_units") <= F.col("c")[0]).select("brand")
+    earnings = F.sum("revenue") / F.when(F.sum("units") > 0, F.sum("units"))
+    substitutes = packs.where("n_earning > 0").join(weak, "brand", "left_anti").groupBy("volume_g", "packsize").agg(
+        earnings.alias("per_unit")
+    )
+    lost = packs.where("n_earning > 0").join(weak, "brand").join(substitutes, ["volume_g", "packsize"], "left")
+    switched = F.sum(F.col("units") * F.coalesce("per_unit", F.lit(0.0)))
+    return lost.groupBy("brand").agg(
+        F.sum("units").alias("lost_units"), F.sum("revenue").alias("lost_revenue"), switched.alias("switch_revenue")
+    ).withColumn("break_even_pct", 100 * F.col("lost_revenue") / F.when(F.col("switch_revenue") > 0, F.col("switch_revenue")))
+
+
 def delist_cutoff_sweep(fact: DataFrame, quantiles: Sequence[float] = SWEEP_QUANTILES, by: str = "brand") -> DataFrame:
     """Cutoff, brands removed and revenue left for each weak-brand quantile; one scan."""
     row = _with_cutoffs(brand_totals(fact, by), quantiles, by).agg(*_delist_aggs(quantiles, by))

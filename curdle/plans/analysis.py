@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curdle.operators import features, grouping, pricing, scenarios
+from curdle.operators import features, grouping, pricing, scenarios, substitution
 from curdle.operators.fact import FACT_COLUMNS, FACT_SQL, clean_products, clean_sales, enrich_sales
 from curdle.operators.model import fit_demand as fit_model
 from curdle.operators.model import collect_moments, fit_full_and_baseline, solve
+from curdle.operators.rollout import rollout_plan
 from curdle.operators.scoring import as_table, predicted, slope_confidence
 from curdle.sources.tables import read_products, read_sales
 from curdle.storage import run_dir
@@ -166,15 +167,24 @@ def optimal_prices_within_brand(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.within_brand_prices(read_products(spark, folder), read_sales(spark, folder))
 
 
-def optimal_prices_trimmed_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """optimal_prices within guardrails that mistyped and non-positive prices cannot move."""
+def _trimmed_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     sales = read_sales(spark, folder)
     products = read_products(spark, folder)
     model = fit_model(enrich_sales(sales, products))
-    recs = pricing.recommend(pricing.guardrails(products, pricing.trimmed_price_bounds(sales)), model)
+    return pricing.recommend(pricing.guardrails(products, pricing.trimmed_price_bounds(sales)), model)
+
+
+def optimal_prices_trimmed_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """optimal_prices within guardrails that mistyped and non-positive prices cannot move."""
+    recs = _trimmed_recommendations(spark, folder)
     return pricing.round_prices(recs.fillna(0, ["n_ignored"]), ("n_ignored",))
 
 
+def price_rollout_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which recommended price changes to make first, by predicted revenue gain."""
+    return rollout_plan(_trimmed_recommendations(spark, folder))
+
+
 def optimal_prices_without_product_table(spark: SparkSession, folder: str) -> DataFrame:
     """optimal_prices for the products found in the enriched sales, known to the product table or not."""
     model = fit_model(fact_table(spark, folder))
@@ -298,6 +308,16 @@ def fact_without_weak_brands(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.fact_without_weak_brands(fact_table(spark, folder)).select(*FACT_COLUMNS)
 
 
+def delist_break_even(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each weak brand's buyers who must switch for its delisting to pay."""
+    return scenarios.delist_break_even(read_sales(spark, folder), read_products(spark, folder))
+
+
+def substitution_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How units follow a product's own price and the prices of comparable products."""
+    return substitution.substitution_effect(read_sales(spark, folder), read_products(spark, folder))
+
+
 def delist_cutoff_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return scenarios.delist_cutoff_sweep(fact_table(spark, folder))
 
@@ -393,6 +413,18 @@ SELECT product_id, price, units, date, brand, flavour, volume_g, packsize, reven
 FROM fact WHERE brand IS NULL OR brand NOT IN (SELECT brand FROM weak)
 """
 
+DELIST_BREAK_EVEN_SQL = _WEAK_SQL.replace("{q}", "0.1") + """
+, earning AS (SELECT fact.*, weak.brand IS NOT NULL AS is_weak FROM fact LEFT JOIN weak ON fact.brand = weak.brand
+              WHERE revenue IS NOT NULL)
+, subs AS (SELECT volume_g, packsize, CASE WHEN sum(units) > 0 THEN sum(revenue) / sum(units) END AS per_unit
+           FROM earning WHERE NOT is_weak GROUP BY volume_g, packsize)
+, lost AS (SELECT e.brand, sum(e.units) AS lost_units, sum(e.revenue) AS lost_revenue,
+                  sum(e.units * coalesce(subs.per_unit, 0)) AS switch_revenue
+           FROM earning e LEFT JOIN subs ON e.volume_g = subs.volume_g AND e.packsize = subs.packsize
+           WHERE is_weak GROUP BY e.brand)
+SELECT *, CASE WHEN switch_revenue > 0 THEN 100 * lost_revenue / switch_revenue END AS break_even_pct FROM lost
+"""
+
 DELIST_CUTOFF_SWEEP_SQL = FACT_SQL + """
 , perf AS (SELECT brand, avg(units) AS mean_units FROM fact WHERE brand IS NOT NULL GROUP BY brand)
 , qs AS (SELECT [0.05, 0.10, 0.20, 0.30] AS q)

@@ -32,7 +32,8 @@ def sales_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
     return reader.parquet(source_dir)
 
 
-def _run(writer, until_done: bool) -> StreamingQuery:
+def run_stream(writer, until_done: bool) -> StreamingQuery:
+    """Start a stream, and wait for all files that are there if ``until_done``."""
     if until_done:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -51,7 +52,7 @@ def incremental_sales_load(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer, until_done)
+    return run_stream(writer, until_done)
 
 
 def _epoch_writer(out: str, transform=None):
@@ -75,7 +76,7 @@ def _complete(aggregated: DataFrame, out: str, checkpoint: str, until_done: bool
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_epoch_writer(out, transform))
     )
-    return _run(writer, until_done)
+    return run_stream(writer, until_done)
 
 
 def streaming_brand_stats(

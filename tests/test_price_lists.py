@@ -16,7 +16,7 @@ def test_one_typing_error_does_not_move_the_guardrails(spark):
     prices = {1: [2.0, 2.0, 3.0, 4.0, 250.0], 2: [-1.0, 0.0], 3: [1.0, 10.0], 4: [1.0, 10.1, None, float("nan")]}
     rows = [(product, price, 1) for product, of_product in prices.items() for price in of_product]
     found = {r.product_id: tuple(r)[1:] for r in trimmed_price_bounds(spark.createDataFrame(rows, SALES)).collect()}
-    assert found == {1: (2.0, 2.5, 4.0, 1), 2: (None, None, None, 2), 3: (1.0, 5.5, 10.0, 0), 4: (1.0, 1.0, 1.0, 1)}
+    assert found == {1: (2.0, 2.5, 4.0, 1, 4), 2: (None, None, None, 2, 0), 3: (1.0, 5.5, 10.0, 0, 2), 4: (1.0, 1.0, 1.0, 1, 1)}
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])

@@ -19,6 +19,7 @@ PAIRS = {
     "low_performers": (analysis.low_performers, analysis.LOW_PERFORMERS_SQL),
     "delist_revenue": (analysis.delist_revenue, analysis.DELIST_REVENUE_SQL),
     "fact_without_weak_brands": (analysis.fact_without_weak_brands, analysis.FACT_WITHOUT_WEAK_BRANDS_SQL),
+    "delist_break_even": (analysis.delist_break_even, analysis.DELIST_BREAK_EVEN_SQL),
     "delist_cutoff_sweep": (analysis.delist_cutoff_sweep, analysis.DELIST_CUTOFF_SWEEP_SQL),
     "brand_revenue": (analysis.brand_revenue, analysis.BRAND_REVENUE_SQL),
     "product_sales_summary": (analysis.product_sales_summary, analysis.PRODUCT_SALES_SUMMARY_SQL),
