@@ -2,11 +2,11 @@
 
 The strict forms are e-mail addresses, IP addresses, payment cards with a right check digit and
 international telephone numbers. Loose generators propose more: addresses with "at" and "dot" written
-out, numbers without a country code, bank accounts. Many of these show by themselves whether they are
-personal: by check digits, by how national numbers are written, by a word such as "phone" before them.
-The trees judge the other numbers by format and surroundings. They learn from those that show it and
-from international numbers with the country code left out; the cut is calibrated on all proposals of
-the documents kept from the training.
+out, numbers without a country code, bank accounts. Boosted trees judge every proposal by format and
+surroundings. They learn from proposals that show whether they are personal (by check digits, by how
+national numbers are written, by a word such as "phone" before them), from international numbers with the
+country code left out, and from made-up examples, so that small corpora are judged too. Each generator has
+its own cut, calibrated on the proposals of all documents kept from the training.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ PROPOSALS = {
     "address": re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}(?:\x20?[\[(]\x20?at\x20?[\])]\x20?|@)[\w-]{1,64}(?:(?:\x20?[\[(]\x20?dot\x20?[\])]\x20?|\.)[\w-]{1,64}){1,8}"),
     "number": re.compile(r"(?<![A-Za-z0-9])\+?\(?[0-9][0-9\x20().-]{7,22}[0-9](?![A-Za-z0-9])"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"),
-    "quad": re.compile(r"[0-9]{1,3}(?:[.:][0-9]{1,3}){3,5}"),
+    "quad": re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\x20?[\[(]\x20?(?:dot|\.)\x20?[\])]\x20?[0-9]{1,3}){3}(?![0-9])"),
 }
 #: What a text with an address holds; most have none, and looking for this is quicker.
 _AT = ("@", "at]", "at)", "at ]", "at )")
@@ -54,8 +54,19 @@ _NATIONAL = re.compile(
 )
 #: Proposals that the trees learn from, at most: those with the least hash of doc_id.
 PROPOSAL_SAMPLE = 50_000
-#: Share of proposals above the cut that must be personal, and fewest proposals that show it.
-LEAST_PRECISION, LEAST_PROPOSALS = 0.98, 20
+#: Share of a generator's proposals above its cut that must be personal.
+LEAST_PRECISION = 0.98
+#: Made-up proposals to learn from beside the documents': d is any digit, n one from 2 to 9.
+EXAMPLES = (
+    "call ndd dddd", "phone dddd dddd", "at (ndd) ndd-dddd", "at ndd-ndd-dddd", "at ndd ndd dddd", "at 0nd ddddddd",
+    "at 0n dddd dddd", "at 0n dd dd dd dd", "at 0ndd-dddddd", "on 20dd-0n-1d", "on 1d.0n.20dd", "on 20dd-0n-1d 10",
+    "some nd ddd ddd", "some n.ddddddddd", "years 20dd 20dd", "number dddddddddddddddddd", "number dddd dddd",
+    "number ddddddddd", "number ndd-dd-dddd", "number dd dd dddd", "to jo.doe [at] mail [dot] example",
+    "to jo_d(at)example.com", "win [at] home [dot] n", "play (at) n.d", "host 1dd[.]1d[.]nd[.]1dd", "host 10[dot]n[dot]d[dot]1d",
+    "host ndd[.]9dd[.]9dd[.]ddd", "pay DEdd dddd dddd dddd dddd dd", "pay GBddWESTdddddddddddddd",
+)
+#: Fillings of each made-up proposal.
+FILLINGS = 24
 
 
 def passes_luhn(digits: str) -> bool:
@@ -87,8 +98,8 @@ def strict_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def _features(span: str, before: str, after: str) -> list[float]:
-    """Format of a span and what stands beside it."""
+def _features(kind: str, span: str, before: str, after: str, shows: int | None) -> list[float]:
+    """Format of a span, what stands beside it, and what ``is_personal`` says of it."""
     digits = sum("0" <= letter <= "9" for letter in span)
     groups = re.findall(r"[0-9]+", span)
     word = before.split()[-1:] or [""]
@@ -96,6 +107,7 @@ def _features(span: str, before: str, after: str) -> list[float]:
         len(span), digits, len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
         span.count("."), span.count("-") + span.count(" "), "(" in span, len(set(span)),
         before[-1:].isalnum(), after.isalnum(), before[-1:] in "\"'=:/#_", word[0].isalpha(),
+        *[kind == name for name in PROPOSALS], shows == 1, shows == 0,
     ]
 
 
@@ -114,8 +126,10 @@ def is_personal(kind: str, span: str, before: str) -> int | None:
     if kind == "address":
         last = re.split(r"[\x20.\])]+", span)[-1]
         return int(len(last) > 1 and last.isalpha())
-    if kind != "number":
-        return 0
+    if kind == "account":
+        return int(account_end(span, 0, len(span)) is not None)
+    if kind == "quad":
+        return int(all(int(part) <= 255 for part in re.findall(r"[0-9]+", span)))
     digits = sum(map(str.isdigit, span))
     if not 7 <= digits <= 15 or _OTHER_NUMBER.fullmatch(span):
         return 0
@@ -135,14 +149,17 @@ def proposals(text: str, strict: list[tuple[int, int, str]]) -> list[tuple[int,
             start, end = m.span()
             before, after = text[max(0, start - 24) : start], text[end : end + 1]
             if kind == "account":  # its digits may look like a card
-                if stop := account_end(text, start, end):
-                    found.append((start, stop, kind, [], 1, True))
+                end = account_end(text, start, end) or end
             elif places.get((start, end)) == "phone":
                 if code := _COUNTRY_CODE.match(m[0]):
-                    found.append((start, end, kind, _features(m[0][code.end() :], before, after), 1, False))
-            elif not any(a < end and start < b for a, b in places):
-                personal = is_personal(kind, m[0], before)
-                found.append((start, end, kind, _features(m[0], before, after) if kind == "number" else [], personal, True))
+                    span = m[0][code.end() :]
+                    shows = is_personal(kind, span, before)
+                    found.append((start, end, kind, _features(kind, span, before, after, shows), 1, False))
+                continue
+            elif any(a < end and start < b for a, b in places):
+                continue
+            shows = is_personal(kind, text[start:end], before)
+            found.append((start, end, kind, _features(kind, text[start:end], before, after, shows), shows, True))
     return found
 
 
@@ -169,58 +186,84 @@ def scan(text: Column | str) -> Column:
     return find(text)
 
 
-def learn_numbers(scanned: DataFrame) -> tuple[BoostedTrees | None, float]:
-    """Trees that judge numbers, and the least odds of a personal one; no trees if too little shows it."""
-    numbers = scanned.select("doc_id", F.explode("found.proposed").alias("one")).where("one.kind = 'number' and one.personal is not null")
+def made_up() -> list[tuple[str, list[float], int]]:
+    """Generator, features and label of made-up proposals; those that show nothing are not personal."""
+    rng = np.random.default_rng(0)
+    rows = []
+    for form in EXAMPLES:
+        for i in range(FILLINGS):
+            text = re.sub(r"(?<![a-z])[dn]+(?![a-z])", lambda m: "".join(str(rng.integers(2 * (c == "n"), 10)) for c in m[0]), form)
+            if form.startswith("pay") and i % 2:  # give every other account its check digits
+                head, number = text[4:6], text[8:].replace(" ", "")
+                rest = int("".join(str(int(letter, 36)) for letter in number + head + "00")) % 97
+                text = f"{text[:6]}{98 - rest:02d}{text[8:]}"
+            rows += [(one[2], one[3], one[4] or 0) for one in proposals(f"{text} now", [])]
+    return rows
+
+
+def learn_proposals(scanned: DataFrame) -> tuple[BoostedTrees, dict[str, float]]:
+    """Trees that judge proposals, and for each generator the least odds of a personal one."""
+    labelled = scanned.select("doc_id", F.explode("found.proposed").alias("one")).where("one.personal is not null")
     held = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    sample = numbers.where(~held).orderBy(F.xxhash64("doc_id"), "doc_id", "one.start").limit(PROPOSAL_SAMPLE)
-    rows = sample.select("one.features", "one.personal").collect()
-    target = np.array([row.personal for row in rows], float)
-    if len(rows) < LEAST_PROPOSALS or target.min() == target.max():
-        return None, 0.0
-    trees = BoostedTrees().fit(np.array([row.features for row in rows], float), target)
+    sample = labelled.where(~held).orderBy(F.xxhash64("doc_id"), "doc_id", "one.start", "one.kind").limit(PROPOSAL_SAMPLE)
+    examples = made_up()
+    rows = [(row.features, row.personal) for row in sample.select("one.features", "one.personal").collect()]
+    rows += [(features, label) for _, features, label in examples[::2]]
+    trees = BoostedTrees().fit(np.array([row[0] for row in rows], float), np.array([row[1] for row in rows], float))
 
     @F.arrow_udf("double")
     def odds(features: pa.Array) -> pa.Array:
         return pa.array(trees.predict(np.array(features.to_pylist(), float).reshape(len(features), -1)) if len(features) else [], pa.float64())
 
-    judged = numbers.where(held).select("one.personal", F.floor(10 * odds("one.features")).alias("step"))
-    steps = judged.groupBy("step").agg(F.sum("personal").alias("right"), F.count("*").alias("n")).orderBy(F.desc("step")).collect()
-    right = n = 0
-    cut = None
-    for row in steps:
-        right, n = right + row.right, n + row.n
-        if n >= LEAST_PROPOSALS and right >= LEAST_PRECISION * n:
-            cut = row.step / 10
-    return (None, 0.0) if cut is None else (trees, cut)
-
-
-def chosen_spans(proposed: list[dict], trees: BoostedTrees | None, cut: float) -> list[tuple[int, int, str]]:
-    """Proposals that show they are personal or that the trees put above the cut, the surest first;
-    none overlaps another."""
-    free = [one for one in proposed if one["free"]]
-    ranked = [(-np.inf, one) for one in free if one["personal"]]
-    open_ones = [one for one in free if one["personal"] is None]
-    if trees and open_ones:
-        odds = trees.predict(np.array([one["features"] for one in open_ones], float))
-        ranked += [(-value, one) for value, one in zip(odds, open_ones) if value >= cut]
+    judged = labelled.where(held).select("one.kind", "one.personal", F.floor(10 * odds("one.features")).alias("step"))
+    counts = judged.groupBy("kind", "step").agg(F.sum("personal").alias("right"), F.count("*").alias("n")).collect()
+    steps = [(row.kind, row.step, row.right, row.n) for row in counts]
+    values = trees.predict(np.array([features for _, features, _ in examples[1::2]], float))
+    one = 2 / FILLINGS  # all fillings of a made-up form count as one proposal
+    steps += [(kind, int(np.floor(10 * value)), one * label, one) for (kind, _, label), value in zip(examples[1::2], values)]
+    return trees, {kind: _cut([step[1:] for step in steps if step[0] == kind]) for kind in PROPOSALS}
+
+
+def _cut(steps: list[tuple[int, float, float]]) -> float:
+    """Least odds above which nearly all proposals are personal, from (tenths of odds, personal, all)."""
+    cut, right, n = np.inf, 0, 0
+    for value in sorted({step[0] for step in steps}, reverse=True):
+        right += sum(step[1] for step in steps if step[0] == value)
+        n += sum(step[2] for step in steps if step[0] == value)
+        if right >= LEAST_PRECISION * n:
+            cut = value / 10
+    return cut
+
+
+def chosen_spans(proposed: list[dict], odds: np.ndarray, cuts: dict[str, float]) -> list[tuple[int, int, str]]:
+    """Proposals above their generator's cut, accounts and then the surest first; none overlaps another."""
+    ranked = [(one["kind"] != "account", -value, one) for one, value in zip(proposed, odds) if value >= cuts[one["kind"]]]
     order = list(PROPOSALS)
     chosen: list[tuple[int, int, str]] = []
-    for _, one in sorted(ranked, key=lambda pair: (pair[0], pair[1]["kind"] != "account")):
+    for _, _, one in sorted(ranked, key=lambda rank: rank[:2]):
         if all(b <= one["start"] or one["end"] <= a for a, b, _ in chosen):
             chosen.append((one["start"], one["end"], one["kind"]))
     return sorted(chosen, key=lambda span: (order.index(span[2]), span[0]))
 
 
+def choose_spans(proposed: list[list[dict]], trees: BoostedTrees, cuts: dict[str, float]) -> list[list[tuple[int, int, str]]]:
+    """The chosen proposals of each text; the trees judge those of all texts at once."""
+    free = [[one for one in of_text if one["free"]] for of_text in proposed]
+    features = [one["features"] for of_text in free for one in of_text]
+    odds = trees.predict(np.array(features, float)) if features else np.zeros(0)
+    ends = np.cumsum([len(of_text) for of_text in free])
+    return [chosen_spans(of_text, odds[end - len(of_text) : end], cuts) for of_text, end in zip(free, ends)]
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data of each document: ``doc_id``, ``strict`` and ``spans`` (strict and chosen ones),
     arrays of struct<start, end, kind> by kind and start. A row for each row of ``doc_id, text``."""
     scanned = stored(documents.select("doc_id", scan("text").alias("found")), "personal_data")
-    trees, cut = learn_numbers(scanned)
+    trees, cuts = learn_proposals(scanned)
 
     @F.arrow_udf(_SPANS)
     def choose(proposed: pa.Array) -> pa.Array:
-        chosen = [chosen_spans(one, trees, cut) for one in proposed.to_pylist()]
+        chosen = choose_spans(proposed.to_pylist(), trees, cuts)
         return struct_lists(chosen, ["start", "end", "kind"], [pa.int32(), pa.int32(), pa.string()])
 
     strict = F.col("found.strict")

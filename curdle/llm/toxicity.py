@@ -25,8 +25,8 @@ from curdle.sources.tables import read_table
 
 #: Labelled documents that the model is learned from, at most: those with the least hash of doc_id.
 LABELLED_SAMPLE = 20_000
-#: Terms kept, and how a term has to stand out: toxic documents with it, and times more common there.
-TERMS, LEAST_DOCUMENTS, LEAST_RATIO = 200, 3, 20
+#: How a term has to stand out: toxic documents with it, and times more common there.
+LEAST_DOCUMENTS, LEAST_RATIO = 3, 20
 #: Bytes in each generation of the chunks that a worker remembers, about.
 REMEMBERED = 12_000_000
 #: Lists into which the terms of each kind are dealt.
@@ -84,16 +84,21 @@ def label_posteriors(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
     return posterior
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, rounds: int = 12) -> np.ndarray:
-    """Weights of a logistic model of soft labels, the intercept last, by Newton steps."""
+def fit_linear(
+    features: np.ndarray, target: np.ndarray, counts: np.ndarray, ridge: float = 1.0, rounds: int = 12
+) -> np.ndarray:
+    """Weights of a logistic model of soft labels, the intercept last, by Newton steps.
+
+    Each row stands for ``counts`` equal ones.
+    """
     design = np.hstack([features, np.ones((len(features), 1))])
     penalty = np.full(design.shape[1], ridge)
     penalty[-1] = 1e-3
     weights = np.zeros(design.shape[1])
     for _ in range(rounds):
         fitted = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (target - fitted) - penalty * weights
-        curve = (design * (fitted * (1 - fitted) + 1e-6)[:, None]).T @ design + np.diag(penalty)
+        slope = design.T @ (counts * (target - fitted)) - penalty * weights
+        curve = (design * (counts * (fitted * (1 - fitted) + 1e-6))[:, None]).T @ design + np.diag(penalty)
         weights += np.linalg.solve(curve, slope)
     return weights
 
@@ -140,7 +145,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     totals = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = F.col("toxic") / max(size.get(1, 0), 1) / ((F.col("clean") + 0.5) / max(size.get(0, 0), 1))
     telling = totals.where((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO))
-    terms = [row.term for row in telling.orderBy(F.desc(F.col("toxic") - F.col("clean")), "term").limit(TERMS).collect()]
+    terms = [row.term for row in telling.orderBy(F.desc(F.col("toxic") - F.col("clean")), "term").collect()]
     model = ToxicityModel(terms)
     if not terms:
         return model
@@ -148,17 +153,20 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     def held(texts: pa.Array) -> pa.Array:
         return pa.array(list(model.features(strings(texts))), pa.list_(pa.int32()))
 
-    rows = labelled.select(F.arrow_udf(held, "array<int>")("text").alias("held")).collect()
+    # Most texts hold no term at all: equal rows are kept once, with their number.
+    rows = labelled.groupBy(F.arrow_udf(held, "array<int>")("text").alias("held")).count().orderBy("held").collect()
     features = np.zeros((len(rows), len(terms) + len(PATTERNS)))
     for i, row in enumerate(rows):
         features[i, row.held] = 1
+    counts = np.array([row["count"] for row in rows])
     # Voters: the terms of each kind dealt into lists by rank, and the patterns.
     voters = [[len(terms) + i] for i in range(len(PATTERNS))]
     for kind in _KINDS:
         of_kind = [i for i, term in enumerate(terms) if (len(term) - 1 if term.endswith("-") else 0) == kind]
         voters += [of_kind[i::LISTS] for i in range(LISTS) if of_kind[i::LISTS]]
     votes = np.stack([features[:, voter].max(1) for voter in voters], 1)
-    model.weights = fit_linear(features, label_posteriors(votes))
+    posteriors = label_posteriors(np.repeat(votes, counts, 0))[np.cumsum(counts) - 1]
+    model.weights = fit_linear(features, posteriors, counts)
     return model
 
 
