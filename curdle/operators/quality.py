@@ -6,6 +6,8 @@ written aside (quarantined) with the rule they broke.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ ISSUES = (
     "negative_units", "unparsed_date", "repeated_row",
 )
 
+#: Sales rows compared in one task, about.
+ROWS_PER_TASK = 500_000
+
 
 def date_parse_check(sales: DataFrame) -> DataFrame:
     """Each distinct non-null date text, what it parses to and how many rows carry it."""
@@ -43,9 +48,15 @@ def flag_issues(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def repeated_copies(sales: DataFrame) -> DataFrame:
-    """Groups of rows identical in every column (null and NaN equal) with two or more rows."""
+    """Groups of rows identical in every column (null and NaN equal) with two or more rows.
+
+    Nearly all rows differ, so counting them before they are dealt out would only fill the memory of the
+    tasks that read; equal rows are brought together first, in as many tasks as the rows need.
+    """
+    tasks = math.ceil(sales.count() / ROWS_PER_TASK) or 1
     return (
-        sales.groupBy(*sales.columns)
+        sales.repartition(tasks, "source_file", "_c0")
+        .groupBy(*sales.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

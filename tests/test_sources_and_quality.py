@@ -8,6 +8,7 @@ from curdle.functions.cleaning import parse_sale_date, round_half_even
 from curdle.functions.text import normal_form_text
 from curdle.operators import quality
 from curdle.sources import csv_upload
+from curdle.sources.tables import SALES_SCHEMA
 
 
 def test_product_upload_parsing(spark):
@@ -78,3 +79,14 @@ def test_repeats_and_deduplication(spark):
     assert reps == {(0, 2), (2, 3)}
     assert quality.deduplicate_sales(sales).count() == 3
     assert quality.deduplicate_sales(sales).where(F.isnan("price")).count() == 1
+
+
+def test_repeated_rows_are_dealt_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    loaded_at = datetime.datetime(2024, 1, 2)
+    rows = [(None, float("nan"), 1.0, None, loaded_at, "a", i) for i in range(100)]
+    other = (None, 2.0, 1.0, None, loaded_at, "a", 5)
+    sales = spark.createDataFrame([*rows, rows[3], rows[3], rows[7], other], SALES_SCHEMA)
+    copies = quality.repeated_copies(sales)
+    assert copies.rdd.getNumPartitions() == 11
+    assert {(row["_c0"], row.copies) for row in copies.collect()} == {(3, 3), (7, 2)}
