@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdle.llm.token_counts import WORDS_AT_ONCE, merge_words
-from curdle.llm.vocabulary import Remembered, array_slices, default_tokenizer, distinct_chunks, joined_by_owner, load
+from curdle.llm.vocabulary import (
+    Remembered,
+    array_slices,
+    default_tokenizer,
+    distinct_chunks,
+    joined_by_owner,
+    load,
+    take_turn,
+)
 from curdle.sources.tables import read_table
 
 #: Tokens in a training sequence.
@@ -103,6 +111,7 @@ class IdBuffers:
 
     def of(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids. Equal chunks of a run of texts are worked out once and laid out by number."""
+        take_turn(self.words)
         end = np.uint32(END_OF_DOCUMENT).tobytes()
         for part in array_slices(texts):
             chunks, numbers, ends = distinct_chunks(part)

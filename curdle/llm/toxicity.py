@@ -27,8 +27,9 @@ from curdle.sources.tables import read_table
 LABELLED_SAMPLE = 20_000
 #: How a term has to stand out: toxic documents with it, and times more common there.
 LEAST_DOCUMENTS, LEAST_RATIO = 3, 20
-#: Bytes in each generation of the chunks that a worker remembers, about.
-REMEMBERED = 12_000_000
+#: Bytes in each generation of the chunks that a worker remembers, about, when it scores texts and when it
+#: counts terms: up to four texts a chunk are kept then.
+REMEMBERED, REMEMBERED_TERMS = 12_000_000, 4_000_000
 #: Lists into which the terms of each kind are dealt.
 LISTS = 3
 _KINDS = (0, 4, 5, 6)
@@ -50,7 +51,7 @@ def terms_of(chunk: str) -> tuple[str, ...]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Toxic and clean documents that hold each term, by batch."""
-    known = ChunkValues(lambda chunks: [terms_of(chunk) for chunk in chunks], most=REMEMBERED)
+    known = ChunkValues(lambda chunks: [terms_of(chunk) for chunk in chunks], most=REMEMBERED_TERMS)
     for batch in batches:
         found = Counter(), Counter()
         labels = iter(batch.column(1).to_pylist())

@@ -127,15 +127,26 @@ class Remembered:
         return values
 
 
+_latest: Callable[[], Remembered | ChunkValues | None] = lambda: None
+
+
+def take_turn(memory: Remembered | ChunkValues) -> None:
+    """Drop what another operator remembers: a Python worker serves one after another."""
+    global _latest
+    latest = _latest()
+    if latest is not memory:
+        if latest is not None:
+            latest.clear()
+        pa.default_memory_pool().release_unused()
+        _latest = weakref.ref(memory)
+
+
 class ChunkValues:
     """What ``compute`` gives for each chunk of a text, and what it remembers of words meanwhile.
 
-    A Python worker serves one operator after another, so the values of the last one are dropped as
-    soon as another one asks, or once nothing else refers to them.
+    The values are dropped as soon as another operator asks, or once nothing else refers to them.
     """
 
-    _latest: Callable[[], ChunkValues | None] = staticmethod(lambda: None)
-
     def __init__(self, compute: Callable[[list[str]], Iterable], words: Remembered | None = None, most: int = REMEMBERED):
         self.chunks, self.words = Remembered(compute, most), words
 
@@ -146,11 +157,7 @@ class ChunkValues:
 
     def of(self, texts: list[str]) -> Iterator[list]:
         """For each text the values of its chunks, in order."""
-        latest = ChunkValues._latest()
-        if latest is not self:
-            if latest is not None:
-                latest.clear()
-            ChunkValues._latest = weakref.ref(self)
+        take_turn(self)
         split = [chunks_of(text) for text in texts]
         values = iter(self.chunks.of(list(chain.from_iterable(split))))
         return (list(islice(values, len(chunks))) for chunks in split)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from curdle.llm.bpe_codec import BpeCodec, bpe_decode, bpe_encode, bpe_round_trip
 from curdle.llm.packing import IdBuffers, balance, pack_documents
 from curdle.llm.token_counts import token_count
-from curdle.llm.vocabulary import Remembered, default_tokenizer
+from curdle.llm.vocabulary import ChunkValues, Remembered, default_tokenizer
 
 #: Made up: parts that tokenizers treat in special ways.
 PARTS = ["a", "Th", "ing", "'s", "'", "1", "\xb2", "\xbd", "İ", "\xe9", "é", "\xdf", " ", "\x1c", "\x85", " ",
@@ -101,3 +101,11 @@ def test_memory_stays_bounded_and_keeps_what_is_used():
         assert memory.of(["often", f"rare {i}", "often"]) == [5, len(f"rare {i}"), 5]
         assert len(memory.young) + len(memory.old) < 150
     assert computed.count("often") == 1
+
+
+def test_packing_forgets_words_when_another_operator_asks():
+    buffers = IdBuffers(default_tokenizer())
+    list(buffers.of(pa.array(["some words"])))
+    assert buffers.words.young
+    list(ChunkValues(lambda chunks: [len(chunk) for chunk in chunks]).of(["other words"]))
+    assert not buffers.words.young and not buffers.words.old
